@@ -341,3 +341,29 @@ def weekly_resample(obs: DataFrame, product="CHIRPS", source="SAT_RAW", var="pre
 def resample_series(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Weekly mean, sum, min and max of every CHIRPS cell's daily precipitation."""
     return weekly_resample(read_table(spark, lake_dir, "observations"))
+
+
+# ---------------------------------------------------------------- legends
+
+LEGEND_POSITIONS = (0.0, 0.25, 0.5, 0.75, 1.0)
+
+
+def map_legends(obs: DataFrame, var="precip", qs=LEGEND_POSITIONS) -> DataFrame:
+    """Per monthly map (ds, source, date): the values at sorted positions floor((n - 1) * q).
+
+    A map holds one product's cells on one date, so ranking within a map
+    partition stays bounded by the grid size.
+    """
+    rows = obs.where(var_is("var", var) & is_monthly("freq")).select(
+        "ds", "source", "date", finite("value").alias("value")
+    ).where(F.col("value").isNotNull())
+    m = Window.partitionBy("ds", "source", "date")
+    ranked = rows.withColumn("_pos", F.row_number().over(m.orderBy("value")) - 1).withColumn("_n", F.count("*").over(m))
+    qarr = F.array(*[F.lit(float(q)) for q in qs])
+    hits = F.filter(qarr, lambda q: F.floor((F.col("_n") - 1) * q) == F.col("_pos"))
+    return ranked.where(F.size(hits) > 0).select("ds", "source", "date", F.explode(hits).alias("q"), "value")
+
+
+def map_legend(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Legend values of every monthly rainfall map at the 0, 25, 50, 75 and 100 percent positions."""
+    return map_legends(read_table(spark, lake_dir, "observations"))
