@@ -23,6 +23,7 @@ from dryspell.operators.asof import month_sequence, month_targets, used_dates
 from dryspell.operators.select import prefer_source, select_series
 from dryspell.operators.sizing import broadcast_if_small
 from dryspell.operators.zonal import cell_weights, zonal_mean
+from dryspell.plans import sqltext as sq
 from dryspell.sources.tables import read_table, read_tables
 
 MAP_START, MAP_END = "2015-01-01", "2025-12-01"
@@ -367,3 +368,148 @@ def map_legends(obs: DataFrame, var="precip", qs=LEGEND_POSITIONS) -> DataFrame:
 def map_legend(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Legend values of every monthly rainfall map at the 0, 25, 50, 75 and 100 percent positions."""
     return map_legends(read_table(spark, lake_dir, "observations"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), compared in the tests
+
+_SEL = sq.spi3_rows()
+
+CELL_SERIES_SQL = f"""
+WITH sel AS (SELECT * FROM {_SEL} WHERE cell_id IS NOT NULL),
+has AS (SELECT cell_id, bool_or(source = 'SAT_RAW') AS has_raw FROM sel GROUP BY cell_id),
+vals AS (
+  SELECT s.cell_id, s.d AS date, max(s.v) AS value FROM sel s JOIN has h USING (cell_id)
+  WHERE (s.source = 'SAT_RAW' OR NOT h.has_raw) AND s.v IS NOT NULL GROUP BY s.cell_id, s.d)
+SELECT cell_id, date, value, {sq.category(sq.spi_sev('value'))} AS category,
+       {sq.color(sq.spi_sev('value'))} AS color, {sq.spi_sev('value')} AS severity
+FROM vals
+"""
+
+GRID_MAP_SQL = f"""
+WITH sel AS (SELECT * FROM {sq.prefer_raw(_SEL)}),
+anyd AS (SELECT DISTINCT d FROM sel),
+find AS (SELECT DISTINCT d FROM sel WHERE v IS NOT NULL),
+res AS (SELECT target_date, {sq.used_date('target_date', 'anyd', 'find')} AS used_date
+        FROM {sq.month_targets('2015-01-01', '2026-01-01')}),
+per AS (SELECT d, cell_id, count(*) AS records_in_cell, avg(v) AS value, min(lat) AS lat, min(lon) AS lon
+        FROM sel WHERE cell_id IS NOT NULL GROUP BY d, cell_id)
+SELECT r.target_date, p.cell_id, p.lat, p.lon, r.used_date, r.used_date <> r.target_date AS fallback_used,
+       p.value, p.records_in_cell, {sq.category(sq.spi_sev('p.value'))} AS category,
+       {sq.color(sq.spi_sev('p.value'))} AS color, {sq.spi_sev('p.value')} AS severity
+FROM res r JOIN per p ON p.d = r.used_date
+"""
+
+ZONE_SERIES_SQL = f"""
+WITH w AS {sq.CHIRPS_WEIGHTS},
+sel AS (SELECT * FROM {sq.prefer_raw(_SEL)}),
+cm AS (SELECT cell_id, d, avg(v) AS value FROM sel WHERE cell_id IS NOT NULL AND v IS NOT NULL GROUP BY cell_id, d),
+z AS (SELECT w.zone_id, cm.d AS date, sum(cm.value * w.area) / sum(w.area) AS value, count(*) AS cell_count
+      FROM cm JOIN w USING (cell_id) GROUP BY w.zone_id, cm.d)
+SELECT z.zone_id, zones.nombre, z.date, z.value, z.cell_count, {sq.category(sq.spi_sev('z.value'))} AS category,
+       {sq.color(sq.spi_sev('z.value'))} AS color, {sq.spi_sev('z.value')} AS severity
+FROM z LEFT JOIN zones ON zones.id = z.zone_id
+"""
+
+ZONE_MAP_SQL = f"""
+WITH w AS {sq.CHIRPS_WEIGHTS},
+sel AS (SELECT * FROM {sq.prefer_raw(sq.spi3_rows('AND cell_id IN (SELECT cell_id FROM ' + sq.CHIRPS_WEIGHTS + ')'))}),
+anyd AS (SELECT DISTINCT d FROM sel),
+find AS (SELECT DISTINCT d FROM sel WHERE v IS NOT NULL),
+res AS (SELECT target_date, {sq.used_date('target_date', 'anyd', 'find')} AS used_date
+        FROM {sq.month_targets('2015-01-01', '2026-01-01')}),
+cm AS (SELECT cell_id, d, avg(v) AS value FROM sel WHERE v IS NOT NULL GROUP BY cell_id, d),
+z AS (SELECT r.target_date, w.zone_id, sum(cm.value * w.area) / sum(w.area) AS value, count(*) AS cell_count
+      FROM res r JOIN cm ON cm.d = r.used_date JOIN w USING (cell_id) GROUP BY r.target_date, w.zone_id)
+SELECT r.target_date, zones.id AS zone_id, zones.nombre, zones.zone_type, r.used_date, z.value,
+       coalesce(z.cell_count, 0) AS cell_count, {sq.category(sq.spi_sev('z.value'))} AS category,
+       coalesce({sq.color(sq.spi_sev('z.value'))}, '#CCCCCC') AS color, {sq.spi_sev('z.value')} AS severity
+FROM res r CROSS JOIN zones LEFT JOIN z ON z.target_date = r.target_date AND z.zone_id = zones.id
+"""
+
+ZONE_SEVERITY_AREA_SHARE_SQL = f"""
+WITH w AS {sq.CHIRPS_WEIGHTS},
+sel AS (SELECT * FROM {sq.prefer_raw(_SEL)}),
+cm AS (SELECT cell_id, d, avg(v) AS value FROM sel WHERE cell_id IS NOT NULL AND v IS NOT NULL GROUP BY cell_id, d),
+j AS (SELECT w.zone_id, cm.d AS date, {sq.spi_sev('cm.value')} AS severity, w.area FROM cm JOIN w USING (cell_id))
+SELECT zone_id, date, severity, sum(area) AS area_m2,
+       sum(area) / sum(sum(area)) OVER (PARTITION BY zone_id, date) AS share
+FROM j GROUP BY zone_id, date, severity
+"""
+
+CLASSIFY_INDEX_SQL = f"""
+WITH r AS (SELECT date, cell_id, upper(trim(var)) AS var, scale, source, {sq.fin('value')} AS value
+           FROM observations WHERE upper(trim(var)) IN ('SPI', 'SPEI', 'RAI', 'EDDI', 'PDSI')),
+s AS (SELECT *, CASE var WHEN 'PDSI' THEN {sq.pdsi_sev('value')} WHEN 'EDDI' THEN {sq.eddi_sev('value')}
+                ELSE {sq.spi_sev('value')} END AS severity FROM r)
+SELECT date, cell_id, var, scale, source, value, {sq.category('severity')} AS category,
+       {sq.color('severity')} AS color, severity FROM s
+"""
+
+CLASSIFY_VARIABLE_SQL = f"""
+WITH r AS (SELECT date, cell_id, lower(trim(var)) AS var, source, {sq.fin('value')} AS value FROM observations
+           WHERE lower(trim(var)) IN ('tmean', 'tmin', 'tmax', 'pet')),
+e AS (SELECT *, CASE var WHEN 'tmean' THEN [10, 11.5, 13, 14.5, 16] WHEN 'tmin' THEN [2, 4, 6.5, 9, 11]
+                WHEN 'tmax' THEN [16.5, 18.5, 20.5, 22.5, 24] ELSE [3, 6, 9, 12, 15] END AS edges FROM r),
+c AS (SELECT *, CASE WHEN value IS NULL THEN NULL ELSE
+        len(list_filter(edges, lambda x: x <= value)) END AS klass FROM e)
+SELECT date, cell_id, var, source, value, CAST(klass AS INTEGER) AS class,
+  CASE klass WHEN 0 THEN 'Muy baja' WHEN 1 THEN 'Baja' WHEN 2 THEN 'Media-baja' WHEN 3 THEN 'Media-alta'
+    WHEN 4 THEN 'Alta' WHEN 5 THEN 'Muy alta' END AS label,
+  CASE klass WHEN 0 THEN '#084081' WHEN 1 THEN '#2171B5' WHEN 2 THEN '#6BAED6' WHEN 3 THEN '#FEE090'
+    WHEN 4 THEN '#FC8D59' WHEN 5 THEN '#D7191C' END AS color
+FROM c
+"""
+
+VALUE_STATS_SQL = f"""
+WITH r AS (SELECT cell_id, {sq.NORM_VAR} AS var, scale, source, freq, {sq.fin('value')} AS v
+           FROM observations WHERE cell_id IS NOT NULL)
+SELECT cell_id, var, scale, source, freq, avg(v) AS mean, min(v) AS min, max(v) AS max, stddev_pop(v) AS std,
+       count(v) AS valid, count(*) - count(v) AS missing, count(*) AS total
+FROM r GROUP BY cell_id, var, scale, source, freq
+"""
+
+MONTHLY_MEAN_SQL = f"""
+WITH r AS (SELECT cell_id, ds, {sq.NORM_VAR} AS var, source, {sq.month_of('date')} AS month, {sq.fin('value')} AS v
+           FROM observations WHERE upper(trim(freq)) = 'D' AND cell_id IS NOT NULL)
+SELECT cell_id, ds, var, source, month, avg(v) AS value, count(v) AS n
+FROM r GROUP BY cell_id, ds, var, source, month HAVING count(v) > 0
+"""
+
+RESAMPLE_SERIES_SQL = f"""
+WITH r AS (SELECT cell_id, {sq.day('date')} AS day, max({sq.fin('value')}) AS v FROM observations
+           WHERE ds = 'CHIRPS' AND source = 'SAT_RAW' AND upper(trim(freq)) = 'D' AND {sq.IS_PRECIP}
+             AND cell_id IS NOT NULL GROUP BY cell_id, day),
+d AS (SELECT cell_id, day, v, CAST(day + CAST((7 - dayofweek(day)) % 7 AS INTEGER) AS DATE) AS week_end FROM r WHERE v IS NOT NULL),
+wk AS (SELECT cell_id, week_end, count(*) AS n, avg(v) AS mean, sum(v) AS sum, min(v) AS min, max(v) AS max
+       FROM d GROUP BY cell_id, week_end),
+sp AS (SELECT cell_id, CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end
+       FROM wk GROUP BY cell_id)
+SELECT sp.cell_id, sp.week_end, coalesce(wk.n, 0) AS n, wk.mean, coalesce(wk.sum, 0) AS sum, wk.min, wk.max
+FROM sp LEFT JOIN wk USING (cell_id, week_end)
+"""
+
+COLOR_RAMP_SQL = f"""
+WITH r AS (SELECT ds, source, date, cell_id, avg({sq.fin('value')}) AS value FROM observations
+           WHERE lower(trim(var)) = 'tmean' AND {sq.MONTHLY} AND cell_id IS NOT NULL GROUP BY ds, source, date, cell_id),
+m AS (SELECT *, min(value) OVER (PARTITION BY ds, source, date) AS lo, max(value) OVER (PARTITION BY ds, source, date) AS hi FROM r),
+t AS (SELECT *, greatest(least((value - lo) / (hi - lo), 1.0), 0.0) AS t FROM m WHERE value IS NOT NULL AND hi <> lo),
+q AS (SELECT *, CAST(least(floor(t / 0.25), 3) AS INTEGER) AS q FROM t),
+f AS (SELECT *, (t - q * 0.25) / 0.25 AS f,
+        [30, 37, 6, 250][q + 1] AS r0, [37, 6, 250, 220][q + 1] AS r1,
+        [58, 99, 182, 204][q + 1] AS g0, [99, 182, 204, 38][q + 1] AS g1,
+        [138, 235, 212, 21][q + 1] AS b0, [235, 212, 21, 38][q + 1] AS b1 FROM q),
+c AS (SELECT ds, source, date, cell_id, value,
+        '#' || lower(printf('%02x%02x%02x', CAST(floor(r0 + (r1 - r0) * f) AS INTEGER),
+          CAST(floor(g0 + (g1 - g0) * f) AS INTEGER), CAST(floor(b0 + (b1 - b0) * f) AS INTEGER))) AS color FROM f)
+SELECT m.ds, m.source, m.date, m.cell_id, m.value, coalesce(c.color, '#CCCCCC') AS color
+FROM m LEFT JOIN c USING (ds, source, date, cell_id)
+"""
+
+MAP_LEGEND_SQL = f"""
+WITH r AS (SELECT ds, source, date, {sq.fin('value')} AS value FROM observations
+           WHERE {sq.IS_PRECIP} AND {sq.MONTHLY} AND isfinite(CAST(value AS DOUBLE))),
+k AS (SELECT *, row_number() OVER (PARTITION BY ds, source, date ORDER BY value) - 1 AS pos,
+        count(*) OVER (PARTITION BY ds, source, date) AS n FROM r),
+q AS (SELECT unnest([0.0, 0.25, 0.5, 0.75, 1.0]) AS q)
+SELECT k.ds, k.source, k.date, q.q, k.value FROM k JOIN q ON floor((k.n - 1) * q.q) = k.pos
+"""
