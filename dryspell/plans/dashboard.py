@@ -11,6 +11,7 @@ from dryspell.functions.values import finite
 from dryspell.operators.downsample import lttb, minmax_runs
 from dryspell.operators.sample import paginate, sample_exact, sample_quota, strata_count
 from dryspell.operators.sample import sample_stratified as stratified_sample
+from dryspell.plans import sqltext as sq
 from dryspell.sources.tables import read_table
 
 NUMERIC_COLUMNS = ("value", "precip_mm", "temp_c")
@@ -250,3 +251,92 @@ def paginate_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
     order = [F.col(c).asc() for c in ("issued_at", "cell_id", "var", "scale", "horizon")] + [F.col("value").asc_nulls_first()]
     return paginate(fc, order, page=3, size=100)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), compared in the tests
+
+
+def _long_sql(keep: str, where: str) -> str:
+    parts = [f"""SELECT {keep}'{c}' AS "column", {sq.fin(c)} AS v FROM dashboard_points WHERE {where}"""
+             for c in NUMERIC_COLUMNS]
+    return "(" + " UNION ALL ".join(parts) + ")"
+
+
+DASHBOARD_EXTRACT_SQL = """
+SELECT * FROM dashboard_points WHERE date >= TIMESTAMPTZ '2024-06-01 00:00:00+00'
+  AND date <= TIMESTAMPTZ '2024-08-31 23:59:59+00' AND region_id IN ('RG-CENTRO', 'RG00-02', 'RG00-03')
+"""
+
+DAILY_ROLLUP_SQL = f"""
+SELECT day, region_id, "column", count(v) AS n, avg(v) AS mean, min(v) AS min, max(v) AS max, stddev_samp(v) AS std
+FROM {_long_sql(sq.day('date') + ' AS day, region_id, ', 'date IS NOT NULL AND region_id IS NOT NULL')}
+WHERE v IS NOT NULL GROUP BY day, region_id, "column"
+"""
+
+REGION_ROLLUP_SQL = f"""
+SELECT region_id, "column", count(v) AS count, avg(v) AS mean, min(v) AS min, max(v) AS max
+FROM {_long_sql('region_id, ', 'region_id IS NOT NULL')} WHERE v IS NOT NULL GROUP BY region_id, "column"
+"""
+
+GRID_CLUSTERS_SQL = f"""
+WITH r AS (SELECT CAST(round_even(latitude / 0.1, 0) AS BIGINT) AS node_lat,
+             CAST(round_even(longitude / 0.1, 0) AS BIGINT) AS node_lon, {sq.fin('value')} AS v
+           FROM dashboard_points WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT node_lat, node_lon, node_lat * 0.1 AS lat, node_lon * 0.1 AS lon, count(*) AS count, avg(v) AS mean,
+       min(v) AS min, max(v) AS max FROM r GROUP BY node_lat, node_lon
+"""
+
+PROFILE_NUMERIC_SQL = (
+    """SELECT "column", avg(v) AS mean, quantile_cont(v, 0.5) AS median, min(v) AS min, max(v) AS max, """
+    """stddev_samp(v) AS std, count(*) - count(v) AS missing, count(*) AS total FROM ("""
+    + " UNION ALL ".join(f"""SELECT '{c}' AS "column", {sq.fin(c)} AS v FROM dashboard_points""" for c in PROFILE_COLUMNS)
+    + ') GROUP BY "column"'
+)
+
+PROFILE_CATEGORICAL_SQL = """
+WITH l AS (SELECT 'region_id' AS "column", region_id AS value FROM dashboard_points
+           UNION ALL SELECT 'station_type', station_type FROM dashboard_points),
+c AS (SELECT "column", value, count(*) AS count FROM l GROUP BY "column", value),
+p AS (SELECT "column", count(value) AS "distinct", coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS nulls
+      FROM c GROUP BY "column" HAVING count(value) < 50),
+r AS (SELECT c.*, p."distinct", p.nulls, row_number() OVER (PARTITION BY c."column" ORDER BY c.count DESC, c.value) AS rank
+      FROM c JOIN p USING ("column") WHERE c.value IS NOT NULL)
+SELECT "column", CAST(rank AS INTEGER) AS rank, value, count, "distinct", CAST(nulls AS BIGINT) AS nulls FROM r WHERE rank <= 10
+"""
+
+ASSIGN_TILES_SQL = """
+SELECT date, region_id, latitude, longitude, value,
+  CAST(floor((longitude + 180) / 360 * 1024) AS INTEGER) AS tile_x,
+  CAST(floor((1 - ln(tan(radians(latitude)) + 1 / cos(radians(latitude))) / pi()) / 2 * 1024) AS INTEGER) AS tile_y
+FROM dashboard_points WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+TILE_POINTS_SQL = """
+SELECT * FROM dashboard_points WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  AND longitude BETWEEN 75 / 256 * 360 - 180 AND 76 / 256 * 360 - 180
+  AND latitude BETWEEN degrees(atan(sinh(pi() * (1 - 2 * 125 / 256)))) AND degrees(atan(sinh(pi() * (1 - 2 * 124 / 256))))
+"""
+
+COLLECT_SERIES_SQL = f"""
+SELECT region_id, count(*) AS n,
+  list({{'date': date, 'value': {sq.fin('value')}}} ORDER BY date, {sq.fin('value')} NULLS FIRST) AS points
+FROM dashboard_points WHERE region_id IS NOT NULL AND date IS NOT NULL GROUP BY region_id
+"""
+
+PAGINATE_ROWS_SQL = """
+WITH o AS (SELECT issued_at, cell_id, var, scale, horizon, CAST(value AS DOUBLE) AS value FROM forecasts
+           ORDER BY issued_at, cell_id, var, scale, horizon, value NULLS FIRST LIMIT 100 OFFSET 200),
+t AS (SELECT count(*) AS total_rows FROM forecasts)
+SELECT o.*, t.total_rows, CAST(ceil(t.total_rows / 100) AS BIGINT) AS total_pages FROM o, t
+"""
+
+DOWNSAMPLE_MINMAX_SQL = f"""
+WITH p AS (SELECT region_id, date, {sq.fin('value')} AS value FROM dashboard_points
+           WHERE region_id IS NOT NULL AND date IS NOT NULL AND isfinite(CAST(value AS DOUBLE))),
+k AS (SELECT *, row_number() OVER (PARTITION BY region_id ORDER BY date, value) - 1 AS pos,
+        count(*) OVER (PARTITION BY region_id) AS n FROM p),
+r AS (SELECT *, CASE WHEN n <= 400 THEN pos ELSE least(floor(pos / floor(n / 200)), 199) END AS run FROM k),
+m AS (SELECT *, row_number() OVER (PARTITION BY region_id, run ORDER BY value, pos) AS lo,
+        row_number() OVER (PARTITION BY region_id, run ORDER BY value DESC, pos) AS hi FROM r)
+SELECT region_id, pos, date, value FROM m WHERE lo = 1 OR hi = 1
+"""

@@ -15,6 +15,7 @@ from dryspell.operators.select import select_series
 from dryspell.operators.sizing import broadcast_if_small
 from dryspell.operators.windows import rolling_total, top1
 from dryspell.operators.zonal import cell_weights, zonal_mean
+from dryspell.plans import sqltext as sq
 from dryspell.sources.tables import read_table, read_tables
 
 BANDS = ("q1", "q3", "iqr_min", "iqr_max")
@@ -363,3 +364,123 @@ def historical_index_spread(obs: DataFrame, product="CHIRPS", var="SPI", scale=3
 def index_spread(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Sample spread of the historical SPI-3 per cell and calendar month, 1991-2020."""
     return historical_index_spread(read_table(spark, lake_dir, "observations"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), compared in the tests
+
+_MERGED = f"""(SELECT issued_at, cell_id, var, scale, horizon, min({sq.day('date')}) AS date, avg(lon) AS lon,
+  avg(lat) AS lat, avg({sq.fin('value')}) AS value, avg({sq.fin('q1')}) AS q1, avg({sq.fin('q3')}) AS q3,
+  avg({sq.fin('iqr_min')}) AS iqr_min, avg({sq.fin('iqr_max')}) AS iqr_max
+  FROM forecasts WHERE var = 'SPI' AND scale = 3 GROUP BY issued_at, cell_id, var, scale, horizon)"""
+
+_TARGET = "CAST(date_trunc('month', issued_at) + to_months({h}) AS DATE)"
+
+_ALIGNED = f"""(WITH m AS (SELECT *, {_TARGET.format(h=3)} AS target_month FROM {_MERGED}),
+  t AS (SELECT *, date_trunc('month', date) = target_month AS in_target FROM m),
+  iss AS (SELECT issued_at, bool_or(in_target) AS aligned FROM t GROUP BY issued_at),
+  c AS (SELECT t.* FROM t JOIN iss USING (issued_at) WHERE CASE WHEN aligned THEN in_target ELSE horizon = 3 END),
+  r AS (SELECT *, row_number() OVER (PARTITION BY issued_at, cell_id ORDER BY abs(horizon - 3), horizon) AS rn FROM c)
+  SELECT issued_at, cell_id, horizon AS used_horizon, value, lat, lon, target_month FROM r WHERE rn = 1)"""
+
+FORECAST_SERIES_SQL = f"""
+SELECT issued_at, cell_id, horizon, {_TARGET.format(h='horizon')} AS target_month, value, q1, q3, iqr_min, iqr_max
+FROM {_MERGED}
+"""
+
+FORECAST_MAP_SQL = f"""
+SELECT issued_at, cell_id, used_horizon, value, {sq.category(sq.spi_sev('value'))} AS category,
+       {sq.spi_sev('value')} AS severity FROM {_ALIGNED}
+"""
+
+FORECAST_SEVERITY_SHARES_SQL = f"""
+WITH a AS (SELECT issued_at, {sq.spi_sev('value')} AS s FROM {_ALIGNED}),
+c AS (SELECT issued_at, count(*) AS cells, count(*) FILTER (WHERE s IN (5, 6)) AS severe,
+        count(*) FILTER (WHERE s = 4) AS moderate, count(*) FILTER (WHERE s BETWEEN 0 AND 3) AS normal,
+        count(*) FILTER (WHERE s IS NULL) AS missing FROM a GROUP BY issued_at)
+SELECT *, round_even(100.0 * severe / cells, 1) AS severe_pct, round_even(100.0 * moderate / cells, 1) AS moderate_pct,
+       round_even(100.0 * normal / cells, 1) AS normal_pct FROM c
+"""
+
+FORECAST_ZONE_MAP_SQL = f"""
+WITH w AS {sq.CHIRPS_WEIGHTS},
+m AS (SELECT * FROM {_MERGED}),
+z AS (SELECT m.issued_at, w.zone_id, sum(m.value * w.area) / sum(w.area) AS value, count(*) AS cell_count
+      FROM m JOIN w USING (cell_id) WHERE m.horizon = 3 AND m.value IS NOT NULL GROUP BY m.issued_at, w.zone_id),
+g AS (SELECT i.issued_at, zones.id AS zone_id, zones.nombre FROM (SELECT DISTINCT issued_at FROM m) i CROSS JOIN zones),
+o AS (SELECT g.issued_at, g.zone_id, g.nombre, round(z.value, 4) AS value, coalesce(z.cell_count, 0) AS cell_count
+      FROM g LEFT JOIN z USING (issued_at, zone_id))
+SELECT *, {sq.category(sq.spi_sev('value'))} AS category, {sq.spi_sev('value')} AS severity FROM o
+"""
+
+FORECAST_ZONE_SERIES_SQL = f"""
+WITH w AS {sq.CHIRPS_WEIGHTS},
+m AS (SELECT * FROM {_MERGED} WHERE value IS NOT NULL)
+SELECT m.issued_at, w.zone_id, m.horizon, {_TARGET.format(h='m.horizon')} AS target_month,
+  sum(m.value * w.area) / sum(w.area) AS value,
+  sum(coalesce(m.q1 * w.area, 0)) / sum(w.area) AS q1, sum(coalesce(m.q3 * w.area, 0)) / sum(w.area) AS q3,
+  sum(coalesce(m.iqr_min * w.area, 0)) / sum(w.area) AS iqr_min,
+  sum(coalesce(m.iqr_max * w.area, 0)) / sum(w.area) AS iqr_max, count(*) AS cell_count
+FROM m JOIN w USING (cell_id) GROUP BY m.issued_at, w.zone_id, m.horizon
+"""
+
+_MONTHLY_PRECIP = f"""(SELECT cell_id, {sq.month_of('date')} AS month, avg({sq.fin('value')}) AS value
+  FROM observations WHERE ds = 'CHIRPS' AND source = 'SAT_RAW' AND {sq.IS_PRECIP} AND {sq.MONTHLY}
+  AND cell_id IS NOT NULL AND isfinite(CAST(value AS DOUBLE)) GROUP BY cell_id, month)"""
+
+_TOTALS = f"""(SELECT * FROM (SELECT cell_id, month,
+  sum(value) OVER (PARTITION BY cell_id ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS total,
+  count(value) OVER (PARTITION BY cell_id ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS k
+  FROM {_MONTHLY_PRECIP}) WHERE k = 3)"""
+
+ROLLING_PRECIP_TOTAL_SQL = f"SELECT cell_id, month, total FROM {_TOTALS}"
+
+PRECIP_CLIMATOLOGY_SQL = f"""
+SELECT cell_id, CAST(month(month) AS INTEGER) AS month, avg(total) AS mean,
+  CASE WHEN count(total) = 1 THEN 0.0 ELSE stddev_samp(total) END AS std, count(total) AS years
+FROM {_TOTALS} WHERE year(month) BETWEEN 1991 AND 2020 GROUP BY cell_id, month(month)
+"""
+
+HORIZON_CALENDAR_SQL = f"""
+WITH c AS (SELECT issued_at, horizon, {sq.month_of('date')} AS month, count(*) AS n FROM forecasts
+           GROUP BY issued_at, horizon, month),
+r AS (SELECT *, row_number() OVER (PARTITION BY issued_at, horizon ORDER BY n DESC, month) AS rn,
+        sum(n) OVER (PARTITION BY issued_at, horizon) AS rows FROM c)
+SELECT issued_at, horizon, month AS target_month, CAST(rows AS BIGINT) AS rows, n / rows AS share FROM r WHERE rn = 1
+"""
+
+FORECAST_ISSUES_SQL = """
+WITH p AS (SELECT issued_at, count(*) AS rows, count(DISTINCT cell_id) AS cells, count(DISTINCT var) AS variables,
+           count(DISTINCT horizon) AS horizons FROM forecasts GROUP BY issued_at)
+SELECT *, CAST(row_number() OVER (ORDER BY issued_at DESC) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY issued_at DESC) = 1 AS is_current FROM p
+"""
+
+INDEX_SPREAD_SQL = f"""
+WITH r AS (SELECT cell_id, {sq.day('date')} AS d, {sq.fin('value')} AS v FROM observations
+           WHERE ds = 'CHIRPS' AND upper(trim(var)) = 'SPI' AND scale = 3 AND cell_id IS NOT NULL),
+p AS (SELECT cell_id, d, avg(v) AS v FROM r WHERE year(d) BETWEEN 1991 AND 2020 AND abs(v) <= 50 GROUP BY cell_id, d)
+SELECT cell_id, CAST(month(d) AS INTEGER) AS month, count(*) AS n,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(v) END AS std FROM p GROUP BY cell_id, month(d)
+"""
+
+FORECAST_ANOMALY_SQL = f"""
+WITH a AS (SELECT *, month(target_month) AS m, year(target_month) - year(issued_at) AS shift FROM {_ALIGNED}),
+need AS (SELECT DISTINCT m, shift FROM a),
+t AS (SELECT t.cell_id, need.m, need.shift, t.total FROM {_TOTALS} t JOIN need ON month(t.month) = need.m
+      WHERE year(t.month) BETWEEN 1991 + need.shift AND 2020 + need.shift),
+clim AS (SELECT cell_id, m, shift, avg(total) AS mean,
+           CASE WHEN count(total) = 1 THEN 0.0 ELSE stddev_samp(total) END AS std, count(total) AS years
+         FROM t GROUP BY cell_id, m, shift),
+coords AS (SELECT cell_id, coalesce(min(lat), TRY_CAST(split_part(cell_id, '_', 2) AS DOUBLE)) AS lat,
+             coalesce(min(lon), TRY_CAST(split_part(cell_id, '_', 1) AS DOUBLE)) AS lon
+           FROM observations WHERE ds = 'CHIRPS' AND cell_id IS NOT NULL GROUP BY cell_id),
+bc AS (SELECT round(coords.lat, 4) AS rlat, round(coords.lon, 4) AS rlon, m, shift, avg(mean) AS mean,
+         avg(std) AS std, max(years) AS years FROM clim JOIN coords USING (cell_id) GROUP BY ALL)
+SELECT a.issued_at, a.cell_id, a.target_month, a.used_horizon, a.value,
+  CASE WHEN c.years IS NOT NULL THEN c.mean ELSE bc.mean END AS clim_mean,
+  CASE WHEN c.years IS NOT NULL THEN c.std ELSE bc.std END AS clim_std,
+  coalesce(CASE WHEN c.years IS NOT NULL THEN c.years ELSE bc.years END, 0) AS clim_years,
+  a.value * CASE WHEN c.years IS NOT NULL THEN c.std ELSE bc.std END AS anomaly_mm
+FROM a LEFT JOIN clim c ON c.cell_id = a.cell_id AND c.m = a.m AND c.shift = a.shift
+LEFT JOIN bc ON bc.rlat = round(a.lat, 4) AND bc.rlon = round(a.lon, 4) AND bc.m = a.m AND bc.shift = a.shift
+"""

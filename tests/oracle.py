@@ -46,6 +46,8 @@ def _norm(v):
         return ("n", round(f, 6) if abs(f) < 1e6 else float(f"{f:.9g}"))
     if hasattr(v, "__float__") and not isinstance(v, str):
         return _norm(float(v))
+    if isinstance(v, dict):
+        return ("l", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     return ("s", v)
