@@ -12,6 +12,7 @@ from dryspell.functions.values import is_finite
 from dryspell.operators.gridjoin import contained_pairs, nearest_within
 from dryspell.operators.zonal import weight_pairs
 from dryspell.operators.zonal import zone_cell_weights as readable_weights
+from dryspell.plans import sqltext as sq
 from dryspell.sources.tables import read_table, read_tables
 
 
@@ -104,3 +105,52 @@ def coverage(zones: DataFrame, cells: DataFrame, zone_weights: DataFrame, obs: D
 def zone_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Data-gap diagnosis: needed cells with data per zone type and variable."""
     return coverage(*read_tables(spark, lake_dir, "zones", "cells", "zone_weights", "observations"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), compared in the tests
+
+_PAIRS = "(SELECT zone_id, cell_id_ref, max(area_m2) AS area_m2 FROM zone_weights WHERE area_m2 IS NOT NULL GROUP BY ALL)"
+
+ZONE_CELL_WEIGHTS_SQL = f"""
+SELECT p.zone_id, z.zone_type, z.nombre, c.source, p.cell_id_ref AS cell_ref, c.cell_id, c.lon, c.lat, p.area_m2
+FROM {_PAIRS} p JOIN zones z ON z.id = p.zone_id JOIN cells c ON c.id = p.cell_id_ref
+"""
+
+ZONE_COVERAGE_SQL = f"""
+WITH need AS (SELECT DISTINCT z.zone_type, c.cell_id FROM {_PAIRS} p JOIN zones z ON z.id = p.zone_id
+              JOIN cells c ON c.id = p.cell_id_ref WHERE c.source = 'CHIRPS'),
+r AS (SELECT cell_id, {sq.NORM_VAR} AS var, isfinite(CAST(value AS DOUBLE)) IS TRUE AS ok FROM observations WHERE ds = 'CHIRPS'),
+v AS (SELECT DISTINCT var FROM r),
+has AS (SELECT DISTINCT cell_id, var FROM r WHERE ok),
+t AS (SELECT zone_type, count(*) AS cells_needed FROM need GROUP BY zone_type)
+SELECT t.zone_type, v.var, t.cells_needed,
+  (SELECT count(*) FROM need n JOIN has h ON h.cell_id = n.cell_id WHERE n.zone_type = t.zone_type AND h.var = v.var)
+    AS cells_with_data
+FROM t CROSS JOIN v
+"""
+
+CHILD_CELLS_SQL = """
+SELECT p.id AS parent_id, c.id AS child_id FROM cells p JOIN cells c
+  ON abs(c.lon - p.lon) <= 0.125 + 1e-9 AND abs(c.lat - p.lat) <= 0.125 + 1e-9
+WHERE p.source = 'ERA5' AND c.source = 'CHIRPS'
+"""
+
+PARENT_CELL_SQL = f"""
+SELECT c.id AS child_id, (SELECT min(k.parent_id) FROM ({CHILD_CELLS_SQL}) k WHERE k.child_id = c.id) AS parent_id
+FROM cells c WHERE c.source = 'CHIRPS'
+"""
+
+STATION_NEAREST_CELL_SQL = """
+WITH j AS (SELECT s.codigo, c.id, c.cell_id, sqrt((c.lon - s.lon) ^ 2 + (c.lat - s.lat) ^ 2) AS distance
+           FROM stations s JOIN cells c ON c.source = 'CHIRPS' AND abs(c.lon - s.lon) <= 0.15 AND abs(c.lat - s.lat) <= 0.15),
+r AS (SELECT *, row_number() OVER (PARTITION BY codigo ORDER BY distance, id) AS rn FROM j)
+SELECT s.codigo, r.cell_id, r.distance FROM stations s LEFT JOIN r ON r.codigo = s.codigo AND r.rn = 1
+"""
+
+INFER_RESOLUTION_SQL = """
+WITH lo AS (SELECT source, lon - lag(lon) OVER (PARTITION BY source ORDER BY lon) AS g FROM (SELECT DISTINCT source, lon FROM cells)),
+la AS (SELECT source, lat - lag(lat) OVER (PARTITION BY source ORDER BY lat) AS g FROM (SELECT DISTINCT source, lat FROM cells))
+SELECT n.source, n.cells, (SELECT min(g) FROM lo WHERE lo.source = n.source AND g > 0) AS lon_step,
+       (SELECT min(g) FROM la WHERE la.source = n.source AND g > 0) AS lat_step
+FROM (SELECT source, count(*) AS cells FROM cells GROUP BY source) n
+"""
