@@ -36,15 +36,19 @@ def used_dates(targets: DataFrame, rows: DataFrame, date_col: str = "date", fini
     and a boolean telling whether the row's value is finite.
     """
     per_date = rows.groupBy(F.col(date_col).alias("d")).agg(F.max(F.col(finite_col)).alias("f"))
-    any_dates = per_date.select(F.sort_array(F.collect_list("d")).alias("a")).scalar()
-    fin_dates = per_date.select(F.sort_array(F.collect_list(F.when(F.col("f"), F.col("d")))).alias("a")).scalar()
+    arrays = per_date.select(
+        F.struct(
+            F.sort_array(F.collect_list("d")).alias("any"),
+            F.sort_array(F.collect_list(F.when(F.col("f"), F.col("d")))).alias("fin"),
+        )
+    ).scalar()
     t = F.col(target_col)
     empty = F.array().cast("array<date>")
     # The arrays are attached in their own projection: subqueries may not
     # appear inside the higher-order functions that search them.
-    with_arrays = targets.withColumn("_any", F.coalesce(any_dates, empty)).withColumn(
-        "_fin", F.coalesce(fin_dates, empty)
-    )
+    with_arrays = targets.withColumn("_arr", arrays).withColumn(
+        "_any", F.coalesce(F.col("_arr.any"), empty)
+    ).withColumn("_fin", F.coalesce(F.col("_arr.fin"), empty)).drop("_arr")
     used = F.when(F.array_contains("_any", t), t).otherwise(_nearest(t, F.col("_fin")))
     return (
         with_arrays.withColumn("used_date", used)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dryspell.operators.sizing import broadcast_if_small
+
 
 def lttb_indices(x: np.ndarray, y: np.ndarray, threshold: int) -> np.ndarray:
     """Positions kept by Largest-Triangle-Three-Buckets (first and last always kept).
@@ -68,22 +70,47 @@ def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int) -> DataFrame:
     return df.select(by, x, y).groupBy(by).applyInPandas(pick, schema)
 
 
+def series_positions(df: DataFrame, by: str, order) -> DataFrame:
+    """Add ``pos`` (0-based position in ``order`` within each ``by`` group) and ``_n`` (group size).
+
+    No window spans a whole group: rows are range-partitioned and sorted by
+    (group, order), so a hot group is split over many tasks; each row gets
+    its index inside its partition, and a small table of per-partition
+    counts gives every (group, partition) its offset. The sorted, indexed
+    rows are checkpointed to the shared checkpoint folder once, so the count
+    and the final pass see the same partitioning (and survive lost executors).
+    """
+    ordered = df.repartitionByRange(F.col(by), *order).sortWithinPartitions(F.col(by), *order)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_li", F.monotonically_increasing_id())
+    tagged = tagged.checkpoint(eager=True)
+    counts = tagged.groupBy(by, "_pid").agg(F.count("*").alias("_c"), F.min("_li").alias("_m"))
+    before = Window.partitionBy(by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy(by))
+    )
+    out = tagged.join(broadcast_if_small(offsets.select(by, "_pid", "_off", "_m", "_n")), [by, "_pid"])
+    return out.withColumn("pos", (F.col("_off") + F.col("_li") - F.col("_m")).cast("bigint")).drop(
+        "_pid", "_li", "_off", "_m"
+    )
+
+
 def minmax_runs(df: DataFrame, by: str, order, value: str, buckets: int) -> DataFrame:
     """First minimum and first maximum of each of ``buckets`` runs of ``n // buckets`` rows per group.
 
     The last run also takes the remainder; a series of at most ``2 * buckets``
     points passes through. ``pos`` is the 0-based position in the series.
+    Positions come from :func:`series_positions`; the per-run picks are
+    ``min(struct)`` aggregates, so no task ever holds a whole series.
     """
-    w = Window.partitionBy(by).orderBy(*order)
-    pos = df.withColumn("pos", (F.row_number().over(w) - 1).cast("bigint")).withColumn(
-        "_n", F.count("*").over(Window.partitionBy(by))
-    )
+    pos = series_positions(df, by, order)
     size = F.floor(F.col("_n") / buckets)
     pos = pos.withColumn("_run", F.when(F.col("_n") <= 2 * buckets, F.col("pos")).otherwise(
         F.least(F.floor(F.col("pos") / size), F.lit(buckets - 1))
     ))
-    picks = pos.groupBy(by, "_run").agg(
-        F.min(F.struct(F.col(value), F.col("pos"))).alias("_lo"),
-        F.min(F.struct((-F.col(value)).alias("neg"), F.col("pos"))).alias("_hi"),
-    ).select(by, F.explode(F.array_distinct(F.array("_lo.pos", "_hi.pos"))).alias("pos"))
-    return pos.join(picks, [by, "pos"]).drop("_n", "_run")
+    rest = [c for c in df.columns if c not in (by, value)]
+    lo = F.min(F.struct(F.col(value), F.col("pos"), *[F.col(c) for c in rest])).alias("_lo")
+    hi = F.min(F.struct((-F.col(value)).alias("_neg"), F.col("pos"), F.col(value), *[F.col(c) for c in rest])).alias("_hi")
+    picks = pos.groupBy(by, "_run").agg(lo, hi)
+    lo_rows = picks.select(by, "_lo.pos", F.col(f"_lo.{value}").alias(value), *[F.col(f"_lo.{c}").alias(c) for c in rest])
+    hi_rows = picks.select(by, "_hi.pos", F.col(f"_hi.{value}").alias(value), *[F.col(f"_hi.{c}").alias(c) for c in rest])
+    return lo_rows.unionByName(hi_rows).dropDuplicates([by, "pos"])

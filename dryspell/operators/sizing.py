@@ -1,8 +1,11 @@
 """Size-checked broadcasts.
 
-A side is broadcast only after counting, with a bounded read, that it holds
-at most ``max_rows`` rows; a larger side is left to Spark's shuffle joins
-(adaptive execution still broadcasts it at run time if it turns out small).
+A side is broadcast only when its size is known to be small: first from the
+optimizer's size estimate (an upper bound computed from file sizes through
+filters and aggregates, no job needed), else by counting, with a bounded
+read, that it holds at most ``max_rows`` rows. A larger side is left to
+Spark's shuffle joins, which adaptive execution may still turn into a
+broadcast at run time once the real size is measured.
 """
 
 from __future__ import annotations
@@ -12,6 +15,16 @@ from pyspark.sql import functions as F
 
 # Largest dimension (zones, cells, weights, stations, targets) broadcast by hint.
 MAX_BROADCAST_ROWS = 2_000_000
+# Largest optimizer size estimate broadcast without counting (Spark's own default threshold).
+MAX_ESTIMATED_BYTES = 10 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None when unavailable."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -19,6 +32,10 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` unchanged."""
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       max_bytes: int = MAX_ESTIMATED_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size or its row count is within bounds, else ``df`` unchanged."""
+    est = estimated_bytes(df)
+    if est is not None and est <= max_bytes:
+        return F.broadcast(df)
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
