@@ -43,33 +43,6 @@ def lttb_indices(x: np.ndarray, y: np.ndarray, threshold: int) -> np.ndarray:
     return keep
 
 
-def _seconds(s: pd.Series) -> np.ndarray:
-    """Timestamps as epoch seconds; numbers as they are."""
-    if pd.api.types.is_datetime64_any_dtype(s):
-        ts = pd.to_datetime(s, utc=True)
-        return ((ts - pd.Timestamp(0, tz="UTC")) / pd.Timedelta(seconds=1)).to_numpy(dtype=np.float64)
-    return s.to_numpy(dtype=np.float64)
-
-
-def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int) -> DataFrame:
-    """Per ``by`` group, the points kept by LTTB; a series of at most ``threshold`` points passes through.
-
-    Each pick depends on the previous one, so a series is processed in order
-    by one pandas function (Arrow batches); the groups run in parallel.
-    Rows must have a non-null ``x`` and a finite ``y``; ties in ``x`` are
-    ordered by ``y``.
-    """
-    schema = df.select(by, x, y).schema
-
-    def pick(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([x, y], kind="mergesort").reset_index(drop=True)
-        xs = _seconds(pdf[x])
-        idx = lttb_indices(xs, pdf[y].to_numpy(dtype=np.float64), threshold)
-        return pdf.iloc[idx]
-
-    return df.select(by, x, y).groupBy(by).applyInPandas(pick, schema)
-
-
 def series_positions(df: DataFrame, by: str, order) -> DataFrame:
     """Add ``pos`` (0-based position in ``order`` within each ``by`` group) and ``_n`` (group size).
 
@@ -114,3 +87,154 @@ def minmax_runs(df: DataFrame, by: str, order, value: str, buckets: int) -> Data
     lo_rows = picks.select(by, "_lo.pos", F.col(f"_lo.{value}").alias(value), *[F.col(f"_lo.{c}").alias(c) for c in rest])
     hi_rows = picks.select(by, "_hi.pos", F.col(f"_hi.{value}").alias(value), *[F.col(f"_hi.{c}").alias(c) for c in rest])
     return lo_rows.unionByName(hi_rows).dropDuplicates([by, "pos"])
+
+
+# ---------------------------------------------------------------- LTTB for series of any length
+
+
+def hull_boundary(x: np.ndarray, y: np.ndarray, rel_tol: float = 1e-9) -> np.ndarray:
+    """Indices of the points on (or within rounding of) the boundary of the convex hull.
+
+    The strict hull of the distinct points comes from Andrew's monotone
+    chain; then every point lying on a hull edge (repeated points included)
+    is kept, with a small relative tolerance so rounding never drops one.
+    For any direction, all points maximising a linear function over the set
+    are on that boundary; keeping a few extra points is harmless.
+    """
+    n = len(x)
+    if n <= 3:
+        return np.arange(n)
+    pts = np.unique(np.column_stack([x, y]), axis=0)
+    if len(pts) <= 2:
+        hull = pts
+    else:
+        def chain(seq):
+            h = []
+            for p in seq:
+                while len(h) >= 2 and (h[-1][0] - h[-2][0]) * (p[1] - h[-2][1]) - (h[-1][1] - h[-2][1]) * (p[0] - h[-2][0]) <= 0:
+                    h.pop()
+                h.append(p)
+            return h
+
+        lower, upper = chain(pts), chain(pts[::-1])
+        hull = np.array(lower[:-1] + upper[:-1])
+    if len(hull) == 1:
+        return np.nonzero((x == hull[0][0]) & (y == hull[0][1]))[0]
+    span = max(np.ptp(x), np.ptp(y), 1e-300)
+    keep = np.zeros(n, dtype=bool)
+    for k in range(len(hull)):
+        ax, ay = hull[k]
+        bx, by = hull[(k + 1) % len(hull)]
+        cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+        tol = rel_tol * span * max(abs(bx - ax), abs(by - ay), 1e-300)
+        within = (
+            (x >= min(ax, bx) - rel_tol * span) & (x <= max(ax, bx) + rel_tol * span)
+            & (y >= min(ay, by) - rel_tol * span) & (y <= max(ay, by) + rel_tol * span)
+        )
+        keep |= (np.abs(cross) <= tol) & within
+    return np.nonzero(keep)[0]
+
+
+def _bucket_of(pos, n, threshold):
+    """LTTB bucket (0-based) of a position 1..n-2, exactly as floor(i * w) + 1 <= pos < floor((i + 1) * w) + 1."""
+    w = (n - 2) / F.lit(float(threshold - 2))
+
+    def start(i):
+        return F.floor(i * w) + 1
+
+    i0 = F.least(F.greatest(F.floor((pos - 1) / w), F.lit(0)), F.lit(threshold - 3))
+    i1 = F.when(start(i0 + 1) <= pos, i0 + 1).when(start(i0) > pos, i0 - 1).otherwise(i0)
+    return F.least(F.greatest(i1, F.lit(0)), F.lit(threshold - 3)).cast("bigint")
+
+
+def _pick_candidates(threshold: int):
+    """Per series: the sequential LTTB pass over bucket candidates (first point, hull points, last point)."""
+
+    def pick(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_b", "pos"], kind="mergesort").reset_index(drop=True)
+        b = pdf["_b"].to_numpy()
+        xs = pdf["_x"].to_numpy(dtype=np.float64)
+        ys = pdf["_y"].to_numpy(dtype=np.float64)
+        nx = pdf["_nx"].to_numpy(dtype=np.float64)
+        ny = pdf["_ny"].to_numpy(dtype=np.float64)
+        bounds = np.searchsorted(b, np.arange(-1, threshold))
+        first, last = 0, len(pdf) - 1
+        keep = [first]
+        a = first
+        for i in range(threshold - 2):
+            lo, hi = bounds[i + 1], bounds[i + 2]
+            if i < threshold - 3:
+                cx, cy = nx[lo], ny[lo]
+            else:
+                cx, cy = xs[last], ys[last]
+            area = np.abs((xs[a] - cx) * (ys[lo:hi] - ys[a]) - (xs[a] - xs[lo:hi]) * (cy - ys[a]))
+            a = lo + int(np.argmax(area))
+            keep.append(a)
+        keep.append(last)
+        return pdf.iloc[keep]
+
+    return pick
+
+
+def _bucket_hulls(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For every bucket in a block of rows: its hull-boundary points plus its first point."""
+    pdf = pdf.drop(columns=["_blk"], errors="ignore").sort_values(["_b", "pos"], kind="mergesort").reset_index(drop=True)
+    b = pdf["_b"].to_numpy()
+    xs = pdf["_x"].to_numpy(dtype=np.float64)
+    ys = pdf["_y"].to_numpy(dtype=np.float64)
+    starts = np.flatnonzero(np.r_[True, b[1:] != b[:-1]])
+    ends = np.r_[starts[1:], len(b)]
+    keep = []
+    for lo, hi in zip(starts, ends):
+        if hi - lo <= 3:
+            keep.append(np.arange(lo, hi))
+        else:
+            keep.append(lo + np.union1d(hull_boundary(xs[lo:hi], ys[lo:hi]), [0]))
+    return pdf.iloc[np.concatenate(keep)] if keep else pdf
+
+
+def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int, chunk: int = 200_000) -> DataFrame:
+    """Per ``by`` group, the points kept by Largest-Triangle-Three-Buckets, exactly as :func:`lttb_indices`.
+
+    Series of at most ``threshold`` points pass through. For longer ones no
+    task holds a whole series: positions come from :func:`series_positions`;
+    bucket means are aggregates; each bucket is reduced, in parallel and in
+    chunks, to the boundary of its convex hull (a triangle's area against
+    fixed neighbours is the absolute value of a linear function, maximised
+    on that boundary) plus its first point; only these candidates, a few per
+    bucket, meet in the sequential pass that picks one point per bucket.
+    Rows need a non-null ``x`` (number or timestamp, taken in epoch seconds)
+    and a finite ``y``; ties in ``x`` are ordered by ``y``.
+    """
+    xt = dict(df.dtypes)[x]
+    xs = F.unix_micros(F.col(x)).cast("double") / F.lit(1e6) if xt.startswith("timestamp") else F.col(x).cast("double")
+    pts = df.select(by, x, y).withColumn("_x", xs).withColumn("_y", F.col(y).cast("double"))
+    pos = series_positions(pts, by, [F.col(x), F.col(y)])
+    short = pos.where(F.col("_n") <= threshold).select(by, x, y)
+    long = pos.where(F.col("_n") > threshold)
+    long = long.withColumn(
+        "_b",
+        F.when(F.col("pos") == 0, F.lit(-1).cast("bigint"))
+        .when(F.col("pos") == F.col("_n") - 1, F.lit(threshold - 2).cast("bigint"))
+        .otherwise(_bucket_of(F.col("pos"), F.col("_n"), threshold)),
+    )
+    cols = [by, x, y, "_x", "_y", "pos", "_b"]
+    inner = long.where(F.col("_b").between(0, threshold - 3)).select(*cols)
+    means = inner.groupBy(by, "_b").agg(F.avg("_x").alias("_nx"), F.avg("_y").alias("_ny"))
+    schema = inner.schema
+    # Stage 1: blocks of about ``chunk`` consecutive points, every bucket (or
+    # bucket part) in a block reduced to its hull boundary. Stage 2: whole
+    # buckets regrouped by block of bucket numbers and reduced again.
+    stage1 = inner.withColumn("_blk", F.floor(F.col("pos") / chunk)).groupBy(by, "_blk").applyInPandas(
+        _bucket_hulls, schema
+    )
+    per_block = max(1, chunk // 4)
+    stage2 = stage1.withColumn("_blk", F.floor(F.col("_b") / per_block)).groupBy(by, "_blk").applyInPandas(
+        _bucket_hulls, schema
+    )
+    ends = long.where(~F.col("_b").between(0, threshold - 3)).select(*cols)
+    nxt = means.withColumn("_b", F.col("_b") - 1)
+    cand = stage2.unionByName(ends).join(nxt, [by, "_b"], "left")
+    out_schema = cand.schema
+    picked = cand.groupBy(by).applyInPandas(_pick_candidates(threshold), out_schema)
+    return short.unionByName(picked.select(by, x, y))

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from dryspell.functions.grid import tile_bounds, tile_x, tile_y
 from dryspell.functions.values import finite
 from dryspell.operators.downsample import lttb, minmax_runs
+from dryspell.operators.quantiles import exact_median
 from dryspell.operators.sample import paginate, sample_exact, sample_quota, strata_count
 from dryspell.operators.sample import sample_stratified as stratified_sample
 from dryspell.plans import sqltext as sq
@@ -125,11 +126,15 @@ def grid_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
 def numeric_profile(df: DataFrame, cols=PROFILE_COLUMNS) -> DataFrame:
     """Per numeric column over finite values: mean, exact median, min, max, sample std, missing, total."""
     long = _long(df, cols)
-    return long.groupBy("column").agg(
-        F.avg("v").alias("mean"), F.median("v").alias("median"), F.min("v").alias("min"), F.max("v").alias("max"),
+    stats = long.groupBy("column").agg(
+        F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"),
         F.stddev_samp("v").alias("std"), F.count_if(F.col("v").isNull()).alias("missing"),
         F.count("*").alias("total"),
     )
+    med = exact_median(long, "column", "v").select("column", "median")
+    return stats.join(med, "column", "left").select(
+        "column", "mean", "median", "min", "max", "std", "missing", "total"
+    )
 
 
 def profile_numeric(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -172,3 +172,33 @@ def test_lttb_per_group_on_spark(spark):
     ys = [v for _, _, v in rows[:200]]
     assert a == [float(i) for i in _lttb_brute([float(i) for i in range(200)], ys, 20)]
     assert sorted(r.x for r in out if r.g == "b") == [0.0, 1.0]
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 10, 1001])
+def test_exact_median_matches_numpy(spark, n):
+    from dryspell.operators.quantiles import exact_median
+    rng = np.random.default_rng(n)
+    vals = [float(x) for x in rng.integers(0, 7, size=n)] + [None]
+    df = spark.createDataFrame([("g", v) for v in vals], "g string, v double")
+    got = exact_median(df, "g", "v", accuracy=100).first()
+    assert got.n == n and got.median == pytest.approx(float(np.median([v for v in vals if v is not None])))
+
+
+def test_hull_boundary_keeps_edge_and_repeated_points():
+    from dryspell.operators.downsample import hull_boundary
+    x = np.array([0.0, 1.0, 2.0, 1.0, 1.0, 1.0])
+    y = np.array([0.0, 0.0, 0.0, 1.0, 0.5, 0.0])
+    assert set(hull_boundary(x, y)) == {0, 1, 2, 3, 5}
+
+
+@pytest.mark.parametrize("n,t,chunk", [(300, 20, 1000), (1000, 50, 37), (500, 7, 50)])
+def test_distributed_lttb_matches_single_pass(spark, n, t, chunk):
+    rng = np.random.default_rng(n + t)
+    xs = np.sort(rng.integers(0, n // 2, n)).astype(float)
+    ys = np.round(rng.normal(size=n), 1)
+    rows = [("a", float(a), float(b)) for a, b in zip(xs, ys)] + [("b", 1.0, 2.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    got = sorted((r.x, r.y) for r in lttb(df, "g", "x", "y", t, chunk=chunk).collect() if r.g == "a")
+    order = np.lexsort((ys, xs))
+    keep = lttb_indices(xs[order], ys[order], t)
+    assert got == sorted((float(xs[order][i]), float(ys[order][i])) for i in keep)
