@@ -18,6 +18,9 @@ RAMP_STOPS = (
     (1.00, (220, 38, 38)),
 )
 
+# Two-stop rainfall ramp: dry (low) red to wet (high) blue.
+PRECIP_RAMP = ((220, 38, 38), (37, 99, 235))
+
 # Diverging anomaly scale: full-strength channel, grey for an exact zero.
 DIVERGING_FULL = 220
 DIVERGING_ZERO = (200, 200, 200)
@@ -47,6 +50,15 @@ def ramp_color(value, lo, hi) -> Column:
     return F.when(v.isNull() | lo.isNull() | hi.isNull() | (hi == lo), F.lit(MISSING_COLOR)).otherwise(color)
 
 
+def precip_ramp_color(value, lo, hi) -> Column:
+    """Min-max scaled red-to-blue rainfall colour, each channel truncated; grey when missing or lo == hi."""
+    v, lo, hi = col_of(value), col_of(lo), col_of(hi)
+    t = F.least(F.greatest((v - lo) / (hi - lo), F.lit(0.0)), F.lit(1.0))
+    (r0, g0, b0), (r1, g1, b1) = PRECIP_RAMP
+    ch = [F.floor(F.lit(a) + F.lit(b - a) * t) for a, b in ((r0, r1), (g0, g1), (b0, b1))]
+    return F.when(v.isNull() | lo.isNull() | hi.isNull() | (hi == lo), F.lit(MISSING_COLOR)).otherwise(_hex(*ch))
+
+
 def diverging_color(value, magnitude) -> Column:
     """Red for negative, blue for positive, scaled by ``magnitude``; upper-case hex.
 

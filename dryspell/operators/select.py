@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.functions.names import INDEX_VARS, freq_is, var_is
+from dryspell.functions.names import INDEX_VARS, freq_is, normalize_freq, normalize_var, var_is
+from dryspell.operators.sizing import broadcast_if_small
 from dryspell.functions.values import finite
 
 
@@ -80,3 +81,35 @@ def clean_values(df: DataFrame, cols) -> DataFrame:
     for c in cols:
         df = df.withColumn(c, finite(c))
     return df
+
+
+def select_frequency(obs: DataFrame, freq: str | None = None) -> DataFrame:
+    """Keep one frequency per variable.
+
+    Indices use ``M``. Other variables use the requested frequency if they
+    have it, else their only one, else ``D``. The choice is a small
+    per-variable aggregate joined back.
+    """
+    rows = obs.withColumn("_v", normalize_var("var")).withColumn("_f", normalize_freq("freq"))
+    avail = rows.groupBy("_v").agg(F.collect_set("_f").alias("_fs"))
+    want = F.lit(freq.strip().upper() if freq else None).cast("string")
+    chosen = avail.select(
+        "_v",
+        F.when(F.col("_v").isin(*INDEX_VARS), F.lit("M"))
+        .when(want.isNotNull() & F.array_contains("_fs", want), want)
+        .when(F.size("_fs") == 1, F.element_at("_fs", 1))
+        .otherwise(F.lit("D")).alias("_use"),
+    )
+    return rows.join(broadcast_if_small(chosen), "_v").where(F.col("_f") == F.col("_use")).drop("_v", "_f", "_use")
+
+
+def select_cell(df: DataFrame, cell_id: str | None = None, lat: float | None = None, lon: float | None = None,
+                tol: float = 1e-4) -> DataFrame:
+    """One cell: by exact id when the table has ``cell_id`` and an id is given, else by lat/lon within ``tol``."""
+    if cell_id is not None and "cell_id" in df.columns:
+        return df.where(F.col("cell_id") == F.lit(cell_id))
+    if lat is None or lon is None:
+        if cell_id is None:
+            raise ValueError("give a cell id or a latitude and longitude")
+        lon, lat = (float(p) for p in cell_id.split("_"))
+    return df.where(F.col("lat").between(lat - tol, lat + tol) & F.col("lon").between(lon - tol, lon + tol))

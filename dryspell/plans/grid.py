@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dryspell.functions.grid import PRODUCT_RESOLUTION
+from dryspell.functions.grid import PRODUCT_RESOLUTION, cell_id_of, product_resolution
 from dryspell.functions.names import normalize_var
 from dryspell.functions.values import is_finite
 from dryspell.operators.gridjoin import contained_pairs, nearest_within
@@ -75,6 +75,62 @@ def infer_resolution(spark: SparkSession, lake_dir: str) -> DataFrame:
     return grid_steps(read_table(spark, lake_dir, "cells"))
 
 
+def make_grid(spark: SparkSession, min_lon: float, min_lat: float, max_lon: float, max_lat: float,
+              resolution: float) -> DataFrame:
+    """Regular mesh over a box: every cell's column, row, centre, edges and id (``spark.range`` arithmetic)."""
+    nx = int(round((max_lon - min_lon) / resolution)) + 1
+    ny = int(round((max_lat - min_lat) / resolution)) + 1
+    half = resolution / 2
+    g = spark.range(nx * ny).select(
+        (F.col("id") % nx).alias("ix"), F.floor(F.col("id") / nx).alias("iy")
+    ).select(
+        "ix", "iy", (F.lit(min_lon) + F.col("ix") * F.lit(resolution)).alias("lon"),
+        (F.lit(min_lat) + F.col("iy") * F.lit(resolution)).alias("lat"),
+    )
+    return g.select(
+        "ix", "iy", cell_id_of("lon", "lat").alias("cell_id"), "lon", "lat",
+        (F.col("lon") - half).alias("min_lon"), (F.col("lon") + half).alias("max_lon"),
+        (F.col("lat") - half).alias("min_lat"), (F.col("lat") + half).alias("max_lat"),
+    )
+
+
+def mesh_gaps(cells: DataFrame) -> DataFrame:
+    """Per product with a known grid step: the full mesh over its cells' extent, each node marked present or not.
+
+    The mesh of each product is generated from its extent and step
+    (``sequence`` + ``explode``, sized by the extent the data spans) and left
+    joined to the catalogue's cells on integer node indices.
+    """
+    res = product_resolution("source").cast("double")
+    ext = cells.groupBy("source").agg(
+        F.min("lon").alias("x0"), F.max("lon").alias("x1"), F.min("lat").alias("y0"), F.max("lat").alias("y1")
+    ).withColumn("res", res).where(F.col("res").isNotNull())
+    nodes = ext.select(
+        "source", "x0", "y0", "res",
+        F.explode(F.sequence(F.lit(0), F.round((F.col("x1") - F.col("x0")) / F.col("res")).cast("int"))).alias("ix"),
+        "y1",
+    ).select(
+        "source", "x0", "y0", "res", "ix",
+        F.explode(F.sequence(F.lit(0), F.round((F.col("y1") - F.col("y0")) / F.col("res")).cast("int"))).alias("iy"),
+    )
+    placed = cells.join(ext.select("source", "x0", "y0", "res"), "source").select(
+        "source", F.round((F.col("lon") - F.col("x0")) / F.col("res")).cast("int").alias("ix"),
+        F.round((F.col("lat") - F.col("y0")) / F.col("res")).cast("int").alias("iy"), "id",
+    ).groupBy("source", "ix", "iy").agg(F.min("id").alias("cell_ref"))
+    out = nodes.join(placed, ["source", "ix", "iy"], "left").select(
+        "source", "ix", "iy",
+        (F.col("x0") + F.col("ix") * F.col("res")).alias("lon"), (F.col("y0") + F.col("iy") * F.col("res")).alias("lat"),
+        "cell_ref",
+    )
+    return out.select("source", "ix", "iy", cell_id_of("lon", "lat").alias("cell_id"), "lon", "lat", "cell_ref",
+                      F.col("cell_ref").isNotNull().alias("present"))
+
+
+def grid_mesh_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every node of each product's regular mesh over its cells' extent, marked present in the catalogue or missing."""
+    return mesh_gaps(read_table(spark, lake_dir, "cells"))
+
+
 def zone_cell_weights(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The zone-cell bridge with zone names, types, products, cell ids and areas."""
     zones, cells, zw = read_tables(spark, lake_dir, "zones", "cells", "zone_weights")
@@ -154,3 +210,18 @@ SELECT n.source, n.cells, (SELECT min(g) FROM lo WHERE lo.source = n.source AND
        (SELECT min(g) FROM la WHERE la.source = n.source AND g > 0) AS lat_step
 FROM (SELECT source, count(*) AS cells FROM cells GROUP BY source) n
 """
+
+GRID_MESH_GAPS_SQL = """
+WITH e AS (SELECT source, min(lon) AS x0, max(lon) AS x1, min(lat) AS y0, max(lat) AS y1,
+             CASE source WHEN 'CHIRPS' THEN 0.05 WHEN 'IMERG' THEN 0.1 WHEN 'ERA5_LAND' THEN 0.1 WHEN 'ERA5' THEN 0.25 END AS res
+           FROM cells GROUP BY source),
+n AS (SELECT source, x0, y0, res, unnest(range(0, CAST(round((x1 - x0) / res) AS INTEGER) + 1)) AS ix,
+        CAST(round((y1 - y0) / res) AS INTEGER) AS my FROM e WHERE res IS NOT NULL),
+nn AS (SELECT source, x0, y0, res, ix, unnest(range(0, my + 1)) AS iy FROM n),
+p AS (SELECT c.source, CAST(round((c.lon - e.x0) / e.res) AS INTEGER) AS ix, CAST(round((c.lat - e.y0) / e.res) AS INTEGER) AS iy,
+        min(c.id) AS cell_ref FROM cells c JOIN e USING (source) WHERE e.res IS NOT NULL GROUP BY ALL)
+SELECT nn.source, CAST(nn.ix AS INTEGER) AS ix, CAST(nn.iy AS BIGINT) AS iy,
+  printf('%.6f_%.6f', nn.x0 + nn.ix * nn.res, nn.y0 + nn.iy * nn.res) AS cell_id,
+  nn.x0 + nn.ix * nn.res AS lon, nn.y0 + nn.iy * nn.res AS lat, p.cell_ref, p.cell_ref IS NOT NULL AS present
+FROM nn LEFT JOIN p USING (source, ix, iy)
+"""

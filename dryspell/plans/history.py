@@ -16,7 +16,7 @@ from dryspell.functions.classes import (
     variable_color,
     variable_label,
 )
-from dryspell.functions.colors import ramp_color
+from dryspell.functions.colors import precip_ramp_color, ramp_color
 from dryspell.functions.names import INDEX_VARS, is_daily, is_monthly, normalize_var, var_is
 from dryspell.functions.values import finite, is_finite
 from dryspell.operators.asof import month_sequence, month_targets, used_dates
@@ -309,39 +309,77 @@ def week_end(c) -> F.Column:
     return F.next_day(F.date_sub(c, 1), "Sun")
 
 
-def weekly_resample(obs: DataFrame, product="CHIRPS", source="SAT_RAW", var="precip") -> DataFrame:
-    """Daily series of every cell resampled to Sunday-ending weeks; empty weeks are emitted.
+def bin_end(day, freq: str) -> F.Column:
+    """Label of a day's bin: the day (D), its week's Sunday (W) or its month's last day (M)."""
+    f = freq.upper()
+    if f == "D":
+        return day
+    if f == "W":
+        return week_end(day)
+    if f == "M":
+        return F.last_day(day)
+    raise ValueError(f"unknown frequency {freq}")
 
-    Each cell's week spine is generated from its first and last week
-    (``sequence`` + ``explode``, bounded by the calendar) and left-joined to
-    the weekly aggregates.
+
+def _bin_spine(first, last, freq: str) -> F.Column:
+    f = freq.upper()
+    if f == "M":
+        starts = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+        return F.transform(starts, lambda d: F.last_day(d))
+    step = F.expr("INTERVAL 7 DAYS") if f == "W" else F.expr("INTERVAL 1 DAY")
+    return F.sequence(first, last, step)
+
+
+def resample(daily: DataFrame, freq: str, by="cell_id", day: str = "day", value: str = "v",
+             label: str = "bin_end") -> DataFrame:
+    """Daily values resampled to D, W (weeks end on Sunday) or M (labelled by the month's last day) bins.
+
+    Every bin from a series' first to its last value is emitted: n, mean,
+    sum (0 when empty), min, max (NULL when empty). The spine is generated per
+    series from its first and last bin (bounded by the calendar) and left
+    joined to the bin aggregates.
     """
-    daily = (
-        select_series(obs, product, var, None, "D", source)
+    by = [by] if isinstance(by, str) else list(by)
+    rows = daily.where(F.col(value).isNotNull()).withColumn(label, bin_end(F.col(day), freq))
+    bins = rows.groupBy(*by, label).agg(
+        F.count(value).alias("n"), F.avg(value).alias("mean"), F.sum(value).alias("sum"),
+        F.min(value).alias("min"), F.max(value).alias("max"),
+    )
+    spine = bins.groupBy(*by).agg(F.min(label).alias("_a"), F.max(label).alias("_b")).select(
+        *by, F.explode(_bin_spine(F.col("_a"), F.col("_b"), freq)).alias(label)
+    )
+    return spine.join(bins, [*by, label], "left").select(
+        *by, label, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean",
+        F.coalesce("sum", F.lit(0.0)).alias("sum"), "min", "max",
+    )
+
+
+def daily_precip(obs: DataFrame, product="CHIRPS", source="SAT_RAW") -> DataFrame:
+    """Per cell and day: the largest finite daily precipitation value (days without one are absent)."""
+    return (
+        select_series(obs, product, "precip", None, "D", source)
         .where(F.col("cell_id").isNotNull())
         .groupBy("cell_id", F.to_date("date").alias("day"))
         .agg(F.max(finite("value")).alias("v"))
         .where(F.col("v").isNotNull())
-        .withColumn("week_end", week_end(F.col("day")))
-    )
-    weekly = daily.groupBy("cell_id", "week_end").agg(
-        F.count("v").alias("n"), F.avg("v").alias("mean"), F.sum("v").alias("sum"),
-        F.min("v").alias("min"), F.max("v").alias("max"),
-    )
-    spine = (
-        weekly.groupBy("cell_id")
-        .agg(F.min("week_end").alias("a"), F.max("week_end").alias("b"))
-        .select("cell_id", F.explode(F.sequence("a", "b", F.expr("INTERVAL 7 DAYS"))).alias("week_end"))
-    )
-    return spine.join(weekly, ["cell_id", "week_end"], "left").select(
-        "cell_id", "week_end", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean",
-        F.coalesce("sum", F.lit(0.0)).alias("sum"), "min", "max",
     )
 
 
+def weekly_resample(obs: DataFrame, product="CHIRPS", source="SAT_RAW") -> DataFrame:
+    """Daily precipitation of every cell resampled to Sunday-ending weeks; empty weeks are emitted."""
+    return resample(daily_precip(obs, product, source), "W", label="week_end")
+
+
+def monthly_precip_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Monthly rainfall totals of every CHIRPS cell from its daily record, labelled by month end, empty months included."""
+    return resample(daily_precip(read_table(spark, lake_dir, "observations")), "M", label="month_end")
+
+
 def resample_series(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Weekly mean, sum, min and max of every CHIRPS cell's daily precipitation."""
-    return weekly_resample(read_table(spark, lake_dir, "observations"))
+    return weekly_resample(read_table(spark, lake_dir, "observations")).select(
+        "cell_id", "week_end", "n", "mean", "sum", "min", "max"
+    )
 
 
 # ---------------------------------------------------------------- legends
@@ -513,3 +551,66 @@ k AS (SELECT *, row_number() OVER (PARTITION BY ds, source, date ORDER BY value)
 q AS (SELECT unnest([0.0, 0.25, 0.5, 0.75, 1.0]) AS q)
 SELECT k.ds, k.source, k.date, q.q, k.value FROM k JOIN q ON floor((k.n - 1) * q.q) = k.pos
 """
+
+
+def class_legend(maps: DataFrame, by="target_date") -> DataFrame:
+    """Categories present in each classed map, driest first, with their cell counts."""
+    by = [by] if isinstance(by, str) else list(by)
+    return (
+        maps.where(F.col("severity").isNotNull())
+        .groupBy(*by, "severity")
+        .agg(F.count("*").alias("cells"))
+        .select(*by, "severity", drought_category("severity").alias("category"),
+                drought_color("severity").alias("color"), "cells")
+    )
+
+
+def map_class_legend(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Legend of every monthly SPI-3 grid map: the drought classes present, by severity, with cell counts."""
+    return class_legend(grid_map(spark, lake_dir))
+
+
+def precip_ramp_maps(obs: DataFrame) -> DataFrame:
+    """Monthly rainfall maps coloured from red (driest cell) to blue (wettest), per (ds, source, date)."""
+    rows = obs.where(var_is("var", "precip") & is_monthly("freq") & F.col("cell_id").isNotNull())
+    rows = rows.select("ds", "source", "date", "cell_id", finite("value").alias("v")).repartition("ds", "source", "date")
+    cellv = rows.groupBy("ds", "source", "date", "cell_id").agg(F.avg("v").alias("value"))
+    m = Window.partitionBy("ds", "source", "date")
+    cellv = cellv.withColumn("lo", F.min("value").over(m)).withColumn("hi", F.max("value").over(m))
+    return cellv.select("ds", "source", "date", "cell_id", "value",
+                        precip_ramp_color("value", "lo", "hi").alias("color"))
+
+
+def precip_map_colors(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Monthly rainfall maps coloured on the red-to-blue rainfall ramp."""
+    return precip_ramp_maps(read_table(spark, lake_dir, "observations"))
+
+
+MONTHLY_PRECIP_TOTALS_SQL = f"""
+WITH r AS (SELECT cell_id, {sq.day('date')} AS day, max({sq.fin('value')}) AS v FROM observations
+           WHERE ds = 'CHIRPS' AND source = 'SAT_RAW' AND upper(trim(freq)) = 'D' AND {sq.IS_PRECIP}
+             AND cell_id IS NOT NULL GROUP BY cell_id, day),
+m AS (SELECT cell_id, last_day(day) AS month_end, count(*) AS n, avg(v) AS mean, sum(v) AS sum, min(v) AS min,
+        max(v) AS max FROM r WHERE v IS NOT NULL GROUP BY cell_id, last_day(day)),
+sp AS (SELECT cell_id, last_day(CAST(unnest(generate_series(date_trunc('month', min(month_end)),
+         date_trunc('month', max(month_end)), INTERVAL 1 MONTH)) AS DATE)) AS month_end FROM m GROUP BY cell_id)
+SELECT sp.cell_id, sp.month_end, coalesce(m.n, 0) AS n, m.mean, coalesce(m.sum, 0) AS sum, m.min, m.max
+FROM sp LEFT JOIN m USING (cell_id, month_end)
+"""
+
+MAP_CLASS_LEGEND_SQL = f"""
+WITH g AS ({GRID_MAP_SQL})
+SELECT target_date, severity, category, color, count(*) AS cells FROM g WHERE severity IS NOT NULL
+GROUP BY target_date, severity, category, color
+"""
+
+PRECIP_MAP_COLORS_SQL = f"""
+WITH r AS (SELECT ds, source, date, cell_id, avg({sq.fin('value')}) AS value FROM observations
+           WHERE {sq.IS_PRECIP} AND {sq.MONTHLY} AND cell_id IS NOT NULL GROUP BY ds, source, date, cell_id),
+m AS (SELECT *, min(value) OVER (PARTITION BY ds, source, date) AS lo, max(value) OVER (PARTITION BY ds, source, date) AS hi FROM r),
+t AS (SELECT *, greatest(least((value - lo) / (hi - lo), 1.0), 0.0) AS t FROM m WHERE value IS NOT NULL AND hi <> lo)
+SELECT m.ds, m.source, m.date, m.cell_id, m.value, coalesce(
+  '#' || printf('%02x%02x%02x', CAST(floor(220 + (37 - 220) * t.t) AS INTEGER), CAST(floor(38 + (99 - 38) * t.t) AS INTEGER),
+    CAST(floor(38 + (235 - 38) * t.t) AS INTEGER)), '#CCCCCC') AS color
+FROM m LEFT JOIN t USING (ds, source, date, cell_id)
+"""

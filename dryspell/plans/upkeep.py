@@ -74,11 +74,33 @@ def clean_observations(raw: DataFrame) -> DataFrame:
     )
 
 
+CLEAN_OBSERVATION_SCHEMA = (
+    "ds string, freq string, date date, cell_id string, lon double, lat double, elevation double, kind string, "
+    "var string, source string, scale int, value double, conf_interp double, conf_flag int, n_used int, neff double"
+)
+
+
+def write_clean_observations(clean: DataFrame, path: str) -> str:
+    """Write the clean table partitioned by product and variable, sorted by cell and date inside.
+
+    Later queries then prune whole directories on ``ds`` and ``var`` and
+    row groups on ``cell_id`` and ``date``.
+    """
+    ordered = clean.repartition("ds", "var").sortWithinPartitions("cell_id", "date")
+    return write_dataset(ordered, path, partition_by=["ds", "var"])
+
+
+def read_clean_observations(spark: SparkSession, path: str) -> DataFrame:
+    """The clean table in contract column order (partition columns typed by the contract)."""
+    cols = [c.split()[0] for c in CLEAN_OBSERVATION_SCHEMA.split(", ")]
+    return spark.read.schema(CLEAN_OBSERVATION_SCHEMA).parquet(path).select(*cols)
+
+
 def ingest_observations(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Load raw observations into one clean long table, written as zstd Parquet; returns what was written."""
     out = job_dir(spark, "ingest-observations")
-    write_dataset(clean_observations(read_table(spark, lake_dir, "observations")), out)
-    return spark.read.parquet(out)
+    write_clean_observations(clean_observations(read_table(spark, lake_dir, "observations")), out)
+    return read_clean_observations(spark, out)
 
 
 # Legacy wide export: alias (lower-case) -> variable name.

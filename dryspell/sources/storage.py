@@ -79,6 +79,13 @@ def next_version_path(spark: SparkSession, root: str) -> tuple[int, str]:
     return n, _join(root, f"v{n:06d}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a batch marker) through the Hadoop file system."""
     jvm = spark._jvm

@@ -202,3 +202,39 @@ def test_distributed_lttb_matches_single_pass(spark, n, t, chunk):
     order = np.lexsort((ys, xs))
     keep = lttb_indices(xs[order], ys[order], t)
     assert got == sorted((float(xs[order][i]), float(ys[order][i])) for i in keep)
+
+
+def test_make_grid_centres_and_ids(spark):
+    from dryspell.plans.grid import make_grid
+    g = make_grid(spark, -74.1, 4.0, -74.0, 4.1, 0.05).collect()
+    assert len(g) == 9
+    assert {r.cell_id for r in g} >= {"-74.100000_4.000000", "-74.000000_4.100000"}
+    r = [x for x in g if x.ix == 1 and x.iy == 1][0]
+    assert r.min_lon == pytest.approx(-74.075) and r.max_lat == pytest.approx(4.075)
+
+
+def test_select_frequency_prefers_request_then_single_then_daily(spark):
+    from dryspell.operators.select import select_frequency
+    rows = [("SPI", "M"), ("tmean", "D"), ("tmean", "M"), ("pet", "M"), ("precip", "D"), ("precip", "W")]
+    df = spark.createDataFrame(rows, "var string, freq string")
+    got = sorted(tuple(r) for r in select_frequency(df, "M").collect())
+    assert got == [("SPI", "M"), ("pet", "M"), ("precip", "D"), ("tmean", "M")]
+
+
+def test_select_cell_by_id_or_coordinates(spark):
+    from dryspell.operators.select import select_cell
+    df = spark.createDataFrame([("-74.075000_4.625000", -74.07501, 4.62499), ("x", 0.0, 0.0)],
+                               "cell_id string, lon double, lat double")
+    assert select_cell(df, "-74.075000_4.625000").count() == 1
+    assert select_cell(df.drop("cell_id"), "-74.075000_4.625000").count() == 1
+
+
+def test_layout_detection_unpivots_wide_tables(spark):
+    from datetime import datetime
+    from dryspell.sources.layout import to_observations
+    wide = spark.createDataFrame([(datetime(2020, 1, 1), "c", 4.0, -74.0, 10.0, float("nan"))],
+                                 "fecha timestamp, cell_id string, latitude double, longitude double, PREC double, t_mean double")
+    got = {r.var: r.value for r in to_observations(wide).collect()}
+    assert got == {"precip": 10.0, "tmean": None}
+    long = spark.createDataFrame([("CHIRPS", datetime(2020, 1, 1), "SPI", 1.0)], "ds string, date timestamp, var string, value float")
+    assert to_observations(long).columns == ["ds", "date", "var", "value"]
