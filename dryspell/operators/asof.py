@@ -57,6 +57,27 @@ def used_dates(targets: DataFrame, rows: DataFrame, date_col: str = "date", fini
     )
 
 
+def used_month_dates(rows: DataFrame, start: str, end: str, date_col: str = "date", finite_col: str = "has_finite",
+                     target_col: str = "target_date") -> DataFrame:
+    """:func:`used_dates` for the first day of every month from ``start`` to ``end``.
+
+    The distinct dates are aggregated into two sorted arrays in one row, and
+    the targets are exploded from that same row, so the lookup needs neither
+    a join nor a subquery.
+    """
+    per_date = rows.groupBy(F.col(date_col).alias("d")).agg(F.max(F.col(finite_col)).alias("f"))
+    arrays = per_date.agg(
+        F.sort_array(F.collect_list("d")).alias("_any"),
+        F.sort_array(F.collect_list(F.when(F.col("f"), F.col("d")))).alias("_fin"),
+    )
+    t = F.col(target_col)
+    out = arrays.select(F.explode(month_sequence(start, end)).alias(target_col), "_any", "_fin")
+    used = F.when(F.array_contains("_any", t), t).otherwise(_nearest(t, F.col("_fin")))
+    return out.select(target_col, used.alias("used_date")).withColumn(
+        "fallback_used", F.coalesce(F.col("used_date") != t, F.lit(False))
+    )
+
+
 def used_dates_by(targets: DataFrame, rows: DataFrame, by, date_col: str = "date", finite_col: str = "has_finite",
                   target_col: str = "target_date") -> DataFrame:
     """:func:`used_dates` resolved separately for every ``by`` group (a station, a cell).

@@ -41,11 +41,11 @@ def select_series(
 def prefer_source(df: DataFrame, source: str) -> DataFrame:
     """Keep the rows of ``source`` if any row has it; otherwise keep every source.
 
-    The availability check is a scalar subquery: one tiny aggregate evaluated
-    once, its result folded into the filter.
+    The availability check is an EXISTS subquery, evaluated once and stopping
+    at the first matching row; its result is folded into the filter.
     """
-    has = df.select(F.max((F.col("source") == F.lit(source)).cast("int"))).scalar()
-    return df.where((F.coalesce(has, F.lit(0)) == 0) | (F.col("source") == F.lit(source)))
+    has = df.where(F.col("source") == F.lit(source)).exists()
+    return df.where(~has | (F.col("source") == F.lit(source)))
 
 
 def select_period(df: DataFrame, col: str = "date", start=None, end=None) -> DataFrame:
@@ -113,3 +113,37 @@ def select_cell(df: DataFrame, cell_id: str | None = None, lat: float | None = N
             raise ValueError("give a cell id or a latitude and longitude")
         lon, lat = (float(p) for p in cell_id.split("_"))
     return df.where(F.col("lat").between(lat - tol, lat + tol) & F.col("lon").between(lon - tol, lon + tol))
+
+
+def preferred_source_stats(rows: DataFrame, source: str, by=("date", "cell_id"), value: str = "v",
+                           extra_min=("lat", "lon")) -> DataFrame:
+    """Per ``by`` group: rows, finite values, their mean and the smallest ``extra_min`` columns,
+    counting only ``source`` rows if any row has that source, else every row.
+
+    One aggregation over one scan computes both versions side by side; the
+    global "does any row have the source" check is an EXISTS subquery (it
+    stops at the first matching row, and the source predicate reaches the
+    Parquet scan), referenced once to pick the version.
+    """
+    by = list(by)
+    is_src = F.coalesce(F.col("source") == F.lit(source), F.lit(False))
+    v = F.col(value)
+    agg = rows.groupBy(*by).agg(
+        F.count_if(is_src).alias("_n_s"), F.count(F.when(is_src, v)).alias("_f_s"),
+        F.sum(F.when(is_src, v)).alias("_s_s"),
+        *[F.min(F.when(is_src, F.col(c))).alias(f"_{c}_s") for c in extra_min],
+        F.count("*").alias("_n_a"), F.count(v).alias("_f_a"), F.sum(v).alias("_s_a"),
+        *[F.min(c).alias(f"_{c}_a") for c in extra_min],
+    )
+    has = rows.where(F.col("source") == F.lit(source)).exists()
+    variants = F.array(
+        F.struct(F.lit(True).alias("src"), F.col("_n_s").alias("records"), F.col("_f_s").alias("finite"),
+                 F.col("_s_s").alias("total"), *[F.col(f"_{c}_s").alias(c) for c in extra_min]),
+        F.struct(F.lit(False).alias("src"), F.col("_n_a").alias("records"), F.col("_f_a").alias("finite"),
+                 F.col("_s_a").alias("total"), *[F.col(f"_{c}_a").alias(c) for c in extra_min]),
+    )
+    picked = agg.select(*by, F.explode(variants).alias("_x")).where(F.col("_x.src") == has)
+    return picked.where(F.col("_x.records") > 0).select(
+        *by, F.col("_x.records").alias("records"), F.col("_x.finite").alias("finite"),
+        (F.col("_x.total") / F.col("_x.finite")).alias("value"), *[F.col(f"_x.{c}").alias(c) for c in extra_min],
+    )

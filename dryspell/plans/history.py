@@ -18,9 +18,9 @@ from dryspell.functions.classes import (
 )
 from dryspell.functions.colors import precip_ramp_color, ramp_color
 from dryspell.functions.names import INDEX_VARS, is_daily, is_monthly, normalize_var, var_is
-from dryspell.functions.values import finite, is_finite
-from dryspell.operators.asof import month_sequence, month_targets, used_dates
-from dryspell.operators.select import prefer_source, select_series
+from dryspell.functions.values import finite
+from dryspell.operators.asof import month_sequence, used_month_dates
+from dryspell.operators.select import preferred_source_stats, select_series
 from dryspell.operators.sizing import broadcast_if_small
 from dryspell.operators.zonal import cell_weights, zonal_mean
 from dryspell.plans import sqltext as sq
@@ -74,25 +74,21 @@ def cell_series(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def index_map(obs: DataFrame, start=MAP_START, end=MAP_END, product="CHIRPS", var="SPI", scale=3, freq="M",
               source="SAT_RAW") -> DataFrame:
-    """Monthly maps with nearest-date fallback: per target and cell, mean, record count and class."""
-    spark = obs.sparkSession
-    rows = prefer_source(select_series(obs, product, var, scale, freq), source).select(
-        "cell_id", F.to_date("date").alias("date"), "lat", "lon", finite("value").alias("v"),
-        is_finite("value").alias("has_finite"),
-    )
-    targets = used_dates(month_targets(spark, start, end), rows)
-    per_cell = (
-        rows.where(F.col("cell_id").isNotNull())
-        .groupBy("date", "cell_id")
-        .agg(
-            F.count("*").alias("records_in_cell"),
-            F.avg("v").alias("value"),
-            F.min("lat").alias("lat"),
-            F.min("lon").alias("lon"),
-        )
+    """Monthly maps with nearest-date fallback: per target and cell, mean, record count and class.
+
+    One scan feeds one (date, cell) aggregate that carries the source
+    preference; date availability and the maps both read that aggregate.
+    """
+    rows = select_series(obs, product, var, scale, freq).select(
+        "cell_id", F.to_date("date").alias("date"), "lat", "lon", "source", finite("value").alias("v"),
     )
+    # Read three times below (dates, maps); checkpointed once so the scan runs once.
+    stats = preferred_source_stats(rows, source).checkpoint(eager=True)
+    targets = used_month_dates(stats.select("date", (F.col("finite") > 0).alias("has_finite")), start, end)
+    per_cell = stats.where(F.col("cell_id").isNotNull())
     out = per_cell.join(F.broadcast(targets), per_cell["date"] == targets["used_date"]).select(
-        "target_date", "cell_id", "lat", "lon", "used_date", "fallback_used", "value", "records_in_cell",
+        "target_date", "cell_id", "lat", "lon", "used_date", "fallback_used", "value",
+        F.col("records").alias("records_in_cell"),
     )
     return _classed(out).select(
         "target_date", "cell_id", "lat", "lon", "used_date", "fallback_used", "value", "records_in_cell",
@@ -108,29 +104,25 @@ def grid_map(spark: SparkSession, lake_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- zones
 
 
-def _zone_rows(obs, weights, product, var, scale, freq, source, restrict_to_weighted):
+def _zone_stats(obs, weights, product, var, scale, freq, source, restrict_to_weighted):
+    """Per (date, cell) statistics of the selected rows after the source preference (one scan)."""
     rows = select_series(obs, product, var, scale, freq)
     if restrict_to_weighted:
         rows = rows.join(broadcast_if_small(weights.select("cell_id").distinct()), "cell_id", "left_semi")
-    return prefer_source(rows, source)
+    rows = rows.select("cell_id", F.to_date("date").alias("date"), "source", finite("value").alias("v"))
+    return preferred_source_stats(rows, source, extra_min=())
 
 
-def _cell_date_means(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(F.col("cell_id").isNotNull())
-        .select("cell_id", F.to_date("date").alias("date"), finite("value").alias("v"))
-        .where(F.col("v").isNotNull())
-        .groupBy("cell_id", "date")
-        .agg(F.avg("v").alias("value"))
-    )
+def _cell_date_means(stats: DataFrame) -> DataFrame:
+    return stats.where(F.col("cell_id").isNotNull() & (F.col("finite") > 0)).select("cell_id", "date", "value")
 
 
 def zonal_index_series(obs, cells, zone_weights, zones, product="CHIRPS", var="SPI", scale=3, freq="M",
                        source="SAT_RAW") -> DataFrame:
     """Per zone and date: area-weighted mean of the cells' mean finite values, with classes."""
     weights = cell_weights(cells, zone_weights, product)
-    rows = _zone_rows(obs, weights, product, var, scale, freq, source, restrict_to_weighted=False)
-    z = zonal_mean(_cell_date_means(rows), weights, by="date")
+    stats = _zone_stats(obs, weights, product, var, scale, freq, source, restrict_to_weighted=False)
+    z = zonal_mean(_cell_date_means(stats), weights, by="date")
     names = broadcast_if_small(zones.select(F.col("id").alias("zone_id"), "nombre"))
     out = z.join(names, "zone_id", "left")
     return _classed(out).select(
@@ -146,14 +138,11 @@ def zone_series(spark: SparkSession, lake_dir: str) -> DataFrame:
 def zonal_index_map(obs, cells, zone_weights, zones, start=MAP_START, end=MAP_END, product="CHIRPS", var="SPI",
                     scale=3, freq="M", source="SAT_RAW") -> DataFrame:
     """Per monthly target and every zone: area-weighted mean on the used date; grey when missing."""
-    spark = obs.sparkSession
     weights = cell_weights(cells, zone_weights, product)
-    rows = _zone_rows(obs, weights, product, var, scale, freq, source, restrict_to_weighted=True)
-    dated = rows.select(
-        "cell_id", F.to_date("date").alias("date"), "value", is_finite("value").alias("has_finite")
-    )
-    targets = used_dates(month_targets(spark, start, end), dated)
-    means = _cell_date_means(rows)
+    # Read for the dates and for the means; checkpointed once so the scan runs once.
+    stats = _zone_stats(obs, weights, product, var, scale, freq, source, restrict_to_weighted=True).checkpoint(eager=True)
+    targets = used_month_dates(stats.select("date", (F.col("finite") > 0).alias("has_finite")), start, end)
+    means = _cell_date_means(stats)
     on_target = means.join(F.broadcast(targets), means["date"] == targets["used_date"]).select(
         "target_date", "cell_id", "value"
     )
@@ -185,8 +174,8 @@ def zonal_class_shares(obs, cells, zone_weights, product="CHIRPS", var="SPI", sc
                        source="SAT_RAW") -> DataFrame:
     """Per zone, date and drought class: covered area and its share of the zone's area with data."""
     weights = cell_weights(cells, zone_weights, product)
-    rows = _zone_rows(obs, weights, product, var, scale, freq, source, restrict_to_weighted=False)
-    means = _cell_date_means(rows).withColumn("severity", SPI_SCALE.severity("value"))
+    stats = _zone_stats(obs, weights, product, var, scale, freq, source, restrict_to_weighted=False)
+    means = _cell_date_means(stats).withColumn("severity", SPI_SCALE.severity("value"))
     joined = means.join(broadcast_if_small(weights), "cell_id")
     per_class = joined.groupBy("zone_id", "date", "severity").agg(F.sum("area_m2").alias("area_m2"))
     total = F.sum("area_m2").over(Window.partitionBy("zone_id", "date"))
