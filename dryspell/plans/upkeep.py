@@ -17,6 +17,7 @@ from dryspell.functions.grid import cell_id_of, lat_of_id, lon_of_id
 from dryspell.functions.names import INDEX_VARS, PRECIP_ALIASES, normalize_freq
 from dryspell.functions.values import finite, finite_rank
 from dryspell.operators.keys import latest_per_key, null_safe_join
+from dryspell.operators.sizing import broadcast_if_small
 from dryspell.plans.forecast import merge_forecast_keys
 from dryspell.plans.stations import STATION_COLUMNS, dedup_station_rows, normalize_station_rows
 from dryspell.sources.contracts import (
@@ -252,9 +253,15 @@ def apply_delta_tier(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def current_view(base: DataFrame, tier: DataFrame) -> DataFrame:
-    """Base rows whose key has no update, as stored, plus the updates tier (updates win on read)."""
+    """Base rows whose key has no update, as stored, plus the updates tier (updates win on read).
+
+    The tier is small by design (compaction empties it), so its keys are
+    broadcast after a size check and the base is filtered where it is read,
+    without a shuffle of the base.
+    """
     keys = list(OBSERVATION_KEY)
-    kept = null_safe_join(base.select(*OBS_COLUMNS), tier.select(*keys).distinct(), keys, "left_anti")
+    tier_keys = broadcast_if_small(tier.select(*keys).distinct())
+    kept = null_safe_join(base.select(*OBS_COLUMNS), tier_keys, keys, "left_anti")
     return kept.unionByName(tier.select(*OBS_COLUMNS))
 
 

@@ -93,17 +93,27 @@ def stream_deltas(spark: SparkSession, inbox: str, tier_root: str, checkpoint: s
 # ---------------------------------------------------------------- zone monthly means
 
 
+def in_months(col: str, months) -> F.Column:
+    """``col`` (a timestamp) falls in one of ``months`` (first days): an OR of date ranges that reaches the scan."""
+    cond = F.lit(False)
+    for m in months:
+        cond = cond | ((F.col(col) >= F.lit(m).cast("timestamp")) & (F.col(col) < F.add_months(F.lit(m), 1).cast("timestamp")))
+    return cond
+
+
 def zone_month_means(current: DataFrame, weights: DataFrame, product="CHIRPS", source="SAT_RAW",
-                     months: DataFrame | None = None) -> DataFrame:
+                     months=None) -> DataFrame:
     """Per zone and month: area-weighted mean of the cells' mean finite monthly precipitation.
 
-    With ``months`` (a column ``month``), only those months are computed.
+    With ``months`` (a list of month first days), only those months are
+    computed, and their date ranges are pushed to the Parquet scan.
     """
     rows = current.where(
         (F.col("ds") == product) & (F.col("source") == source) & var_is("var", "precip") & is_monthly("freq")
-    ).select("cell_id", month_start("date").alias("month"), finite("value").alias("v"))
+    )
     if months is not None:
-        rows = rows.join(F.broadcast(months), "month", "left_semi")
+        rows = rows.where(in_months("date", months))
+    rows = rows.select("cell_id", month_start("date").alias("month"), finite("value").alias("v"))
     cellm = rows.where(F.col("v").isNotNull()).groupBy("cell_id", "month").agg(F.avg("v").alias("v"))
     j = cellm.join(broadcast_if_small(weights), "cell_id")
     return j.groupBy("zone_id", "month").agg(
@@ -132,13 +142,15 @@ def stream_zone_means(spark: SparkSession, base: DataFrame, cells: DataFrame, zo
             return
         rows = batch.select(*OBS_COLUMNS, "delivery")
         tier_path = fold_batch(spark, rows, tier_root)
-        touched = rows.where(
+        # The months a delivery touches: a short list (one per calendar month at most).
+        touched = sorted(r[0] for r in rows.where(
             (F.col("ds") == "CHIRPS") & (F.col("source") == "SAT_RAW") & var_is("var", "precip") & is_monthly("freq")
-        ).select(month_start("date").alias("month")).distinct()
+        ).select(month_start("date").alias("month")).distinct().collect())
         current = current_view(base, spark.read.parquet(tier_path))
         fresh = zone_month_means(current, weights, months=touched)
         previous = spark.read.parquet(latest_version(spark, table_root)[1])
-        table = previous.join(F.broadcast(touched), "month", "left_anti").unionByName(fresh).select(
+        stale = F.col("month").isin(*touched) if touched else F.lit(False)
+        table = previous.where(~stale).unionByName(fresh).select(
             "zone_id", "month", "value", "cell_count"
         )
         _, p = next_version_path(spark, table_root)
