@@ -24,6 +24,7 @@ from dryspell.operators.select import preferred_source_stats, select_series
 from dryspell.operators.sizing import broadcast_if_small
 from dryspell.operators.zonal import cell_weights, zonal_mean
 from dryspell.plans import sqltext as sq
+from dryspell.sources.storage import reliable_checkpoint
 from dryspell.sources.tables import read_table, read_tables
 
 MAP_START, MAP_END = "2015-01-01", "2025-12-01"
@@ -83,7 +84,7 @@ def index_map(obs: DataFrame, start=MAP_START, end=MAP_END, product="CHIRPS", va
         "cell_id", F.to_date("date").alias("date"), "lat", "lon", "source", finite("value").alias("v"),
     )
     # Read three times below (dates, maps); checkpointed once so the scan runs once.
-    stats = preferred_source_stats(rows, source).checkpoint(eager=True)
+    stats = reliable_checkpoint(preferred_source_stats(rows, source))
     targets = used_month_dates(stats.select("date", (F.col("finite") > 0).alias("has_finite")), start, end)
     per_cell = stats.where(F.col("cell_id").isNotNull())
     out = per_cell.join(F.broadcast(targets), per_cell["date"] == targets["used_date"]).select(
@@ -140,7 +141,7 @@ def zonal_index_map(obs, cells, zone_weights, zones, start=MAP_START, end=MAP_EN
     """Per monthly target and every zone: area-weighted mean on the used date; grey when missing."""
     weights = cell_weights(cells, zone_weights, product)
     # Read for the dates and for the means; checkpointed once so the scan runs once.
-    stats = _zone_stats(obs, weights, product, var, scale, freq, source, restrict_to_weighted=True).checkpoint(eager=True)
+    stats = reliable_checkpoint(_zone_stats(obs, weights, product, var, scale, freq, source, restrict_to_weighted=True))
     targets = used_month_dates(stats.select("date", (F.col("finite") > 0).alias("has_finite")), start, end)
     means = _cell_date_means(stats)
     on_target = means.join(F.broadcast(targets), means["date"] == targets["used_date"]).select(

@@ -37,6 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder (survives lost executors) and cut its lineage."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_join(shared_dir(spark), "checkpoints"))
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of a job under the shared folder."""
     return _join(shared_dir(spark), "dryspell-jobs", f"{job}-{uuid.uuid4().hex[:12]}")

@@ -167,7 +167,7 @@ def test_lttb_per_group_on_spark(spark):
     rng = np.random.default_rng(3)
     rows = [("a", float(i), float(v)) for i, v in enumerate(rng.normal(size=200))] + [("b", 0.0, 1.0), ("b", 1.0, 2.0)]
     df = spark.createDataFrame(rows, "g string, x double, y double")
-    out = lttb(df, "g", "x", "y", 20).collect()
+    out = lttb(df, "g", "x", "y", 20, single_pass_max=0).collect()
     a = sorted(r.x for r in out if r.g == "a")
     ys = [v for _, _, v in rows[:200]]
     assert a == [float(i) for i in _lttb_brute([float(i) for i in range(200)], ys, 20)]
@@ -198,10 +198,13 @@ def test_distributed_lttb_matches_single_pass(spark, n, t, chunk):
     ys = np.round(rng.normal(size=n), 1)
     rows = [("a", float(a), float(b)) for a, b in zip(xs, ys)] + [("b", 1.0, 2.0)]
     df = spark.createDataFrame(rows, "g string, x double, y double")
-    got = sorted((r.x, r.y) for r in lttb(df, "g", "x", "y", t, chunk=chunk).collect() if r.g == "a")
     order = np.lexsort((ys, xs))
     keep = lttb_indices(xs[order], ys[order], t)
-    assert got == sorted((float(xs[order][i]), float(ys[order][i])) for i in keep)
+    want = sorted((float(xs[order][i]), float(ys[order][i])) for i in keep)
+    for single_pass_max in (0, 10**6):
+        out = lttb(df, "g", "x", "y", t, chunk=chunk, single_pass_max=single_pass_max).collect()
+        assert sorted((r.x, r.y) for r in out if r.g == "a") == want
+        assert sorted((r.x, r.y) for r in out if r.g == "b") == [(1.0, 2.0)]
 
 
 def test_make_grid_centres_and_ids(spark):
@@ -238,3 +241,16 @@ def test_layout_detection_unpivots_wide_tables(spark):
     assert got == {"precip": 10.0, "tmean": None}
     long = spark.createDataFrame([("CHIRPS", datetime(2020, 1, 1), "SPI", 1.0)], "ds string, date timestamp, var string, value float")
     assert to_observations(long).columns == ["ds", "date", "var", "value"]
+
+
+def test_nearest_date_per_group(spark):
+    from dryspell.operators.asof import used_dates_by
+    rows = spark.createDataFrame(
+        [("a", date(2020, 1, 1), True), ("a", date(2020, 1, 9), True), ("b", date(2020, 1, 4), False), ("b", date(2020, 1, 6), True)],
+        "g string, date date, has_finite boolean",
+    )
+    t = spark.createDataFrame([("a", date(2020, 1, 5)), ("b", date(2020, 1, 4)), ("b", date(2020, 1, 1)), ("c", date(2020, 1, 1))],
+                              "g string, target_date date")
+    got = {(r.g, r.target_date): r.used_date for r in used_dates_by(t, rows, "g").collect()}
+    assert got == {("a", date(2020, 1, 5)): date(2020, 1, 1), ("b", date(2020, 1, 4)): date(2020, 1, 4),
+                   ("b", date(2020, 1, 1)): date(2020, 1, 6), ("c", date(2020, 1, 1)): None}
