@@ -17,7 +17,8 @@ from dryspell.functions.classes import (
     variable_label,
 )
 from dryspell.functions.colors import precip_ramp_color, ramp_color
-from dryspell.functions.names import INDEX_VARS, is_daily, is_monthly, normalize_var, var_is
+from dryspell.functions.names import INDEX_VARS, is_daily, is_monthly, normalize_freq, normalize_var, var_is
+from dryspell.functions.sources import default_source_col
 from dryspell.functions.values import finite
 from dryspell.operators.asof import month_sequence, used_month_dates
 from dryspell.operators.select import preferred_source_stats, select_series
@@ -604,3 +605,78 @@ SELECT m.ds, m.source, m.date, m.cell_id, m.value, coalesce(
     CAST(floor(38 + (235 - 38) * t.t) AS INTEGER)), '#CCCCCC') AS color
 FROM m LEFT JOIN t USING (ds, source, date, cell_id)
 """
+
+
+# ---------------------------------------------------------------- series of every product and variable
+
+
+def default_source_series(obs: DataFrame) -> DataFrame:
+    """Monthly series of every product, variable, scale and cell from its default source.
+
+    Per (product, variable): rows of the default source, or every source
+    when the pair has none. Frequency: indices use M; other variables M if
+    they have monthly rows, else their only frequency, else D; a variable
+    that only has daily rows is rolled up to monthly means (after taking the
+    largest finite value of each day). Per date the largest finite value
+    across the kept rows counts. The source and frequency choices are small
+    per-pair aggregates joined back.
+    """
+    rows = obs.where(F.col("cell_id").isNotNull()).select(
+        "ds", normalize_var("var").alias("var"), "scale", "cell_id", "date", "source",
+        normalize_freq("freq").alias("freq"), finite("value").alias("v"),
+    ).withColumn("_default", default_source_col("ds", "var"))
+    pairs = rows.groupBy("ds", "var").agg(
+        F.max(F.col("source") == F.col("_default")).alias("_has_default"),
+        F.collect_set("freq").alias("_freqs"),
+    ).select(
+        "ds", "var", "_has_default",
+        F.when(F.col("var").isin(*INDEX_VARS), F.lit("M"))
+        .when(F.array_contains("_freqs", F.lit("M")), F.lit("M"))
+        .when(F.size("_freqs") == 1, F.element_at("_freqs", 1))
+        .otherwise(F.lit("D")).alias("freq_used"),
+    )
+    kept = rows.join(broadcast_if_small(pairs), ["ds", "var"]).where(
+        (~F.col("_has_default") | (F.col("source") == F.col("_default"))) & (F.col("freq") == F.col("freq_used"))
+    )
+    per_day = kept.groupBy("ds", "var", "scale", "cell_id", "freq_used", F.to_date("date").alias("day")).agg(
+        F.max("v").alias("v"), F.first("_has_default").alias("_has_default"), F.first("_default").alias("_default")
+    )
+    monthly = F.col("freq_used") == F.lit("D")
+    out = per_day.withColumn("date", F.when(monthly, F.trunc("day", "month")).otherwise(F.col("day"))).groupBy(
+        "ds", "var", "scale", "cell_id", "date"
+    ).agg(
+        F.avg("v").alias("value"), F.first("freq_used").alias("freq_used"),
+        F.first(F.when(F.col("_has_default"), F.col("_default")).otherwise(F.lit("*"))).alias("source_used"),
+    )
+    return out.where(F.col("value").isNotNull()).select(
+        "ds", "var", "scale", "cell_id", "date", "value", "source_used", "freq_used"
+    )
+
+
+def variable_series(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Series of every product, variable, scale and cell from the default source; daily-only variables as monthly means."""
+    return default_source_series(read_table(spark, lake_dir, "observations"))
+
+
+VARIABLE_SERIES_SQL = f"""
+WITH r AS (SELECT ds, {sq.NORM_VAR} AS var, scale, cell_id, {sq.day('date')} AS day, source,
+             CASE WHEN {sq.MONTHLY} THEN 'M' ELSE upper(trim(freq)) END AS freq, {sq.fin('value')} AS v
+           FROM observations WHERE cell_id IS NOT NULL),
+d AS (SELECT *, CASE
+        WHEN var = 'PDSI' AND upper(ds) = 'CHIRPS' THEN 'SAT_LSCDF'
+        WHEN var IN ('tmean', 'tmin', 'tmax') AND upper(ds) = 'IMERG' THEN 'SAT_RAW'
+        WHEN var IN ('EDDI', 'pet') THEN 'PET_HARGREAVES'
+        WHEN upper(ds) = 'IMERG' THEN 'SAT_LSCDF' WHEN upper(ds) = 'CHIRPS' THEN 'SAT_RAW'
+        WHEN upper(ds) = 'ERA5_LAND' THEN 'OBS_INTERP' ELSE 'OBS_IDW' END AS dflt FROM r),
+p AS (SELECT ds, var, bool_or(source = dflt) AS has_default, list(DISTINCT freq) AS freqs FROM d GROUP BY ds, var),
+c AS (SELECT ds, var, has_default, CASE WHEN var IN ('SPI', 'SPEI', 'RAI', 'EDDI', 'PDSI') THEN 'M'
+        WHEN list_contains(freqs, 'M') THEN 'M' WHEN len(freqs) = 1 THEN freqs[1] ELSE 'D' END AS freq_used FROM p),
+k AS (SELECT d.*, c.has_default, c.freq_used FROM d JOIN c USING (ds, var)
+      WHERE (NOT c.has_default OR d.source = d.dflt) AND d.freq = c.freq_used),
+pd AS (SELECT ds, var, scale, cell_id, freq_used, day, max(v) AS v, any_value(has_default) AS has_default,
+         any_value(dflt) AS dflt FROM k GROUP BY ALL),
+m AS (SELECT ds, var, scale, cell_id, CASE WHEN freq_used = 'D' THEN CAST(date_trunc('month', day) AS DATE) ELSE day END AS date,
+        avg(v) AS value, any_value(freq_used) AS freq_used,
+        any_value(CASE WHEN has_default THEN dflt ELSE '*' END) AS source_used FROM pd GROUP BY ALL)
+SELECT ds, var, scale, cell_id, date, value, source_used, freq_used FROM m WHERE value IS NOT NULL
+"""
