@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions.names import INDEX_VARS, freq_is, normalize_freq, normalize_var, var_is
+from dryspell.operators.keys import null_safe_join
 from dryspell.operators.sizing import broadcast_if_small
 from dryspell.functions.values import finite
 
@@ -38,14 +39,22 @@ def select_series(
     return obs.where(cond)
 
 
-def prefer_source(df: DataFrame, source: str) -> DataFrame:
+def prefer_source(df: DataFrame, source: str, by=None) -> DataFrame:
     """Keep the rows of ``source`` if any row has it; otherwise keep every source.
 
-    The availability check is an EXISTS subquery, evaluated once and stopping
-    at the first matching row; its result is folded into the filter.
+    Without ``by`` the check is global: an EXISTS subquery, evaluated once
+    and stopping at the first matching row. With ``by`` (a cell, a product
+    and variable ...) it is made per group: a small per-group aggregate
+    joined back after a size check.
     """
-    has = df.where(F.col("source") == F.lit(source)).exists()
-    return df.where(~has | (F.col("source") == F.lit(source)))
+    is_src = F.col("source") == F.lit(source)
+    if not by:
+        has = df.where(is_src).exists()
+        return df.where(~has | is_src)
+    by = [by] if isinstance(by, str) else list(by)
+    flags = df.groupBy(*by).agg(F.max(F.coalesce(is_src, F.lit(False))).alias("_has"))
+    out = null_safe_join(df, broadcast_if_small(flags), by, "inner")
+    return out.where(~F.col("_has") | is_src).drop("_has")
 
 
 def select_period(df: DataFrame, col: str = "date", start=None, end=None) -> DataFrame:

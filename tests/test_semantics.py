@@ -263,3 +263,13 @@ def test_default_source_precedence(spark):
     df = spark.createDataFrame([(p, v) for p, v, _ in cases], "p string, v string")
     got = [r[0] for r in df.select(default_source_col("p", "v")).collect()]
     assert got == [s for _, _, s in cases] == [default_source(p, v) for p, v, _ in cases]
+
+
+def test_prefer_source_globally_and_per_group(spark):
+    from dryspell.operators.select import prefer_source
+    df = spark.createDataFrame([("a", "SAT_RAW"), ("a", "OBS_IDW"), ("b", "OBS_IDW"), (None, "OBS_IDW")],
+                               "cell_id string, source string")
+    assert sorted(r.source for r in prefer_source(df, "SAT_RAW").collect()) == ["SAT_RAW"]
+    got = sorted((r.cell_id or "", r.source) for r in prefer_source(df, "SAT_RAW", by="cell_id").collect())
+    assert got == [("", "OBS_IDW"), ("a", "SAT_RAW"), ("b", "OBS_IDW")]
+    assert prefer_source(df.where("source = 'OBS_IDW'"), "SAT_RAW").count() == 3
