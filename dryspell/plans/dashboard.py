@@ -193,10 +193,11 @@ def heatmap(df: DataFrame, max_points: int = 5000, seed: int = 42) -> DataFrame:
     """At most ``max_points`` points with intensity min-max scaled to 0..1 (0.5 when constant)."""
     rows = df.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     taken = sample_exact(rows, max_points, seed).select("latitude", "longitude", "value")
-    stats = taken.select(F.min(finite("value")).alias("lo"), F.max(finite("value")).alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    # The sample holds at most ``max_points`` rows, so its min and max are
+    # taken over one small partition instead of re-running the sample.
+    whole = Window.partitionBy()
     v = finite("value")
+    lo, hi = F.min(v).over(whole), F.max(v).over(whole)
     return taken.select(
         "latitude", "longitude", "value",
         F.when(v.isNull(), F.lit(None).cast("double")).when(hi == lo, F.lit(0.5)).otherwise((v - lo) / (hi - lo))
