@@ -231,6 +231,10 @@ def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int, chunk: int = 20
     short = pts.where(F.col("_n") <= threshold).select(by, x, y)
     mid = pts.where((F.col("_n") > threshold) & (F.col("_n") <= single_pass_max)).select(by, x, y, "_x", "_y")
     mid_out = mid.groupBy(by).applyInPandas(_single_pass(threshold), mid.schema).select(by, x, y)
+    out = short.unionByName(mid_out)
+    longest = sizes.agg(F.max("_n")).first()[0] or 0
+    if longest <= max(threshold, single_pass_max):
+        return out
     huge = pts.where(F.col("_n") > max(threshold, single_pass_max)).drop("_n")
     pos = series_positions(huge, by, [F.col(x), F.col(y)])
     long = pos
@@ -259,4 +263,4 @@ def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int, chunk: int = 20
     cand = stage2.unionByName(ends).join(nxt, [by, "_b"], "left")
     out_schema = cand.schema
     picked = cand.groupBy(by).applyInPandas(_pick_candidates(threshold), out_schema)
-    return short.unionByName(mid_out).unionByName(picked.select(by, x, y))
+    return out.unionByName(picked.select(by, x, y))
