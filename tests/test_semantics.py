@@ -273,3 +273,58 @@ def test_prefer_source_globally_and_per_group(spark):
     got = sorted((r.cell_id or "", r.source) for r in prefer_source(df, "SAT_RAW", by="cell_id").collect())
     assert got == [("", "OBS_IDW"), ("a", "SAT_RAW"), ("b", "OBS_IDW")]
     assert prefer_source(df.where("source = 'OBS_IDW'"), "SAT_RAW").count() == 3
+
+
+STATION_RAW_SCHEMA = (
+    "row_no bigint, codigo string, latitud double, longitud double, indice string, escala int, umbral float, "
+    "fecha_inicial timestamp, fecha_final timestamp, duracion int, valor float"
+)
+
+
+def test_event_map_falls_back_to_nearest_event_midpoint(spark):
+    from datetime import datetime
+    from dryspell.plans.stations import station_event_map_of
+    raw = spark.createDataFrame(
+        [(1, " S1 ", 4.0, -74.0, "ddi", None, 20.0, datetime(2020, 1, 1), datetime(2020, 1, 4), 4, 30.0)],
+        STATION_RAW_SCHEMA,
+    )
+    stations = spark.createDataFrame([("S1", 4.0, -74.0, "Gauge")], "codigo string, lat double, lon double, name string")
+    got = {r.target_date: r for r in station_event_map_of(raw, stations, start="2020-01-01", end="2020-02-01").collect()}
+    assert got[date(2020, 1, 1)].used_date == date(2020, 1, 1)
+    assert got[date(2020, 2, 1)].used_date == date(2020, 1, 2)
+    assert got[date(2020, 2, 1)].events == 1 and got[date(2020, 2, 1)].name == "Gauge"
+
+
+def _obs_row(cell, when, value):
+    from datetime import datetime
+    return ("CHIRPS", "M", datetime(when.year, when.month, 1), cell, -74.0, 4.0, None, "variable", "precip",
+            "SAT_RAW", 0, value, None, 0, None, None)
+
+
+def test_anomaly_is_spi_times_climatology_std(spark):
+    from datetime import datetime
+    from dryspell.plans.forecast import forecast_anomalies
+    from dryspell.sources.contracts import OBSERVATION_COLUMNS
+    schema = ", ".join(f"{c} {t}" for c, t in OBSERVATION_COLUMNS)
+    # Three Januaries whose 3-month totals (Nov + Dec + Jan) are 10, 20 and 30; cell b has one year only.
+    rows = []
+    for year, total in ((1992, 10.0), (1993, 20.0), (1994, 30.0)):
+        for m, share in ((date(year - 1, 11, 1), 0.0), (date(year - 1, 12, 1), 0.0), (date(year, 1, 1), total)):
+            rows.append(_obs_row("a", m, share))
+    for m, v in ((date(1991, 11, 1), 1.0), (date(1991, 12, 1), 2.0), (date(1992, 1, 1), 3.0)):
+        rows.append(_obs_row("b", m, v))
+    obs = spark.createDataFrame(rows, schema)
+    fc_schema = ("issued_at date, ds int, freq string, date timestamp, cell_id string, lon double, lat double, var string, "
+                 "scale int, value float, conf_interp int, conf_flag int, n_used int, neff int, q1 float, q3 float, "
+                 "iqr_min float, iqr_max float, horizon int")
+    fc = spark.createDataFrame(
+        [(date(2023, 10, 1), 202310, "M", datetime(2024, 1, 1), c, -74.0, 4.0, "SPI", 3, -1.5, None, None, None, None,
+          None, None, None, None, 3) for c in ("a", "b")],
+        fc_schema,
+    )
+    got = {r.cell_id: r for r in forecast_anomalies(fc, obs).collect()}
+    a = got["a"]
+    assert a.target_month == date(2024, 1, 1) and a.clim_years == 3
+    assert a.clim_mean == pytest.approx(20.0) and a.clim_std == pytest.approx(10.0) and a.anomaly_mm == pytest.approx(-15.0)
+    b = got["b"]
+    assert b.clim_years == 1 and b.clim_std == 0.0 and b.anomaly_mm == 0.0
