@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Tables of a drought lake.
 LAKE_TABLES = (
@@ -48,6 +49,31 @@ def read_tables(spark: SparkSession, lake_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, lake_dir, n) for n in names]
 
 
+# Columns that hold instants in the lake's tables.
+TEMPORAL_COLUMNS = ("date", "datetime", "time", "fecha", "fecha_inicial", "fecha_final", "received_at", "issued_at")
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet; nanosecond timestamps, which Spark rejects by default, are read as longs and converted.
+
+    The fallback turns on ``spark.sql.legacy.parquet.nanosAsLong`` for the
+    session (it only changes how nanosecond columns are read) and converts
+    the lake's temporal columns back to timestamps (microsecond precision).
+    """
+    try:
+        df = spark.read.parquet(path)
+        return df
+    except Exception as e:
+        if "NANOS" not in str(e).upper():
+            raise
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    df = spark.read.parquet(path)
+    for f in df.schema.fields:
+        if f.name.lower() in TEMPORAL_COLUMNS and f.dataType.simpleString() == "bigint":
+            df = df.withColumn(f.name, F.timestamp_micros(F.floor(F.col(f.name) / 1000)))
+    return df
+
+
 def read_dataset(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Read one or many Parquet paths as one table, aligning columns by name.
 
@@ -60,7 +86,7 @@ def read_dataset(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
         paths = [paths]
     out = None
     for p in paths:
-        part = spark.read.parquet(p)
+        part = _read_parquet(spark, p)
         out = part if out is None else union_aligned(out, part)
     if out is None:
         raise ValueError("read_dataset needs at least one path")

@@ -89,3 +89,23 @@ def test_file_inventory_counts_rows(spark, sf001):
     inv = {r.file_name: r for r in catalog.file_inventory(spark, sf001).collect()}
     assert inv["observations.parquet"].rows == read_table(spark, sf001, "observations").count()
     assert inv["observations.parquet"].unknown_product
+
+
+def test_read_dataset_handles_nanosecond_timestamps_and_aligns_columns(spark):
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from dryspell.sources.tables import read_dataset
+
+    d = tempfile.mkdtemp(prefix="nanos-")
+    ns = pa.array([1_704_067_200_123_456_789], type=pa.timestamp("ns", tz="UTC"))
+    pq.write_table(pa.table({"date": ns, "value": pa.array([1.5])}), os.path.join(d, "a.parquet"))
+    us = pa.array([1_704_153_600_000_000], type=pa.timestamp("us", tz="UTC"))
+    pq.write_table(pa.table({"date": us, "cell_id": pa.array(["c"])}), os.path.join(d, "b.parquet"))
+    df = read_dataset(spark, [os.path.join(d, "a.parquet"), os.path.join(d, "b.parquet")])
+    rows = sorted(df.select("date", "value", "cell_id").collect(), key=lambda r: r.date)
+    assert [r.date.isoformat() for r in rows] == ["2024-01-01T00:00:00.123456", "2024-01-02T00:00:00"]
+    assert rows[0].value == 1.5 and rows[0].cell_id is None and rows[1].cell_id == "c"
