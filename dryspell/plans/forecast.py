@@ -484,3 +484,34 @@ SELECT a.issued_at, a.cell_id, a.target_month, a.used_horizon, a.value,
 FROM a LEFT JOIN clim c ON c.cell_id = a.cell_id AND c.m = a.m AND c.shift = a.shift
 LEFT JOIN bc ON bc.rlat = round(a.lat, 4) AND bc.rlon = round(a.lon, 4) AND bc.m = a.m AND bc.shift = a.shift
 """
+
+
+def zonal_anomalies(anomalies: DataFrame, cells: DataFrame, zone_weights: DataFrame, zones: DataFrame,
+                    product: str = "CHIRPS") -> DataFrame:
+    """Per issue and zone: area-weighted rainfall anomaly and forecast SPI over cells with a finite anomaly."""
+    weights = cell_weights(cells, zone_weights, product)
+    a = anomalies.select("issued_at", "target_month", "cell_id", finite("anomaly_mm").alias("anomaly_mm"),
+                         finite("value").alias("spi"))
+    z = zonal_mean(a, weights, by=["issued_at", "target_month"], value="anomaly_mm", extra=("spi",))
+    names = broadcast_if_small(zones.select(F.col("id").alias("zone_id"), "nombre"))
+    return z.join(names, "zone_id", "left").select(
+        "issued_at", F.col("zone_id").cast("int"), "nombre", "target_month", "anomaly_mm", "spi", "cell_count"
+    )
+
+
+def zone_forecast_anomaly(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Area-weighted forecast rainfall anomaly (mm) per zone and issue, three months ahead."""
+    fc, obs, cells, zw, zones = read_tables(spark, lake_dir, "forecasts", "observations", "cells", "zone_weights", "zones")
+    return zonal_anomalies(forecast_anomalies(fc, obs), cells, zw, zones)
+
+
+ZONE_FORECAST_ANOMALY_SQL = f"""
+WITH a AS ({FORECAST_ANOMALY_SQL}),
+w AS {sq.CHIRPS_WEIGHTS},
+f AS (SELECT issued_at, target_month, cell_id, {sq.fin('anomaly_mm')} AS anomaly_mm, {sq.fin('value')} AS spi FROM a),
+z AS (SELECT f.issued_at, w.zone_id, f.target_month, sum(f.anomaly_mm * w.area) / sum(w.area) AS anomaly_mm,
+        sum(coalesce(f.spi * w.area, 0)) / sum(w.area) AS spi, count(*) AS cell_count
+      FROM f JOIN w USING (cell_id) WHERE f.anomaly_mm IS NOT NULL GROUP BY f.issued_at, w.zone_id, f.target_month)
+SELECT z.issued_at, z.zone_id, zones.nombre, z.target_month, z.anomaly_mm, z.spi, z.cell_count
+FROM z LEFT JOIN zones ON zones.id = z.zone_id
+"""
