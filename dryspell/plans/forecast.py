@@ -16,6 +16,7 @@ from dryspell.operators.sizing import broadcast_if_small
 from dryspell.operators.windows import rolling_total, top1
 from dryspell.operators.zonal import cell_weights, zonal_mean
 from dryspell.plans import sqltext as sq
+from dryspell.sources.storage import reliable_checkpoint
 from dryspell.sources.tables import read_table, read_tables
 
 BANDS = ("q1", "q3", "iqr_min", "iqr_max")
@@ -253,12 +254,19 @@ def forecast_anomalies(fc: DataFrame, obs: DataFrame, var="SPI", scale=3, horizo
     a = a.withColumn("m", F.month("target_month")).withColumn(
         "shift", F.year("target_month") - F.year("issued_at")
     )
-    needs = broadcast_if_small(a.select("m", "shift").distinct())
+    # The (calendar month, year shift) pairs depend on the issue dates only:
+    # read from the issue column, not from the aligned forecasts.
+    issues = fc.where((F.col("var") == F.lit(var)) & (F.col("scale") == F.lit(scale))).select("issued_at").distinct()
+    tm = target_month("issued_at", F.lit(horizon))
+    needs = broadcast_if_small(
+        issues.select(F.month(tm).alias("m"), (F.year(tm) - F.year("issued_at")).alias("shift")).distinct()
+    )
     totals = rolling_precip(obs, months, product, source).withColumn("m", F.month("month"))
     t = totals.join(needs, "m").where(
         F.year("month").between(F.lit(years[0]) + F.col("shift"), F.lit(years[1]) + F.col("shift"))
     )
-    clim = _clim_stats(t, ["cell_id", "m", "shift"])
+    # Small (cells x calendar months x shifts) and read twice below: checkpointed once.
+    clim = reliable_checkpoint(_clim_stats(t, ["cell_id", "m", "shift"]))
     coords = _cell_coords(obs, product)
     by_coord = (
         clim.join(coords, "cell_id")
@@ -515,3 +523,16 @@ z AS (SELECT f.issued_at, w.zone_id, f.target_month, sum(f.anomaly_mm * w.area)
 SELECT z.issued_at, z.zone_id, zones.nombre, z.target_month, z.anomaly_mm, z.spi, z.cell_count
 FROM z LEFT JOIN zones ON zones.id = z.zone_id
 """
+
+ANOMALY_COLORS_SQL = f"""
+WITH a AS ({FORECAST_ANOMALY_SQL}),
+f AS (SELECT issued_at, cell_id, anomaly_mm, {sq.fin('anomaly_mm')} AS x FROM a),
+m AS (SELECT issued_at, CASE WHEN max(abs(x)) = 0 THEN 1.0 ELSE max(abs(x)) END AS mag FROM f GROUP BY issued_at),
+c AS (SELECT f.*, least(abs(f.x) / m.mag, 1.0) AS r FROM f JOIN m USING (issued_at))
+SELECT issued_at, cell_id, anomaly_mm,
+  CASE WHEN x IS NULL OR r IS NULL THEN '#CCCCCC'
+    WHEN x < 0 THEN printf('#%02X%02X%02X', 220, CAST(floor(220 * (1 - r)) AS INTEGER), CAST(floor(220 * (1 - r)) AS INTEGER))
+    WHEN x > 0 THEN printf('#%02X%02X%02X', CAST(floor(220 * (1 - r)) AS INTEGER), CAST(floor(220 * (1 - r)) AS INTEGER), 220)
+    ELSE '#C8C8C8' END AS color
+FROM c
+"""
