@@ -230,17 +230,22 @@ def classify_variable(spark: SparkSession, lake_dir: str) -> DataFrame:
     return classify_variables(read_table(spark, lake_dir, "observations"))
 
 
-def ramp_maps(obs: DataFrame, var="tmean") -> DataFrame:
-    """Monthly maps of a variable coloured by a min-max scaled five-stop ramp.
+def map_cell_values(obs: DataFrame, var: str) -> DataFrame:
+    """Monthly maps of a variable, one per (ds, source, date): each cell's mean finite value and the map's min and max.
 
-    One map per (ds, source, date). Rows are partitioned by map once, so the
-    per-cell mean and the map's min and max share that one exchange.
+    Rows are partitioned by map once, so the per-cell mean and the map's
+    extremes share that one exchange (a map holds one product's grid).
     """
     rows = obs.where(var_is("var", var) & is_monthly("freq") & F.col("cell_id").isNotNull())
     rows = rows.select("ds", "source", "date", "cell_id", finite("value").alias("v")).repartition("ds", "source", "date")
     cellv = rows.groupBy("ds", "source", "date", "cell_id").agg(F.avg("v").alias("value"))
     m = Window.partitionBy("ds", "source", "date")
-    cellv = cellv.withColumn("lo", F.min("value").over(m)).withColumn("hi", F.max("value").over(m))
+    return cellv.withColumn("lo", F.min("value").over(m)).withColumn("hi", F.max("value").over(m))
+
+
+def ramp_maps(obs: DataFrame, var="tmean") -> DataFrame:
+    """Monthly maps of a variable coloured by a min-max scaled five-stop ramp."""
+    cellv = map_cell_values(obs, var)
     return cellv.select("ds", "source", "date", "cell_id", "value", ramp_color("value", "lo", "hi").alias("color"))
 
 
@@ -563,11 +568,7 @@ def map_class_legend(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def precip_ramp_maps(obs: DataFrame) -> DataFrame:
     """Monthly rainfall maps coloured from red (driest cell) to blue (wettest), per (ds, source, date)."""
-    rows = obs.where(var_is("var", "precip") & is_monthly("freq") & F.col("cell_id").isNotNull())
-    rows = rows.select("ds", "source", "date", "cell_id", finite("value").alias("v")).repartition("ds", "source", "date")
-    cellv = rows.groupBy("ds", "source", "date", "cell_id").agg(F.avg("v").alias("value"))
-    m = Window.partitionBy("ds", "source", "date")
-    cellv = cellv.withColumn("lo", F.min("value").over(m)).withColumn("hi", F.max("value").over(m))
+    cellv = map_cell_values(obs, "precip")
     return cellv.select("ds", "source", "date", "cell_id", "value",
                         precip_ramp_color("value", "lo", "hi").alias("color"))
 
