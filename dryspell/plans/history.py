@@ -681,3 +681,36 @@ m AS (SELECT ds, var, scale, cell_id, CASE WHEN freq_used = 'D' THEN CAST(date_t
         any_value(CASE WHEN has_default THEN dflt ELSE '*' END) AS source_used FROM pd GROUP BY ALL)
 SELECT ds, var, scale, cell_id, date, value, source_used, freq_used FROM m WHERE value IS NOT NULL
 """
+
+
+def drought_runs(series: DataFrame, by="zone_id", threshold: float = -1.0) -> DataFrame:
+    """Runs of consecutive calendar months with ``value < threshold`` per ``by``: start, end, length, peak, mean.
+
+    Gaps and islands: among the dry months of a series, month number minus
+    row number is constant along a run. The window runs per series over
+    monthly rows, so its partitions are bounded by the calendar.
+    """
+    by = [by] if isinstance(by, str) else list(by)
+    dry = series.where(F.col("value") < F.lit(threshold)).withColumn(
+        "_m", F.year("date") * 12 + F.month("date")
+    )
+    w = Window.partitionBy(*by).orderBy("_m")
+    runs = dry.withColumn("_run", F.col("_m") - F.row_number().over(w))
+    return runs.groupBy(*by, "_run").agg(
+        F.min("date").alias("start"), F.max("date").alias("end"), F.count("*").alias("months"),
+        F.min("value").alias("peak"), F.avg("value").alias("mean"),
+    ).drop("_run")
+
+
+def zone_drought_events(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Basin drought events: runs of consecutive months with area-weighted SPI-3 below -1, per zone."""
+    return drought_runs(zone_series(spark, lake_dir).select("zone_id", "date", "value"))
+
+
+ZONE_DROUGHT_EVENTS_SQL = f"""
+WITH z AS ({ZONE_SERIES_SQL}),
+d AS (SELECT zone_id, date, value, year(date) * 12 + month(date) AS m FROM z WHERE value < -1),
+r AS (SELECT *, m - row_number() OVER (PARTITION BY zone_id ORDER BY m) AS run FROM d)
+SELECT zone_id, min(date) AS start, max(date) AS "end", count(*) AS months, min(value) AS peak, avg(value) AS mean
+FROM r GROUP BY zone_id, run
+"""
