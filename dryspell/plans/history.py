@@ -714,3 +714,17 @@ r AS (SELECT *, m - row_number() OVER (PARTITION BY zone_id ORDER BY m) AS run F
 SELECT zone_id, min(date) AS start, max(date) AS "end", count(*) AS months, min(value) AS peak, avg(value) AS mean
 FROM r GROUP BY zone_id, run
 """
+
+
+def cell_drought_events(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Drought events of every grid cell: runs of consecutive months with SPI-3 below -1 (start, end, length, peak)."""
+    return drought_runs(cell_series(spark, lake_dir).select("cell_id", "date", "value"), by="cell_id")
+
+
+CELL_DROUGHT_EVENTS_SQL = f"""
+WITH c AS ({CELL_SERIES_SQL}),
+d AS (SELECT cell_id, date, value, year(date) * 12 + month(date) AS m FROM c WHERE value < -1),
+r AS (SELECT *, m - row_number() OVER (PARTITION BY cell_id ORDER BY m) AS run FROM d)
+SELECT cell_id, min(date) AS start, max(date) AS "end", count(*) AS months, min(value) AS peak, avg(value) AS mean
+FROM r GROUP BY cell_id, run
+"""
