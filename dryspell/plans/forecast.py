@@ -16,6 +16,7 @@ from dryspell.operators.sizing import broadcast_if_small
 from dryspell.operators.windows import rolling_total, top1
 from dryspell.operators.zonal import cell_weights, zonal_mean
 from dryspell.plans import sqltext as sq
+from dryspell.plans.history import CELL_SERIES_SQL, index_series
 from dryspell.sources.storage import reliable_checkpoint
 from dryspell.sources.tables import read_table, read_tables
 
@@ -536,3 +537,44 @@ SELECT issued_at, cell_id, anomaly_mm,
     ELSE '#C8C8C8' END AS color
 FROM c
 """
+
+
+def forecast_verification(fc: DataFrame, obs: DataFrame, var: str = "SPI", scale: int = 3) -> DataFrame:
+    """Per cell and horizon: forecasts paired with the index later observed for their target month.
+
+    Forecast keys are merged first; the observed side is the cell series of
+    the same index (CHIRPS, SAT_RAW where the cell has it). Returns n, bias
+    (mean of forecast minus observed), MAE and RMSE over pairs with both
+    values finite.
+    """
+    f = merge_forecast_keys(fc, var, scale).select(
+        "cell_id", "horizon", target_month("issued_at", "horizon").alias("month"), F.col("value").alias("forecast")
+    ).where(F.col("forecast").isNotNull())
+    o = index_series(obs, var=var, scale=scale).select(
+        "cell_id", F.trunc("date", "month").alias("month"), F.col("value").alias("observed")
+    )
+    err = f.join(o, ["cell_id", "month"]).select("cell_id", "horizon", (F.col("forecast") - F.col("observed")).alias("e"))
+    return err.groupBy("cell_id", "horizon").agg(
+        F.count("*").alias("n"), F.avg("e").alias("bias"), F.avg(F.abs("e")).alias("mae"),
+        F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"),
+    )
+
+
+def forecast_skill(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Bias, MAE and RMSE of SPI-3 forecasts against the SPI-3 observed for their target months, per cell and horizon."""
+    fc, obs = read_tables(spark, lake_dir, "forecasts", "observations")
+    return forecast_verification(fc, obs)
+
+
+def _forecast_skill_sql() -> str:
+    return f"""
+WITH f AS (SELECT cell_id, horizon, {_TARGET.format(h='horizon')} AS month, value AS forecast FROM {_MERGED}
+           WHERE value IS NOT NULL),
+o AS (SELECT cell_id, CAST(date_trunc('month', date) AS DATE) AS month, value AS observed FROM ({CELL_SERIES_SQL})),
+e AS (SELECT f.cell_id, f.horizon, f.forecast - o.observed AS e FROM f JOIN o USING (cell_id, month))
+SELECT cell_id, horizon, count(*) AS n, avg(e) AS bias, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse
+FROM e GROUP BY cell_id, horizon
+"""
+
+
+FORECAST_SKILL_SQL = _forecast_skill_sql()
