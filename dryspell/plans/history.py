@@ -88,6 +88,7 @@ def index_map(obs: DataFrame, start=MAP_START, end=MAP_END, product="CHIRPS", va
     stats = reliable_checkpoint(preferred_source_stats(rows, source))
     targets = used_month_dates(stats.select("date", (F.col("finite") > 0).alias("has_finite")), start, end)
     per_cell = stats.where(F.col("cell_id").isNotNull())
+    # ``targets`` has one row per requested month, a bound fixed by the parameters.
     out = per_cell.join(F.broadcast(targets), per_cell["date"] == targets["used_date"]).select(
         "target_date", "cell_id", "lat", "lon", "used_date", "fallback_used", "value",
         F.col("records").alias("records_in_cell"),
