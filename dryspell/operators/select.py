@@ -154,5 +154,5 @@ def preferred_source_stats(rows: DataFrame, source: str, by=("date", "cell_id"),
     picked = agg.select(*by, F.explode(variants).alias("_x")).where(F.col("_x.src") == has)
     return picked.where(F.col("_x.records") > 0).select(
         *by, F.col("_x.records").alias("records"), F.col("_x.finite").alias("finite"),
-        (F.col("_x.total") / F.col("_x.finite")).alias("value"), *[F.col(f"_x.{c}").alias(c) for c in extra_min],
+        F.try_divide(F.col("_x.total"), F.col("_x.finite")).alias("value"), *[F.col(f"_x.{c}").alias(c) for c in extra_min],
     )

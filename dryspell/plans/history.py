@@ -182,7 +182,7 @@ def zonal_class_shares(obs, cells, zone_weights, product="CHIRPS", var="SPI", sc
     joined = means.join(broadcast_if_small(weights), "cell_id")
     per_class = joined.groupBy("zone_id", "date", "severity").agg(F.sum("area_m2").alias("area_m2"))
     total = F.sum("area_m2").over(Window.partitionBy("zone_id", "date"))
-    return per_class.withColumn("share", F.col("area_m2") / total).select(
+    return per_class.withColumn("share", F.try_divide(F.col("area_m2"), total)).select(
         F.col("zone_id").cast("int"), "date", "severity", "area_m2", "share"
     )
 
