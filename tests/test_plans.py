@@ -52,3 +52,33 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def _row_key(r):
+    return (r.g, r.x, r.y, r.pos, r._n)
+
+
+def test_series_positions_for_a_hot_group_match_row_number(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    from dryspell.operators.downsample import series_positions
+
+    # One group holds a third of the rows; ties in the order are deliberate.
+    rows = [("hot", i // 3, float(i % 7)) for i in range(3000)] + [(f"g{i % 20}", i, 1.0) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, x long, y double").repartition(16)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = series_positions(df, "g", [F.col("x"), F.col("y")]).select("g", "x", "y", "pos", "_n")
+        want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("x", "y")) - 1).withColumn(
+            "_n", F.count("*").over(Window.partitionBy("g")))
+        assert sorted(map(_row_key, got.collect())) == sorted(map(_row_key, want.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("query", [history.cell_series, history.monthly_mean, history.value_stats, history.zone_series])
+def test_series_aggregate_partially_before_the_shuffle(spark, sf001, query):
+    p = plan_text(query(spark, sf001))
+    assert "partial_" in p
