@@ -193,12 +193,24 @@ def _with_priority(df: DataFrame, priority) -> DataFrame:
     return df.withColumn("_priority", priority)
 
 
-def merge_delta(base: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert every delivery into the snapshot, later deliveries winning; base rows rank 0."""
+def merge_delta(base: DataFrame, updates: DataFrame, base_unique: bool = False) -> DataFrame:
+    """Upsert every delivery into the snapshot, later deliveries winning; base rows rank 0.
+
+    With ``base_unique`` (the base is a previous snapshot, one row per key),
+    base rows whose key no delivery touches pass through a size-checked
+    broadcast anti-join untouched, and only the touched keys are shuffled
+    and reduced: the monthly cost follows the delta, not the base.
+    """
     check_contract(updates, OBSERVATION_COLUMNS + (("delivery", "int"),), "obs_updates")
     b = _with_priority(base.select(*OBS_COLUMNS), F.lit(0))
     d = _with_priority(updates.select(*OBS_COLUMNS, "delivery"), F.col("delivery")).drop("delivery")
-    return upsert(b, d)
+    if not base_unique:
+        return upsert(b, d)
+    keys = list(OBSERVATION_KEY)
+    touched_keys = broadcast_if_small(updates.select(*keys).distinct())
+    untouched = null_safe_join(b, touched_keys, keys, "left_anti").select(*OBS_COLUMNS)
+    touched = null_safe_join(b, touched_keys, keys, "left_semi")
+    return untouched.unionByName(upsert(touched, d))
 
 
 def merge_monthly_delta(spark: SparkSession, lake_dir: str) -> DataFrame:

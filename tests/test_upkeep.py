@@ -116,3 +116,13 @@ def test_zone_weight_load_is_idempotent(spark, lake):
     assert actions <= {"added", "updated", "unchanged"}
     again = upkeep.load_zone_weights(first.drop("action"), incoming)
     assert {r.action for r in again.collect()} == {"unchanged"}
+
+
+def test_merge_into_a_unique_snapshot_skips_untouched_keys_with_the_same_result(spark, lake):
+    base = read_table(spark, lake, "observations")
+    updates = read_table(spark, lake, "obs_updates")
+    snapshot = upkeep.merge_delta(base, updates.where(F.col("delivery") <= 3)).cache()
+    later = updates.where(F.col("delivery") > 3)
+    full = upkeep.merge_delta(snapshot, later)
+    fast = upkeep.merge_delta(snapshot, later, base_unique=True)
+    assert rows_of(fast) == rows_of(full)
