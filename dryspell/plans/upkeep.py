@@ -289,11 +289,20 @@ def read_current_observations(spark: SparkSession, lake_dir: str) -> DataFrame:
     return current_view(base, folded_updates(updates)).select(*OBS_COLUMNS)
 
 
-def compact(base: DataFrame, tier: DataFrame) -> DataFrame:
-    """New base: the updates tier folded into the base (base rows rank 0, duplicates resolved by value)."""
+def compact(base: DataFrame, tier: DataFrame, base_unique: bool = False) -> DataFrame:
+    """New base: the updates tier folded into the base (base rows rank 0, duplicates resolved by value).
+
+    With ``base_unique`` (a base written by an earlier compaction), base rows
+    whose key the tier does not touch skip the shuffle.
+    """
     b = _with_priority(base.select(*OBS_COLUMNS), F.lit(0))
     t = _with_priority(tier.select(*OBS_COLUMNS), F.lit(1))
-    return upsert(b, t)
+    if not base_unique:
+        return upsert(b, t)
+    keys = list(OBSERVATION_KEY)
+    touched_keys = broadcast_if_small(tier.select(*keys).distinct())
+    untouched = null_safe_join(b, touched_keys, keys, "left_anti").select(*OBS_COLUMNS)
+    return untouched.unionByName(upsert(null_safe_join(b, touched_keys, keys, "left_semi"), t))
 
 
 def write_compacted(spark: SparkSession, merged: DataFrame, base_root: str, tier_root: str) -> tuple[str, str]:

@@ -126,3 +126,11 @@ def test_merge_into_a_unique_snapshot_skips_untouched_keys_with_the_same_result(
     full = upkeep.merge_delta(snapshot, later)
     fast = upkeep.merge_delta(snapshot, later, base_unique=True)
     assert rows_of(fast) == rows_of(full)
+
+
+def test_compacting_a_unique_base_skips_untouched_keys_with_the_same_result(spark, lake):
+    base = read_table(spark, lake, "observations")
+    updates = read_table(spark, lake, "obs_updates")
+    first = upkeep.compact(base, upkeep.folded_updates(updates.where(F.col("delivery") <= 2))).cache()
+    tier = upkeep.folded_updates(updates.where(F.col("delivery") > 2))
+    assert rows_of(upkeep.compact(first, tier, base_unique=True)) == rows_of(upkeep.compact(first, tier))
