@@ -38,9 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df):
-    """Materialise ``df`` in the shared checkpoint folder (survives lost executors) and cut its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder (survives lost executors) and cut its lineage.
+
+    Sessions without a local SparkContext (remote sessions) keep the folder on
+    the server side; there the checkpoint is taken as configured.
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
+    try:
+        has_dir = bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        has_dir = True
+    if not has_dir:
         spark.sparkContext.setCheckpointDir(_join(shared_dir(spark), "checkpoints"))
     return df.checkpoint(eager=True)
 
