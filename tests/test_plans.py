@@ -42,13 +42,17 @@ def test_no_cartesian_products(spark, sf001):
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
 
-def test_results_do_not_depend_on_partition_count(spark, sf001):
+@pytest.mark.parametrize("query", [
+    history.zone_series, history.grid_map, forecast.forecast_map, stations.station_event_map,
+    dashboard.downsample_minmax, dashboard.sample_stratified,
+])
+def test_results_do_not_depend_on_partition_count(spark, sf001, query):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        one = normalized([tuple(r) for r in history.zone_series(spark, sf001).collect()])
+        one = normalized([tuple(r) for r in query(spark, sf001).collect()])
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        many = normalized([tuple(r) for r in history.zone_series(spark, sf001).collect()])
+        many = normalized([tuple(r) for r in query(spark, sf001).collect()])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
