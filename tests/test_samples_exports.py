@@ -109,3 +109,24 @@ def test_read_dataset_handles_nanosecond_timestamps_and_aligns_columns(spark):
     rows = sorted(df.select("date", "value", "cell_id").collect(), key=lambda r: r.date)
     assert [r.date.isoformat() for r in rows] == ["2024-01-01T00:00:00.123456", "2024-01-02T00:00:00"]
     assert rows[0].value == 1.5 and rows[0].cell_id is None and rows[1].cell_id == "c"
+
+
+def test_inventory_reads_products_from_names_and_flags_shared_resolutions(spark):
+    import os
+    import tempfile
+
+    from dryspell.plans.catalog import flag_shared_resolutions, inventory
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    d = tempfile.mkdtemp(prefix="inventory-")
+    names = ["chirps_daily.parquet", "IMERG_monthly.parquet", "era5-land_m.parquet", "era5_m.parquet", "other.parquet"]
+    for i, n in enumerate(names):
+        pq.write_table(pa.table({"id": pa.array(range(i + 1))}), os.path.join(d, n))
+    inv = flag_shared_resolutions(inventory(spark, [os.path.join(d, n) for n in names]))
+    got = {(r.product, r.resolution, r.shared_resolution, r.unknown_product) for r in inv.collect()}
+    assert ("CHIRPS", 0.05, False, False) in got and ("ERA5", 0.25, False, False) in got
+    assert ("IMERG", 0.1, True, False) in got and ("ERA5_LAND", 0.1, True, False) in got
+    assert (None, None, False, True) in got
+    assert inv.groupBy().sum("rows").first()[0] == 15
