@@ -189,11 +189,47 @@ def upsert(base: DataFrame | None, delta: DataFrame, keys=OBSERVATION_KEY, prior
     return latest_per_key(rows, list(keys), [-F.col(priority), -finite_rank("value")], list(columns))
 
 
+# Candidate natural keys, tried in order: observations, station exports, forecasts.
+CANDIDATE_KEYS = (
+    OBSERVATION_KEY,
+    ("codigo", "indice", "escala", "umbral", "fecha_inicial"),
+    ("issued_at", "cell_id", "var", "scale", "horizon"),
+)
+
+
+def choose_keys(base: DataFrame, delta: DataFrame, candidates=CANDIDATE_KEYS):
+    """The first candidate key whose columns both tables have, or None."""
+    have = set(base.columns) & set(delta.columns)
+    return next((tuple(k) for k in candidates if set(k) <= have), None)
+
+
+def upsert_tables(base: DataFrame | None, delta: DataFrame, keys=None) -> DataFrame:
+    """Generic upsert of any two tables: one row per key, delta rows winning, then the largest finite ``value``.
+
+    Keys default to :func:`choose_keys`; with no key the delta is appended;
+    with no base the delta is the snapshot (still one row per key).
+    """
+    if base is not None and keys is None:
+        keys = choose_keys(base, delta)
+        if keys is None:
+            return base.unionByName(delta, allowMissingColumns=True)
+    if keys is None:
+        keys = next((tuple(k) for k in CANDIDATE_KEYS if set(k) <= set(delta.columns)), None)
+        if keys is None:
+            return delta
+    cols = delta.columns if base is None else list(dict.fromkeys(base.columns + delta.columns))
+    rows = delta.withColumn("_priority", F.lit(1))
+    if base is not None:
+        rows = base.withColumn("_priority", F.lit(0)).unionByName(rows, allowMissingColumns=True)
+    order = [-F.col("_priority")] + ([-finite_rank("value")] if "value" in cols else [])
+    return latest_per_key(rows, list(keys), order, cols)
+
+
 def _with_priority(df: DataFrame, priority) -> DataFrame:
     return df.withColumn("_priority", priority)
 
 
-def merge_delta(base: DataFrame, updates: DataFrame, base_unique: bool = False) -> DataFrame:
+def merge_delta(base: DataFrame, updates: DataFrame, base_unique: bool = False, keys=OBSERVATION_KEY) -> DataFrame:
     """Upsert every delivery into the snapshot, later deliveries winning; base rows rank 0.
 
     With ``base_unique`` (the base is a previous snapshot, one row per key),
@@ -205,12 +241,12 @@ def merge_delta(base: DataFrame, updates: DataFrame, base_unique: bool = False)
     b = _with_priority(base.select(*OBS_COLUMNS), F.lit(0))
     d = _with_priority(updates.select(*OBS_COLUMNS, "delivery"), F.col("delivery")).drop("delivery")
     if not base_unique:
-        return upsert(b, d)
-    keys = list(OBSERVATION_KEY)
+        return upsert(b, d, keys=keys)
+    keys = list(keys)
     touched_keys = broadcast_if_small(updates.select(*keys).distinct())
     untouched = null_safe_join(b, touched_keys, keys, "left_anti").select(*OBS_COLUMNS)
     touched = null_safe_join(b, touched_keys, keys, "left_semi")
-    return untouched.unionByName(upsert(touched, d))
+    return untouched.unionByName(upsert(touched, d, keys=keys))
 
 
 def merge_monthly_delta(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -134,3 +134,24 @@ def test_compacting_a_unique_base_skips_untouched_keys_with_the_same_result(spar
     first = upkeep.compact(base, upkeep.folded_updates(updates.where(F.col("delivery") <= 2))).cache()
     tier = upkeep.folded_updates(updates.where(F.col("delivery") > 2))
     assert rows_of(upkeep.compact(first, tier, base_unique=True)) == rows_of(upkeep.compact(first, tier))
+
+
+def test_explicit_short_keys_collapse_scales(spark):
+    schema = ", ".join(f"{c} {t}" for c, t in upkeep.OBSERVATION_COLUMNS)
+    row = ("CHIRPS", "M", None, "c", 0.0, 0.0, 0.0, "index", "SPI", "SAT_RAW", 1, 1.0, None, 0, None, None)
+    base = spark.createDataFrame([row, row[:10] + (3,) + row[11:]], schema)
+    delta = spark.createDataFrame([(1, None) + row[:11] + (5.0,) + row[12:]], "delivery int, received_at timestamp, " + schema)
+    assert upkeep.merge_delta(base, delta).count() == 2
+    assert upkeep.merge_delta(base, delta, keys=("date", "cell_id", "var")).count() == 1
+
+
+def test_generic_upsert_chooses_keys_or_appends(spark):
+    a = spark.createDataFrame([(1, "x", 1.0), (2, "y", 2.0)], "issued_at int, cell_id string, value double")
+    b = spark.createDataFrame([(1, "x", 9.0)], "issued_at int, cell_id string, value double")
+    assert upkeep.choose_keys(a, b) is None
+    assert upkeep.upsert_tables(a, b).count() == 3
+    fa = a.withColumn("var", F.lit("SPI")).withColumn("scale", F.lit(3)).withColumn("horizon", F.lit(1))
+    fb = b.withColumn("var", F.lit("SPI")).withColumn("scale", F.lit(3)).withColumn("horizon", F.lit(1))
+    got = sorted((r.cell_id, r.value) for r in upkeep.upsert_tables(fa, fb).collect())
+    assert got == [("x", 9.0), ("y", 2.0)]
+    assert upkeep.upsert_tables(None, fb.unionByName(fb)).count() == 1
