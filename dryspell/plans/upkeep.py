@@ -391,3 +391,29 @@ def write_zone_weights(spark: SparkSession, loaded: DataFrame, root: str) -> str
     counts = dict(spark.read.parquet(path).groupBy("action").count().collect())
     log.info("zone weights: %d added, %d updated", counts.get("added", 0), counts.get("updated", 0))
     return path
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), compared in the tests
+# Ties between whole rows are free in the merges, so the SQL states what is determined: each key and the value
+# that wins it (highest priority, then the largest finite value).
+
+_RANKED = """(SELECT *, row_number() OVER (PARTITION BY date, cell_id, var, source, scale, freq
+   ORDER BY priority DESC, CASE WHEN isfinite(CAST(value AS DOUBLE)) THEN CAST(value AS DOUBLE) END DESC NULLS LAST) AS rn
+   FROM ({rows}))"""
+
+MERGED_KEY_VALUES_SQL = """
+SELECT date, cell_id, var, source, scale, freq, CAST(value AS DOUBLE) AS value FROM """ + _RANKED.format(rows="""
+  SELECT date, cell_id, var, source, scale, freq, value, 0 AS priority FROM observations
+  UNION ALL SELECT date, cell_id, var, source, scale, freq, value, delivery FROM obs_updates""") + " WHERE rn = 1"
+
+TIER_KEY_VALUES_SQL = """
+SELECT date, cell_id, var, source, scale, freq, CAST(value AS DOUBLE) AS value FROM """ + _RANKED.format(rows="""
+  SELECT date, cell_id, var, source, scale, freq, value, delivery AS priority FROM obs_updates""") + " WHERE rn = 1"
+
+CURRENT_KEY_VALUES_SQL = TIER_KEY_VALUES_SQL + """
+UNION ALL
+SELECT o.date, o.cell_id, o.var, o.source, o.scale, o.freq, CAST(o.value AS DOUBLE) FROM observations o
+WHERE NOT EXISTS (SELECT 1 FROM obs_updates u WHERE u.date IS NOT DISTINCT FROM o.date
+  AND u.cell_id IS NOT DISTINCT FROM o.cell_id AND u.var IS NOT DISTINCT FROM o.var
+  AND u.source IS NOT DISTINCT FROM o.source AND u.scale IS NOT DISTINCT FROM o.scale AND u.freq IS NOT DISTINCT FROM o.freq)
+"""

@@ -155,3 +155,22 @@ def test_generic_upsert_chooses_keys_or_appends(spark):
     got = sorted((r.cell_id, r.value) for r in upkeep.upsert_tables(fa, fb).collect())
     assert got == [("x", 9.0), ("y", 2.0)]
     assert upkeep.upsert_tables(None, fb.unionByName(fb)).count() == 1
+
+
+KEY_VALUE = ["date", "cell_id", "var", "source", "scale", "freq", "value"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", [
+    ("merge_monthly_delta", "MERGED_KEY_VALUES_SQL"),
+    ("apply_delta_tier", "TIER_KEY_VALUES_SQL"),
+    ("compact_tiers", "MERGED_KEY_VALUES_SQL"),
+    ("read_current_observations", "CURRENT_KEY_VALUES_SQL"),
+])
+def test_upkeep_keys_and_winning_values_match_sql(spark, data_root, folder, query, sql):
+    import os
+
+    from oracle import assert_same
+    lake = os.path.join(data_root, folder)
+    df = getattr(upkeep, query)(spark, lake).select(*KEY_VALUE).withColumn("value", F.col("value").cast("double"))
+    assert_same(df, getattr(upkeep, sql), lake)
