@@ -18,6 +18,7 @@ from dryspell.functions.names import INDEX_VARS, PRECIP_ALIASES, normalize_freq
 from dryspell.functions.values import finite, finite_rank
 from dryspell.operators.keys import latest_per_key, null_safe_join
 from dryspell.operators.sizing import broadcast_if_small
+from dryspell.plans import sqltext as sq
 from dryspell.plans.forecast import merge_forecast_keys
 from dryspell.plans.stations import STATION_COLUMNS, dedup_station_rows, normalize_station_rows
 from dryspell.sources.contracts import (
@@ -417,3 +418,44 @@ WHERE NOT EXISTS (SELECT 1 FROM obs_updates u WHERE u.date IS NOT DISTINCT FROM
   AND u.cell_id IS NOT DISTINCT FROM o.cell_id AND u.var IS NOT DISTINCT FROM o.var
   AND u.source IS NOT DISTINCT FROM o.source AND u.scale IS NOT DISTINCT FROM o.scale AND u.freq IS NOT DISTINCT FROM o.freq)
 """
+
+INGEST_OBSERVATIONS_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN {sq.MONTHLY} THEN 'M' ELSE upper(trim(freq)) END AS f FROM observations)
+SELECT upper(ds) AS ds, f AS freq,
+  CASE WHEN f = 'M' THEN CAST(date_trunc('month', {sq.day('date')}) AS DATE) ELSE {sq.day('date')} END AS date,
+  coalesce(cell_id, CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN printf('%.6f_%.6f', lon, lat) END) AS cell_id,
+  coalesce(lon, CASE WHEN len(string_split(cell_id, '_')) = 2 AND TRY_CAST(split_part(cell_id, '_', 2) AS DOUBLE) IS NOT NULL
+    THEN TRY_CAST(split_part(cell_id, '_', 1) AS DOUBLE) END) AS lon,
+  coalesce(lat, CASE WHEN len(string_split(cell_id, '_')) = 2 AND TRY_CAST(split_part(cell_id, '_', 1) AS DOUBLE) IS NOT NULL
+    THEN TRY_CAST(split_part(cell_id, '_', 2) AS DOUBLE) END) AS lat,
+  elevation, kind, {sq.NORM_VAR} AS var, source, scale, {sq.fin('value')} AS value, conf_interp, conf_flag, n_used, neff
+FROM r
+"""
+
+INGEST_WIDE_OBSERVATIONS_SQL = f"""
+WITH w AS (SELECT {sq.day('fecha')} AS date, coalesce(cell_id, CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL
+             THEN printf('%.6f_%.6f', longitude, latitude) END) AS cell_id, latitude AS lat, longitude AS lon,
+             CASE WHEN upper(trim(freq)) IN ('M', 'MONTHLY') THEN 'M' ELSE upper(trim(freq)) END AS freq,
+             {sq.fin('prec')} AS precip, {sq.fin('t_mean')} AS tmean, {sq.fin('etp')} AS pet, {sq.fin('wb')} AS balance,
+             {sq.fin('"SPI"')} AS "SPI" FROM obs_wide)
+SELECT date, cell_id, lat, lon, freq, var, CAST(NULL AS INTEGER) AS scale, value FROM w
+UNPIVOT INCLUDE NULLS (value FOR var IN (precip, tmean, pet, balance, "SPI"))
+"""
+
+INGEST_STATION_INDICES_SQL = """
+SELECT row_id, station, lat, lon, var, scale, threshold, date, end_date, duration, value FROM (
+  SELECT row_no AS row_id, trim(codigo) AS station, latitud AS lat, longitud AS lon, upper(trim(indice)) AS var,
+    escala AS scale, CAST(umbral AS DOUBLE) AS threshold, CAST(timezone('UTC', fecha_inicial) AS DATE) AS date,
+    CAST(timezone('UTC', fecha_final) AS DATE) AS end_date, duracion AS duration,
+    CASE WHEN isfinite(CAST(valor AS DOUBLE)) THEN CAST(valor AS DOUBLE) END AS value,
+    row_number() OVER (PARTITION BY trim(codigo), upper(trim(indice)), escala, umbral, CAST(timezone('UTC', fecha_inicial) AS DATE)
+                       ORDER BY row_no DESC) AS rn
+  FROM station_indices) WHERE rn = 1
+"""
+
+INGEST_FORECASTS_SQL = f"""
+SELECT issued_at, cell_id, var, scale, horizon, min({sq.day('date')}) AS date, avg(lon) AS lon, avg(lat) AS lat,
+  avg({sq.fin('value')}) AS value, avg({sq.fin('q1')}) AS q1, avg({sq.fin('q3')}) AS q3, avg({sq.fin('iqr_min')}) AS iqr_min,
+  avg({sq.fin('iqr_max')}) AS iqr_max, count(*) AS n_rows
+FROM forecasts GROUP BY issued_at, cell_id, var, scale, horizon
+"""
