@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dryspell.plans.history import grid_map, cell_series, zone_map
+from dryspell.plans.history import CELL_SERIES_SQL, GRID_MAP_SQL, ZONE_MAP_SQL, cell_series, grid_map, zone_map
 from dryspell.sources.exports import geojson_feature, write_csv, write_json_lines, write_text_lines
 from dryspell.sources.storage import job_dir
 from dryspell.sources.tables import read_table
@@ -63,3 +63,12 @@ def points_geojson(spark: SparkSession, lake_dir: str) -> DataFrame:
     path = write_text_lines(point_features(read_table(spark, lake_dir, "dashboard_points")), "feature",
                             job_dir(spark, "points-geojson"))
     return spark.read.text(path).withColumnRenamed("value", "feature")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), compared in the tests
+
+EXPORT_SERIES_CSV_SQL = f"SELECT cell_id, date, value, category, 'good' AS quality FROM ({CELL_SERIES_SQL})"
+
+EXPORT_MAP_CSV_SQL = f"SELECT target_date, cell_id, lat, lon, value, category FROM ({GRID_MAP_SQL})"
+
+EXPORT_JSON_RECORDS_SQL = f"SELECT target_date, zone_id AS id, nombre AS name, value, category FROM ({ZONE_MAP_SQL})"
