@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dryspell.sources.storage import reliable_checkpoint
+
 SEQUENCE = 2048
 
 #: Marks that are tokens of their own when they follow a word.
@@ -166,10 +168,10 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, group_rows: int = 20_000, se
     group is packed by itself by first-fit decreasing. Adds sequence_id and
     offset; the pieces of a sequence follow each other without gaps from 0.
     Other columns pass through; sequence_id and offset of ``pieces``, if any,
-    are replaced. Pieces are told apart by doc_id and start; of repeated rows
+    are replaced. ``pieces`` are computed once, into a checkpoint. They are told apart by doc_id and start; of repeated rows
     each gets its own place. The result is the same whenever it runs again.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces = reliable_checkpoint(pieces.drop("sequence_id", "offset"))
     groups = max(1, round(pieces.count() / group_rows))
     columns = pieces.columns
     dealt = pieces.withColumn("_deal", F.xxhash64(F.lit(seed), "doc_id", "start", "length"))
