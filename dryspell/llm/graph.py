@@ -1,0 +1,34 @@
+"""Connected components of a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dryspell.sources.storage import reliable_checkpoint
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``links`` (a, b) is connected with: node, component.
+
+    Alternates two steps until nothing changes: every node's larger
+    neighbours, then its smaller ones, are linked to its smallest neighbour
+    instead. The number of links never grows, and a node with a large share of
+    them is only aggregated and joined, never gathered.
+    """
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links, before = reliable_checkpoint(links), None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = reliable_checkpoint(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            break
+        before = state
+    roots = links.select(F.col("b").alias("node")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        roots.withColumn("component", F.col("node")))

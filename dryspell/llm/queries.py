@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dryspell.llm import chat, fingerprints, mixing, packing, quality, urls
+from dryspell.llm import (
+    chat,
+    extraction,
+    fingerprints,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    toxicity,
+    urls,
+)
 
 #: Rules for page addresses: verdict, host with its subdomains, start of the path.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -27,6 +38,12 @@ def mixed_sources(spark: SparkSession, lake: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, lake, "documents"))
 
 
+def repeated_passages(spark: SparkSession, lake: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once anywhere."""
+    cut = repeats.remove_repeats(_table(spark, lake, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, lake: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     return fingerprints.compare_edited(_table(spark, lake, "documents"))
@@ -38,6 +55,11 @@ def packed_sequences(spark: SparkSession, lake: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def near_duplicate_documents(spark: SparkSession, lake: str) -> DataFrame:
+    """The class of copies and near copies that each document belongs to, and the one document kept of each."""
+    return near_duplicates.near_duplicate_classes(_table(spark, lake, "documents"))
+
+
 def chat_texts(spark: SparkSession, lake: str) -> DataFrame:
     """Every logged conversation that no longer one continues, as training text."""
     return chat.render_conversations(_table(spark, lake, "conversations"))
@@ -48,6 +70,29 @@ def quality_verdicts(spark: SparkSession, lake: str) -> DataFrame:
     return quality.judge_quality(_table(spark, lake, "documents"))
 
 
+def page_texts(spark: SparkSession, lake: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_text(_table(spark, lake, "pages").select("page_id", "url", "html"))
+
+
 def url_verdicts(spark: SparkSession, lake: str) -> DataFrame:
     """Whether each page's address is allowed or blocked."""
     return urls.judge_urls(_table(spark, lake, "pages"), URL_RULES)
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """A quarter of all documents, whose labels are never learnt from but only used to judge what was learnt."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def learnt_toxicity(spark: SparkSession, docs: DataFrame, lake: str) -> DataFrame:
+    """``docs`` with the scores of a model fitted to the lake's labelled documents."""
+    labels = _table(spark, lake, "labels").where(~is_held_out(F.col("doc_id")))
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(_table(spark, lake, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, lake: str) -> DataFrame:
+    """How likely each document is toxic, and whether that reaches 0.3."""
+    scored = learnt_toxicity(spark, _table(spark, lake, "documents"), lake)
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), F.col("toxic").alias("toxic_in_language"))
