@@ -22,6 +22,10 @@ BANDS, ROWS = 10, 3
 #: of one text may make up as much as that, and their words must not lose weight against the edits.
 COMMON = 1 / 3
 
+#: A text less like its leader than this is looked up by a few of its own shingles: any text that is alike enough
+#: to it has at least 38 % of these, and so one of the smallest 16 in 99.96 % of cases. Others use all of them.
+_FAR, _FEW = 0.6, 16
+
 #: Document frequencies are counted by the shingles' hashes, modulo this.
 _SLOTS, _PARTS = 1 << 18, 16
 
@@ -131,7 +135,7 @@ def band_keys(docs: DataFrame, idf: np.ndarray) -> DataFrame:
 
 
 def compare(pairs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Weighted Jaccard similarity of each pair (a, b, text_a, text_b), and a's shingles that b lacks: a, b, similarity, own."""
+    """Weighted Jaccard similarity of each pair (a, b, text_a, text_b), and shingles of a that b lacks: a, b, similarity, own."""
     shared = pairs.sparkSession.sparkContext.broadcast(idf)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +152,7 @@ def compare(pairs: DataFrame, idf: np.ndarray) -> DataFrame:
                     _, ia, ib = np.intersect1d(a, b, assume_unique=True, return_indices=True)
                     both = float(np.minimum(wa[ia], wb[ib]).sum())
                     likeness.append(both / max(float(wa.sum()) + float(wb.sum()) - both, 1e-9))
-                    own.append(np.delete(a, ia).view(np.int64))
+                    own.append(np.delete(a, ia)[:_FEW if likeness[-1] < _FAR else None].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(batch.schema.names.index(c)) for c in "ab"), pa.array(likeness), pa.array(own, pa.list_(pa.int64()))],
                     names=["a", "b", "similarity", "own"])
@@ -174,8 +178,8 @@ def text_links(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     text that shares most bands with others. Two texts that are alike but unlike
     the leader share shingles that it lacks, so these are the keys of the next
     groups. There the text nearest to the last leader leads: among edited copies
-    of one text, that is the original. It ends when no new pair is left. Texts
-    already connected aren't compared again.
+    of one text, that is the original. It ends when a round of comparisons finds
+    no link, or no new pair is left. Texts already connected aren't compared again.
     """
     idf = shingle_weights(docs)
     drawn = reliable_checkpoint(band_keys(docs, idf).groupBy("text_id").agg(F.any_value("bands").alias("bands")))
@@ -195,6 +199,8 @@ def text_links(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         more = reliable_checkpoint(compare(with_texts, idf))
         judged = more if judged is None else judged.unionByName(more)
         links = judged.where(F.col("similarity") >= similarity).select("a", "b")
+        if more.where(F.col("similarity") >= similarity).isEmpty():
+            break
         groups = components(links)
         fresh = _compared(judged.select(F.explode("own").alias("own"), "b", F.col("a").alias("text_id"), F.col("similarity").alias("rank"))
                           .select(F.xxhash64("b", "own").alias("key"), "text_id", "rank"))
