@@ -170,8 +170,8 @@ def _compared(members: DataFrame) -> DataFrame:
     return members.join(leaders, "key").where("text_id <> leader").select("text_id", "leader").distinct()
 
 
-def text_links(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links between different texts that are at least so similar, enough of them to connect every group: a, b.
+def text_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Groups of different texts that pairs with at least that similarity connect: node (a text_id), component.
 
     ``docs`` has text_id and text. Texts with a band in common are candidates.
     Each group of candidates is compared with its leader only, at first the
@@ -191,17 +191,16 @@ def text_links(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     pairs = reliable_checkpoint(_compared(members.join(ranks, "text_id")))
     texts = reliable_checkpoint(docs.select("text_id", "text").join(ranks, "text_id", "left_semi")
                                 .groupBy("text_id").agg(F.any_value("text").alias("text")))
-    judged = None
-    while judged is None or not pairs.isEmpty():
+    judged, groups = None, pairs.limit(0).toDF("node", "component")
+    while not pairs.isEmpty():
         with_texts = (pairs.join(texts.select("text_id", F.col("text").alias("text_a")), "text_id")
                       .join(texts.select(F.col("text_id").alias("leader"), F.col("text").alias("text_b")), "leader")
                       .select(F.col("text_id").alias("a"), F.col("leader").alias("b"), "text_a", "text_b"))
         more = reliable_checkpoint(compare(with_texts, idf))
         judged = more if judged is None else judged.unionByName(more)
-        links = judged.where(F.col("similarity") >= similarity).select("a", "b")
         if more.where(F.col("similarity") >= similarity).isEmpty():
             break
-        groups = components(links)
+        groups = components(judged.where(F.col("similarity") >= similarity).select("a", "b"))
         fresh = _compared(judged.select(F.explode("own").alias("own"), "b", F.col("a").alias("text_id"), F.col("similarity").alias("rank"))
                           .select(F.xxhash64("b", "own").alias("key"), "text_id", "rank"))
         a, b = (groups.select(F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in ("text_id", "leader"))
@@ -210,7 +209,7 @@ def text_links(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         done = judged.select(F.col("a").alias("text_id"), F.col("b").alias("leader"))
         done = done.unionByName(done.select(F.col("leader").alias("text_id"), F.col("text_id").alias("leader")))
         pairs = reliable_checkpoint(fresh.join(done, ["text_id", "leader"], "left_anti"))
-    return links
+    return groups
 
 
 def text_id(text: Column) -> Column:
@@ -229,7 +228,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     are separated by ASCII white space.
     """
     docs = docs.select("doc_id", "text", text_id(F.col("text")).alias("text_id"))
-    groups = components(text_links(docs, similarity)).withColumnRenamed("node", "text_id")
+    groups = text_groups(docs, similarity).withColumnRenamed("node", "text_id")
     ids = reliable_checkpoint(
         docs.groupBy("text_id").agg(F.min("doc_id").alias("least")).join(groups, "text_id", "left")
         .withColumn("component", F.coalesce("component", "text_id")))
