@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from dryspell.sources.storage import reliable_checkpoint
 
+#: Links that one task handles with ease.
+_LINKS_A_TASK = 100_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (a, b) is connected with: node, component.
@@ -18,7 +21,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links, before = reliable_checkpoint(links), None
+    size = links.count()
     while True:
+        # Few links in many partitions would make every shuffle below write many small files.
+        links = links.coalesce(1 + size // _LINKS_A_TASK)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -28,7 +34,7 @@ def components(links: DataFrame) -> DataFrame:
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             break
-        before = state
+        before, size = state, state[0]
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.withColumn("component", F.col("node")))
