@@ -23,7 +23,8 @@ def select_series(
 
     Names compare normalised (trimmed, any case, precipitation aliases). The
     scale filters indices only, and never PDSI, which is stored as 0 or 1 by
-    product. ``None`` means no filter on that column.
+    product. An index has exactly the frequency ``freq``; variables also go by its
+    other spellings. ``None`` means no filter on that column.
     """
     cond = F.lit(True)
     if product is not None:
@@ -33,7 +34,8 @@ def select_series(
         if scale is not None and var.strip().upper() in INDEX_VARS and var.strip().upper() != "PDSI":
             cond = cond & (F.col("scale") == F.lit(scale))
     if freq is not None:
-        cond = cond & freq_is("freq", freq)
+        is_index = var is not None and var.strip().upper() in INDEX_VARS
+        cond = cond & ((F.col("freq") == F.lit(freq)) if is_index else freq_is("freq", freq))
     if source is not None:
         cond = cond & (F.col("source") == F.lit(source))
     return obs.where(cond)

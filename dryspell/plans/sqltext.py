@@ -92,7 +92,7 @@ def spi3_rows(extra: str = "") -> str:
     """CHIRPS SPI-3 monthly rows: cell, day, lat, lon, source, finite value."""
     return (
         f"(SELECT cell_id, {day('date')} AS d, lat, lon, source, {fin('value')} AS v FROM observations "
-        f"WHERE ds = 'CHIRPS' AND upper(trim(var)) = 'SPI' AND scale = 3 AND {MONTHLY} {extra})"
+        f"WHERE ds = 'CHIRPS' AND upper(trim(var)) = 'SPI' AND scale = 3 AND freq = 'M' {extra})"
     )
 
 

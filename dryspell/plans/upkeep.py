@@ -86,9 +86,11 @@ def write_clean_observations(clean: DataFrame, path: str) -> str:
     """Write the clean table partitioned by product and variable, sorted by cell and date inside.
 
     Later queries then prune whole directories on ``ds`` and ``var`` and
-    row groups on ``cell_id`` and ``date``.
+    row groups on ``cell_id`` and ``date``. Ranges of cells and dates share out
+    the rows, so a product's longest series is written by many tasks.
     """
-    ordered = clean.repartition("ds", "var").sortWithinPartitions("cell_id", "date")
+    order = ["ds", "var", "cell_id", "date"]
+    ordered = clean.repartitionByRange(*order).sortWithinPartitions(*order)
     return write_dataset(ordered, path, partition_by=["ds", "var"])
 
 
@@ -345,7 +347,7 @@ def compact(base: DataFrame, tier: DataFrame, base_unique: bool = False) -> Data
 def write_compacted(spark: SparkSession, merged: DataFrame, base_root: str, tier_root: str) -> tuple[str, str]:
     """Write the new base sorted for range pruning, and an empty updates tier with the same schema."""
     _, base_path = next_version_path(spark, base_root)
-    ordered = merged.repartitionByRange("ds", "var", "date").sortWithinPartitions("ds", "var", "date", "cell_id")
+    ordered = merged.repartitionByRange("ds", "var", "date", "cell_id").sortWithinPartitions("ds", "var", "date", "cell_id")
     write_dataset(ordered, base_path)
     _, tier_path = next_version_path(spark, tier_root)
     write_dataset(merged.limit(0).withColumn("delivery", F.lit(None).cast("int")), tier_path)

@@ -9,6 +9,7 @@ takes the newest version that finished (has ``_SUCCESS``).
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import tempfile
@@ -113,6 +114,16 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def batch_marker(spark: SparkSession, root: str, checkpoint: str, batch_id: int) -> str:
+    """Where a dataset records that it holds one batch of one stream.
+
+    Batch numbers start again with every new checkpoint, so the stream's own
+    id, which Spark keeps in the checkpoint, is part of the name.
+    """
+    stream = json.loads(read_marker(spark, _join(checkpoint, "metadata")))["id"]
+    return _join(root, "_batches", stream, f"{batch_id:012d}")
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Content of a marker file, or None when it does not exist."""
     jvm = spark._jvm

@@ -7,8 +7,8 @@ it is, so there is no watermark; the tier's rows keep their delivery number
 and the fold ranks by it, so the result does not depend on arrival order.
 
 Restarts resume from the stream checkpoint. A micro-batch that was already
-committed (its id is recorded next to the versions) is skipped if Spark
-replays it, and re-applying a delivery's rows leaves the tier unchanged.
+committed (recorded next to the versions, by stream and batch) is skipped if
+Spark replays it, and re-applying a delivery's rows leaves the tier unchanged.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 
 from dryspell.operators.sizing import broadcast_if_small
 from dryspell.operators.zonal import cell_weights
-from dryspell.plans.upkeep import OBS_COLUMNS, current_view, fold_delivery, write_dataset
+from dryspell.plans.upkeep import OBS_COLUMNS, apply_deliveries, current_view, fold_delivery, write_dataset
 from dryspell.functions.names import is_monthly, month_start, var_is
 from dryspell.functions.values import finite
-from dryspell.sources.storage import latest_version, next_version_path, read_marker, write_marker
+from dryspell.sources.storage import batch_marker, latest_version, next_version_path, read_marker, write_marker
 
 UPDATE_SCHEMA = T.StructType(
     [T.StructField("delivery", T.IntegerType()), T.StructField("received_at", T.TimestampType())]
@@ -40,28 +40,10 @@ UPDATE_SCHEMA = T.StructType(
 )
 
 
-def _batch_marker(root: str, batch_id: int) -> str:
-    return f"{root}/_batches/{batch_id:012d}"
-
-
-def _already_applied(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return read_marker(spark, _batch_marker(root, batch_id)) is not None
-
-
-def fold_batch(spark: SparkSession, batch: DataFrame, tier_root: str) -> str | None:
-    """Fold one micro-batch of delivery rows into the updates tier; returns the new version's path."""
-    current = latest_version(spark, tier_root)
-    tier = spark.read.parquet(current[1]) if current else None
-    _, path = next_version_path(spark, tier_root)
-    write_dataset(fold_delivery(tier, batch), path)
-    return path
-
-
 def _delivery_stream(spark: SparkSession, inbox: str, schema: T.StructType) -> DataFrame:
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
         .parquet(inbox)
     )
 
@@ -71,15 +53,15 @@ def stream_deltas(spark: SparkSession, inbox: str, tier_root: str, checkpoint: s
     """Apply every delivery file present in ``inbox`` to the updates tier, then stop.
 
     Runs with ``availableNow``: each run processes the files that arrived
-    since the last one (from ``checkpoint``) and returns the newest tier
-    version. Schedule it whenever deliveries arrive.
+    since the last one (from ``checkpoint``), writes one tier version for each
+    delivery among them, and returns the newest. Schedule it whenever deliveries arrive.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(spark, tier_root, batch_id):
-            return
-        path = fold_batch(spark, batch.select(*OBS_COLUMNS, "delivery"), tier_root)
-        write_marker(spark, _batch_marker(tier_root, batch_id), path or "")
+        marker = batch_marker(spark, tier_root, checkpoint, batch_id)
+        if read_marker(spark, marker) is None:
+            path = apply_deliveries(spark, batch.select(*OBS_COLUMNS, "delivery"), tier_root)
+            write_marker(spark, marker, path or "")
 
     q = (
         _delivery_stream(spark, inbox, schema).writeStream.foreachBatch(apply)
@@ -122,31 +104,45 @@ def zone_month_means(current: DataFrame, weights: DataFrame, product="CHIRPS", s
     ).select(F.col("zone_id").cast("int"), "month", "value", "cell_count")
 
 
+def _monthly_rainfall(obs: DataFrame, months=None) -> DataFrame:
+    """Monthly satellite rainfall of every product, whose rows can replace each other: the key has no product."""
+    rows = obs.where((F.col("source") == "SAT_RAW") & var_is("var", "precip") & is_monthly("freq"))
+    return rows if months is None else rows.where(in_months("date", months))
+
+
+def _one_per_key(base: DataFrame) -> DataFrame:
+    """Base rows reduced to one per key, the largest finite value of repeated ones."""
+    return fold_delivery(None, base.withColumn("delivery", F.lit(0))).select(*OBS_COLUMNS)
+
+
 def stream_zone_means(spark: SparkSession, base: DataFrame, cells: DataFrame, zone_weights: DataFrame,
                       inbox: str, root: str, checkpoint: str, schema: T.StructType = UPDATE_SCHEMA) -> str:
     """Keep the zone-month precipitation table current while deliveries stream in.
 
-    The first run computes the table from the base. Each micro-batch folds
-    its rows into the updates tier, then recomputes only the months the
-    batch touched (from base + tier, updates winning) and writes the table
-    with those months replaced as the next version.
+    The first run computes the table from the base, one row per key. Each
+    micro-batch folds its deliveries into the updates tier, then recomputes
+    only the months with a key the batch touched, whatever the product (from
+    base + tier, updates winning), and writes the table with those months
+    replaced as the next version.
     """
     weights = cell_weights(cells, zone_weights)
     tier_root, table_root = f"{root}/updates", f"{root}/zone_means"
     if latest_version(spark, table_root) is None:
         _, p = next_version_path(spark, table_root)
-        write_dataset(zone_month_means(base, weights), p)
+        write_dataset(zone_month_means(_one_per_key(_monthly_rainfall(base)), weights), p)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _already_applied(spark, table_root, batch_id):
+        marker = batch_marker(spark, table_root, checkpoint, batch_id)
+        if read_marker(spark, marker) is not None:
             return
         rows = batch.select(*OBS_COLUMNS, "delivery")
-        tier_path = fold_batch(spark, rows, tier_root)
+        tier_path = apply_deliveries(spark, rows, tier_root)
+        if tier_path is None:
+            return
         # The months a delivery touches: a short list (one per calendar month at most).
-        touched = sorted(r[0] for r in rows.where(
-            (F.col("ds") == "CHIRPS") & (F.col("source") == "SAT_RAW") & var_is("var", "precip") & is_monthly("freq")
-        ).select(month_start("date").alias("month")).distinct().collect())
-        current = current_view(base, spark.read.parquet(tier_path))
+        touched = sorted(r[0] for r in _monthly_rainfall(rows).select(month_start("date").alias("month")).distinct().collect())
+        current = current_view(_one_per_key(_monthly_rainfall(base, touched)),
+                               _monthly_rainfall(spark.read.parquet(tier_path), touched))
         fresh = zone_month_means(current, weights, months=touched)
         previous = spark.read.parquet(latest_version(spark, table_root)[1])
         stale = F.col("month").isin(*touched) if touched else F.lit(False)
@@ -155,7 +151,7 @@ def stream_zone_means(spark: SparkSession, base: DataFrame, cells: DataFrame, zo
         )
         _, p = next_version_path(spark, table_root)
         write_dataset(table, p)
-        write_marker(spark, _batch_marker(table_root, batch_id), p)
+        write_marker(spark, marker, p)
 
     q = (
         _delivery_stream(spark, inbox, schema).writeStream.foreachBatch(apply)

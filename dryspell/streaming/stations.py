@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from dryspell.plans.stations import STATION_COLUMNS, dedup_station_rows, normalize_station_rows
 from dryspell.plans.upkeep import write_dataset
-from dryspell.sources.storage import latest_version, next_version_path, read_marker, write_marker
+from dryspell.sources.storage import batch_marker, latest_version, next_version_path, read_marker, write_marker
 
 STATION_FILE_SCHEMA = T.StructType(
     [
@@ -31,7 +31,7 @@ def stream_station_files(spark: SparkSession, inbox: str, root: str, checkpoint:
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{root}/_batches/{batch_id:012d}"
+        marker = batch_marker(spark, root, checkpoint, batch_id)
         if read_marker(spark, marker) is not None:
             return
         rows = normalize_station_rows(batch)

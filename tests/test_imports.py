@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import subprocess
 import sys
 
+IMPORT_ALL = """
+import importlib, pkgutil, sys
 import dryspell
+names = [m.name for m in pkgutil.walk_packages(dryspell.__path__, "dryspell.")]
+for name in names:
+    importlib.import_module(name)
+assert len(names) >= 25
+assert not {m.partition(".")[0] for m in sys.modules} & {"_checks", "__spark_entry__"}
+"""
 
 
 def test_every_module_imports_without_checks():
-    names = [m.name for m in pkgutil.walk_packages(dryspell.__path__, "dryspell.")]
-    for name in names:
-        importlib.import_module(name)
-    assert len(names) >= 25
-    assert not any(m == "_checks" or m.startswith("_checks.") or m == "__spark_entry__" for m in sys.modules)
+    subprocess.run([sys.executable, "-c", IMPORT_ALL], check=True, timeout=120)

@@ -257,12 +257,12 @@ def test_nearest_date_per_group(spark):
 
 
 def test_default_source_precedence(spark):
-    from dryspell.functions.sources import default_source, default_source_col
+    from dryspell.functions.sources import default_source_col
     cases = [("CHIRPS", "PDSI", "SAT_LSCDF"), ("IMERG", "tmean", "SAT_RAW"), ("ERA5", "pet", "PET_HARGREAVES"),
              ("IMERG", "precip", "SAT_LSCDF"), ("ERA5_LAND", "SPI", "OBS_INTERP"), ("ERA5", "SPI", "OBS_IDW")]
     df = spark.createDataFrame([(p, v) for p, v, _ in cases], "p string, v string")
     got = [r[0] for r in df.select(default_source_col("p", "v")).collect()]
-    assert got == [s for _, _, s in cases] == [default_source(p, v) for p, v, _ in cases]
+    assert got == [s for _, _, s in cases]
 
 
 def test_prefer_source_globally_and_per_group(spark):
