@@ -15,7 +15,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[*]", conf={"spark.sql.shuffle.partitions": "8"})
+    s = build_session("local[*]", conf={"spark.sql.shuffle.partitions": "8", "spark.sql.maxMetadataStringLength": "1000"})
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dryspell-tests-"))
     yield s

@@ -15,7 +15,7 @@ def plan_text(df) -> str:
 def test_index_filters_reach_the_parquet_scan(spark, sf001):
     p = plan_text(history.cell_series(spark, sf001))
     pushed = p.split("PushedFilters: [", 1)[1].split("]", 1)[0]
-    for f in ("EqualTo(ds,CHIRPS)", "EqualTo(scale,3)", "IsNotNull(cell_id)"):
+    for f in ("EqualTo(ds,CHIRPS)", "EqualTo(scale,3)", "EqualTo(freq,M)", "IsNotNull(cell_id)"):
         assert f in pushed
     assert "ReadSchema: struct<ds:string,freq:string,date:timestamp,cell_id:string,var:string,source:string,scale:int" in p
     assert "elevation" not in p.split("ReadSchema:", 1)[1].split("\n", 1)[0]
