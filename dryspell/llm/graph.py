@@ -23,18 +23,27 @@ def components(links: DataFrame) -> DataFrame:
     links, before = reliable_checkpoint(links), None
     size = links.count()
     while True:
-        # Few links in many partitions would make every shuffle below write many small files.
+        # As many tasks as the links need. What fits one task is grouped and joined there, without a shuffle.
         links = links.coalesce(1 + size // _LINKS_A_TASK)
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = both_ways(links)
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = reliable_checkpoint(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
+        links = reliable_checkpoint(_each(large.join(low, "a"), ("a", "low"), ("b", "low")).where("a <> b").distinct())
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             break
         before, size = state, state[0]
-    roots = links.select(F.col("b").alias("node")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        roots.withColumn("component", F.col("node")))
+    # The links are stars now: each larger node once, with its component, and the component's own node.
+    return _each(links, ("a", "b"), ("b", "b")).distinct().toDF("node", "component")
+
+
+def _each(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Each of ``pairs`` of columns of every row, as a row (a, b) of its own; unlike a union, it keeps the partitions."""
+    both = F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in pairs])
+    return rows.select(F.explode(both).alias("link")).select("link.*")
+
+
+def both_ways(links: DataFrame) -> DataFrame:
+    """Every link (a, b) and its reverse."""
+    return _each(links, ("a", "b"), ("b", "a"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.llm.graph import components
+from dryspell.llm.graph import both_ways, components
 from dryspell.llm.hashing import chunks, mix, run_hash, running, word_hashes
 from dryspell.sources.storage import reliable_checkpoint
 
@@ -26,6 +26,9 @@ COMMON = 1 / 3
 #: to it has at least 38 % of these, and so one of the smallest 16 in 99.96 % of cases. Others use all of them.
 _FAR, _FEW = 0.6, 16
 
+#: Pairs, each with up to some hundred shingles, whose groups one task forms with ease.
+_PAIRS_A_TASK = 20_000
+
 #: Document frequencies are counted by the shingles' hashes, modulo this.
 _SLOTS, _PARTS = 1 << 18, 16
 
@@ -191,23 +194,25 @@ def text_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     pairs = reliable_checkpoint(_compared(members.join(ranks, "text_id")))
     texts = reliable_checkpoint(docs.select("text_id", "text").join(ranks, "text_id", "left_semi")
                                 .groupBy("text_id").agg(F.any_value("text").alias("text")))
-    judged, groups = None, pairs.limit(0).toDF("node", "component")
+    judged, compared, groups = None, 0, pairs.limit(0).toDF("node", "component")
     while not pairs.isEmpty():
         with_texts = (pairs.join(texts.select("text_id", F.col("text").alias("text_a")), "text_id")
                       .join(texts.select(F.col("text_id").alias("leader"), F.col("text").alias("text_b")), "leader")
                       .select(F.col("text_id").alias("a"), F.col("leader").alias("b"), "text_a", "text_b"))
         more = reliable_checkpoint(compare(with_texts, idf))
-        judged = more if judged is None else judged.unionByName(more)
-        if more.where(F.col("similarity") >= similarity).isEmpty():
+        n, linked = more.agg(F.count("*"), F.count_if(F.col("similarity") >= similarity)).first()
+        judged, compared = more if judged is None else judged.unionByName(more), compared + n
+        if not linked:
             break
         groups = components(judged.where(F.col("similarity") >= similarity).select("a", "b"))
-        fresh = _compared(judged.select(F.explode("own").alias("own"), "b", F.col("a").alias("text_id"), F.col("similarity").alias("rank"))
+        # As many tasks as the pairs need; what fits one task is grouped and joined there, without a shuffle.
+        known = judged.coalesce(1 + compared // _PAIRS_A_TASK)
+        fresh = _compared(known.select(F.explode("own").alias("own"), "b", F.col("a").alias("text_id"), F.col("similarity").alias("rank"))
                           .select(F.xxhash64("b", "own").alias("key"), "text_id", "rank"))
         a, b = (groups.select(F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in ("text_id", "leader"))
         apart = ~F.coalesce(F.col("of_text_id") == F.col("of_leader"), F.lit(False))
         fresh = fresh.join(a, "text_id", "left").join(b, "leader", "left").where(apart).select("text_id", "leader")
-        done = judged.select(F.col("a").alias("text_id"), F.col("b").alias("leader"))
-        done = done.unionByName(done.select(F.col("leader").alias("text_id"), F.col("text_id").alias("leader")))
+        done = both_ways(known.select("a", "b")).toDF("text_id", "leader")
         pairs = reliable_checkpoint(fresh.join(done, ["text_id", "leader"], "left_anti"))
     return groups
 
