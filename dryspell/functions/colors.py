@@ -50,13 +50,28 @@ def ramp_color(value, lo, hi) -> Column:
     return F.when(v.isNull() | lo.isNull() | hi.isNull() | (hi == lo), F.lit(MISSING_COLOR)).otherwise(color)
 
 
-def precip_ramp_color(value, lo, hi) -> Column:
-    """Min-max scaled red-to-blue rainfall colour, each channel truncated; grey when missing or lo == hi."""
+def precip_ramp_color(value, lo, hi, constant: float | None = None) -> Column:
+    """Min-max scaled red-to-blue rainfall colour, each channel truncated; grey when missing.
+
+    Where lo == hi, the colour is the one at ``constant`` of the ramp (0 to 1), or grey without it.
+    """
     v, lo, hi = col_of(value), col_of(lo), col_of(hi)
-    t = F.least(F.greatest((v - lo) / (hi - lo), F.lit(0.0)), F.lit(1.0))
+    t = F.when(hi == lo, F.lit(constant)).otherwise(F.least(F.greatest((v - lo) / (hi - lo), F.lit(0.0)), F.lit(1.0)))
     (r0, g0, b0), (r1, g1, b1) = PRECIP_RAMP
     ch = [F.floor(F.lit(a) + F.lit(b - a) * t) for a, b in ((r0, r1), (g0, g1), (b0, b1))]
-    return F.when(v.isNull() | lo.isNull() | hi.isNull() | (hi == lo), F.lit(MISSING_COLOR)).otherwise(_hex(*ch))
+    return F.when(v.isNull() | t.isNull(), F.lit(MISSING_COLOR)).otherwise(_hex(*ch))
+
+
+def normal_color(value, lo, hi) -> Column:
+    """Colour of normal rainfall between a map's extremes, wet teal over green to dry orange; channels rounded.
+
+    A map of equal values has the colour halfway.
+    """
+    x = F.when(col_of(hi) == col_of(lo), 0.5).otherwise(1 - (col_of(value) - col_of(lo)) / (col_of(hi) - col_of(lo)))
+    red = F.when(x < 0.66, 180 * x / 0.66).otherwise(180 + 60 * (x - 0.66) / 0.34)
+    green = F.when(x < 0.33, 120 + 110 * x / 0.33).otherwise(230.0)
+    blue = F.when(x < 0.5, 230.0).otherwise(230 - 360 * (x - 0.5))
+    return _hex(*[F.floor(c + 0.5) for c in (red, green, blue)])
 
 
 def diverging_color(value, magnitude) -> Column:
