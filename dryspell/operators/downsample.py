@@ -90,7 +90,7 @@ def minmax_runs(df: DataFrame, by: str, order, value: str, buckets: int) -> Data
     return lo_rows.unionByName(hi_rows).dropDuplicates([by, "pos"])
 
 
-# ---------------------------------------------------------------- LTTB for series of any length
+# ---------------------------------------------------------------- LTTB
 
 
 def hull_boundary(x: np.ndarray, y: np.ndarray, rel_tol: float = 1e-9) -> np.ndarray:
@@ -194,27 +194,11 @@ def _bucket_hulls(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.iloc[np.concatenate(keep)] if keep else pdf
 
 
-# Longest series downsampled in a single pass inside one task (about 24 MB of points).
-SINGLE_PASS_MAX = 1_000_000
-
-
-def _single_pass(threshold: int):
-    def pick(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_x", "_y"], kind="mergesort").reset_index(drop=True)
-        idx = lttb_indices(pdf["_x"].to_numpy(dtype=np.float64), pdf["_y"].to_numpy(dtype=np.float64), threshold)
-        return pdf.iloc[idx]
-
-    return pick
-
-
-def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int, chunk: int = 200_000,
-         single_pass_max: int = SINGLE_PASS_MAX) -> DataFrame:
+def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int, chunk: int = 200_000) -> DataFrame:
     """Per ``by`` group, the points kept by Largest-Triangle-Three-Buckets, exactly as :func:`lttb_indices`.
 
-    Series of at most ``threshold`` points pass through. Series of up to
-    ``single_pass_max`` points (a size counted first, so the bound is proven)
-    run the single pass in one task. For longer ones no
-    task holds a whole series: positions come from :func:`series_positions`;
+    Series of at most ``threshold`` points pass through. No task holds a
+    whole series: positions come from :func:`series_positions`;
     bucket means are aggregates; each bucket is reduced, in parallel and in
     chunks, to the boundary of its convex hull (a triangle's area against
     fixed neighbours is the absolute value of a linear function, maximised
@@ -226,18 +210,9 @@ def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int, chunk: int = 20
     xt = dict(df.dtypes)[x]
     xs = F.unix_micros(F.col(x)).cast("double") / F.lit(1e6) if xt.startswith("timestamp") else F.col(x).cast("double")
     pts = df.select(by, x, y).withColumn("_x", xs).withColumn("_y", F.col(y).cast("double"))
-    sizes = pts.groupBy(by).agg(F.count("*").alias("_n"))
-    pts = pts.join(broadcast_if_small(sizes), by)
-    short = pts.where(F.col("_n") <= threshold).select(by, x, y)
-    mid = pts.where((F.col("_n") > threshold) & (F.col("_n") <= single_pass_max)).select(by, x, y, "_x", "_y")
-    mid_out = mid.groupBy(by).applyInPandas(_single_pass(threshold), mid.schema).select(by, x, y)
-    out = short.unionByName(mid_out)
-    longest = sizes.agg(F.max("_n")).first()[0] or 0
-    if longest <= max(threshold, single_pass_max):
-        return out
-    huge = pts.where(F.col("_n") > max(threshold, single_pass_max)).drop("_n")
-    pos = series_positions(huge, by, [F.col(x), F.col(y)])
-    long = pos
+    pos = series_positions(pts, by, [F.col(x), F.col(y)])
+    short = pos.where(F.col("_n") <= threshold).select(by, x, y)
+    long = pos.where(F.col("_n") > threshold)
     long = long.withColumn(
         "_b",
         F.when(F.col("pos") == 0, F.lit(-1).cast("bigint"))
@@ -263,4 +238,4 @@ def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int, chunk: int = 20
     cand = stage2.unionByName(ends).join(nxt, [by, "_b"], "left")
     out_schema = cand.schema
     picked = cand.groupBy(by).applyInPandas(_pick_candidates(threshold), out_schema)
-    return out.unionByName(picked.select(by, x, y))
+    return short.unionByName(picked.select(by, x, y))

@@ -2,8 +2,8 @@
 
 A side is broadcast only when its size is known to be small: first from the
 optimizer's size estimate (an upper bound computed from file sizes through
-filters and aggregates, no job needed), else by counting, with a bounded
-read, that it holds at most ``max_rows`` rows. A larger side is left to
+filters and aggregates, no job needed), else by counting that it holds at
+most ``max_rows`` rows. A larger side is left to
 Spark's shuffle joins, which adaptive execution may still turn into a
 broadcast at run time once the real size is measured.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (zones, cells, weights, stations, targets) broadcast by hint.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 # Largest optimizer size estimate broadcast without counting (Spark's own default threshold).
 MAX_ESTIMATED_BYTES = 10 * 1024 * 1024
 
@@ -27,15 +27,10 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                        max_bytes: int = MAX_ESTIMATED_BYTES) -> DataFrame:
     """``broadcast(df)`` when its estimated size or its row count is within bounds, else ``df`` unchanged."""
     est = estimated_bytes(df)
     if est is not None and est <= max_bytes:
         return F.broadcast(df)
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -167,7 +167,7 @@ def test_lttb_per_group_on_spark(spark):
     rng = np.random.default_rng(3)
     rows = [("a", float(i), float(v)) for i, v in enumerate(rng.normal(size=200))] + [("b", 0.0, 1.0), ("b", 1.0, 2.0)]
     df = spark.createDataFrame(rows, "g string, x double, y double")
-    out = lttb(df, "g", "x", "y", 20, single_pass_max=0).collect()
+    out = lttb(df, "g", "x", "y", 20).collect()
     a = sorted(r.x for r in out if r.g == "a")
     ys = [v for _, _, v in rows[:200]]
     assert a == [float(i) for i in _lttb_brute([float(i) for i in range(200)], ys, 20)]
@@ -201,10 +201,9 @@ def test_distributed_lttb_matches_single_pass(spark, n, t, chunk):
     order = np.lexsort((ys, xs))
     keep = lttb_indices(xs[order], ys[order], t)
     want = sorted((float(xs[order][i]), float(ys[order][i])) for i in keep)
-    for single_pass_max in (0, 10**6):
-        out = lttb(df, "g", "x", "y", t, chunk=chunk, single_pass_max=single_pass_max).collect()
-        assert sorted((r.x, r.y) for r in out if r.g == "a") == want
-        assert sorted((r.x, r.y) for r in out if r.g == "b") == [(1.0, 2.0)]
+    out = lttb(df, "g", "x", "y", t, chunk=chunk).collect()
+    assert sorted((r.x, r.y) for r in out if r.g == "a") == want
+    assert sorted((r.x, r.y) for r in out if r.g == "b") == [(1.0, 2.0)]
 
 
 def test_make_grid_centres_and_ids(spark):
