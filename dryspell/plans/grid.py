@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -77,15 +79,18 @@ def infer_resolution(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def make_grid(spark: SparkSession, min_lon: float, min_lat: float, max_lon: float, max_lat: float,
               resolution: float) -> DataFrame:
-    """Regular mesh over a box: every cell's column, row, centre, edges and id (``spark.range`` arithmetic)."""
-    nx = int(round((max_lon - min_lon) / resolution)) + 1
-    ny = int(round((max_lat - min_lat) / resolution)) + 1
+    """Regular mesh over a box: every cell's column, row, centre, edges and id (``spark.range`` arithmetic).
+
+    Cells start at the box's south-west corner. Only where a side isn't a
+    multiple of ``resolution`` does the last column or row reach beyond it.
+    """
+    nx, ny = (max(0, math.ceil(side / resolution - 1e-6)) for side in (max_lon - min_lon, max_lat - min_lat))
     half = resolution / 2
     g = spark.range(nx * ny).select(
         (F.col("id") % nx).alias("ix"), F.floor(F.col("id") / nx).alias("iy")
     ).select(
-        "ix", "iy", (F.lit(min_lon) + F.col("ix") * F.lit(resolution)).alias("lon"),
-        (F.lit(min_lat) + F.col("iy") * F.lit(resolution)).alias("lat"),
+        "ix", "iy", (F.lit(min_lon + half) + F.col("ix") * F.lit(resolution)).alias("lon"),
+        (F.lit(min_lat + half) + F.col("iy") * F.lit(resolution)).alias("lat"),
     )
     return g.select(
         "ix", "iy", cell_id_of("lon", "lat").alias("cell_id"), "lon", "lat",

@@ -209,10 +209,12 @@ def test_distributed_lttb_matches_single_pass(spark, n, t, chunk):
 def test_make_grid_centres_and_ids(spark):
     from dryspell.plans.grid import make_grid
     g = make_grid(spark, -74.1, 4.0, -74.0, 4.1, 0.05).collect()
-    assert len(g) == 9
-    assert {r.cell_id for r in g} >= {"-74.100000_4.000000", "-74.000000_4.100000"}
-    r = [x for x in g if x.ix == 1 and x.iy == 1][0]
-    assert r.min_lon == pytest.approx(-74.075) and r.max_lat == pytest.approx(4.075)
+    assert {r.cell_id for r in g} == {
+        "-74.075000_4.025000", "-74.025000_4.025000", "-74.075000_4.075000", "-74.025000_4.075000"}
+    assert min(r.min_lon for r in g) == pytest.approx(-74.1) and max(r.max_lon for r in g) == pytest.approx(-74.0)
+    assert min(r.min_lat for r in g) == pytest.approx(4.0) and max(r.max_lat for r in g) == pytest.approx(4.1)
+    # A side of two and a half cells takes three.
+    assert make_grid(spark, 0.0, 0.0, 0.25, 0.1, 0.1).count() == 3
 
 
 def test_select_frequency_prefers_request_then_single_then_daily(spark):
