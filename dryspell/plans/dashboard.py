@@ -24,10 +24,20 @@ def _points(spark, lake_dir):
     return read_table(spark, lake_dir, "dashboard_points")
 
 
-def _long(df: DataFrame, cols, keep=()) -> DataFrame:
-    """One row per input row and numeric column: (keep..., column, v) with v finite or NULL."""
+def _long(df: DataFrame, cols) -> DataFrame:
+    """One row per input row and numeric column: (column, v) with v finite or NULL."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), finite(c).alias("v")) for c in cols])
-    return df.select(*keep, F.explode(pairs).alias("_p")).select(*keep, "_p.column", "_p.v")
+    return df.select(F.explode(pairs).alias("_p")).select("_p.column", "_p.v")
+
+
+def _column_stats(df: DataFrame, keys, cols, stats) -> DataFrame:
+    """One row per group and numeric column: (keys..., column, ``stats`` of its finite values).
+
+    ``stats`` maps names to aggregates of a column. All columns are aggregated
+    in one pass over the rows; only the groups' results are unpivoted.
+    """
+    per_column = [F.struct(F.lit(c).alias("column"), *[f(finite(c)).alias(n) for n, f in stats.items()]) for c in cols]
+    return df.groupBy(*keys).agg(F.array(*per_column).alias("_s")).select(*keys, F.explode("_s").alias("_s")).select(*keys, "_s.*")
 
 
 # ---------------------------------------------------------------- selections
@@ -80,11 +90,8 @@ def tile_points(spark: SparkSession, lake_dir: str) -> DataFrame:
 def daily_rollups(df: DataFrame, cols=NUMERIC_COLUMNS) -> DataFrame:
     """Per UTC day, region and numeric column: n, mean, min, max, sample std (NULL for one value)."""
     rows = df.where(F.col("date").isNotNull() & F.col("region_id").isNotNull()).withColumn("day", F.to_date("date"))
-    long = _long(rows, cols, keep=("day", "region_id")).where(F.col("v").isNotNull())
-    return long.groupBy("day", "region_id", "column").agg(
-        F.count("v").alias("n"), F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"),
-        F.stddev_samp("v").alias("std"),
-    )
+    stats = {"n": F.count, "mean": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp}
+    return _column_stats(rows, ("day", "region_id"), cols, stats).where(F.col("n") > 0)
 
 
 def daily_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -94,10 +101,8 @@ def daily_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def region_rollups(df: DataFrame, cols=NUMERIC_COLUMNS) -> DataFrame:
     """Per region and numeric column: count, mean, min, max of finite values."""
-    long = _long(df.where(F.col("region_id").isNotNull()), cols, keep=("region_id",)).where(F.col("v").isNotNull())
-    return long.groupBy("region_id", "column").agg(
-        F.count("v").alias("count"), F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max")
-    )
+    stats = {"count": F.count, "mean": F.avg, "min": F.min, "max": F.max}
+    return _column_stats(df.where(F.col("region_id").isNotNull()), ("region_id",), cols, stats).where(F.col("count") > 0)
 
 
 def region_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -125,13 +130,11 @@ def grid_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def numeric_profile(df: DataFrame, cols=PROFILE_COLUMNS) -> DataFrame:
     """Per numeric column over finite values: mean, exact median, min, max, sample std, missing, total."""
-    long = _long(df, cols)
-    stats = long.groupBy("column").agg(
-        F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"),
-        F.stddev_samp("v").alias("std"), F.count_if(F.col("v").isNull()).alias("missing"),
-        F.count("*").alias("total"),
-    )
-    med = exact_median(long, "column", "v").select("column", "median")
+    stats = _column_stats(df, (), cols, {
+        "mean": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp,
+        "missing": lambda v: F.count_if(v.isNull()), "total": lambda v: F.count("*"),
+    }).where(F.col("total") > 0)
+    med = exact_median(_long(df, cols), "column", "v").select("column", "median")
     return stats.join(med, "column", "left").select(
         "column", "mean", "median", "min", "max", "std", "missing", "total"
     )

@@ -337,11 +337,14 @@ def issue_catalogue(fc: DataFrame) -> DataFrame:
     The rank is a window over the per-issue aggregate, one row per monthly
     issue, so its single partition stays small.
     """
-    per = fc.groupBy("issued_at").agg(
-        F.count("*").alias("rows"),
-        F.countDistinct("cell_id").alias("cells"),
-        F.countDistinct("var").alias("variables"),
-        F.countDistinct("horizon").alias("horizons"),
+    # One row per cell first, with its few variables and horizons: rows needn't be copied for each distinct count.
+    cells = fc.groupBy("issued_at", "cell_id").agg(
+        F.count("*").alias("n"), *[F.sort_array(F.collect_set(c)).alias(c) for c in ("var", "horizon")])
+    per = cells.groupBy("issued_at").agg(
+        F.sum("n").alias("rows"),
+        F.count("cell_id").alias("cells"),
+        *[F.size(F.array_distinct(F.flatten(F.collect_set(c)))).cast("long").alias(name)
+          for c, name in (("var", "variables"), ("horizon", "horizons"))],
     )
     ranked = per.withColumn("rank", F.row_number().over(Window.orderBy(F.col("issued_at").desc())))
     return ranked.select("issued_at", "rows", "cells", "variables", "horizons", F.col("rank").cast("int"),
