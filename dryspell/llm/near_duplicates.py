@@ -181,8 +181,8 @@ def text_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     text that shares most bands with others. Two texts that are alike but unlike
     the leader share shingles that it lacks, so these are the keys of the next
     groups. There the text nearest to the last leader leads: among edited copies
-    of one text, that is the original. It ends when a round of comparisons finds
-    no link, or no new pair is left. Texts already connected aren't compared again.
+    of one text, that is the original. It ends when no new pair is left. Texts
+    already connected aren't compared again.
     """
     idf = shingle_weights(docs)
     drawn = reliable_checkpoint(band_keys(docs, idf).groupBy("text_id").agg(F.any_value("bands").alias("bands")))
@@ -200,10 +200,7 @@ def text_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                       .join(texts.select(F.col("text_id").alias("leader"), F.col("text").alias("text_b")), "leader")
                       .select(F.col("text_id").alias("a"), F.col("leader").alias("b"), "text_a", "text_b"))
         more = reliable_checkpoint(compare(with_texts, idf))
-        n, linked = more.agg(F.count("*"), F.count_if(F.col("similarity") >= similarity)).first()
-        judged, compared = more if judged is None else judged.unionByName(more), compared + n
-        if not linked:
-            break
+        judged, compared = more if judged is None else judged.unionByName(more), compared + more.count()
         groups = components(judged.where(F.col("similarity") >= similarity).select("a", "b"))
         # As many tasks as the pairs need; what fits one task is grouped and joined there, without a shuffle.
         known = judged.coalesce(1 + compared // _PAIRS_A_TASK)

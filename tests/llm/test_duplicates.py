@@ -81,6 +81,18 @@ def test_copies_and_near_copies_share_a_class(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_of_a_form_are_found_without_other_links(spark):
+    """The two last letters are each compared with an unlike one first, and nothing else in the table is alike."""
+    rng = random.Random(41)
+    form = prose(rng, 300).split()
+    letter = " ".join(form[:265]) + " " + prose(rng, 35)
+    texts = [" ".join(form), *(" ".join(form[:200]) + " " + prose(rng, 60) + " ".join(form[260:]) for _ in range(4)),
+             edited(rng, letter, 2), edited(rng, letter, 2)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+
+
 def test_samples_agree_as_often_as_sets_are_alike():
     import numpy as np
     rng = np.random.default_rng(3)
