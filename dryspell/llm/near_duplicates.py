@@ -22,12 +22,14 @@ BANDS, ROWS = 10, 3
 #: of one text may make up as much as that, and their words must not lose weight against the edits.
 COMMON = 1 / 3
 
-#: A text less like its leader than this is looked up by a few of its own shingles: any text that is alike enough
-#: to it has at least 38 % of these, and so one of the smallest 16 in 99.96 % of cases. Others use all of them.
-_FAR, _FEW = 0.6, 16
+#: Each time the texts of a band get new leaders, they get so many times as many.
+_MORE = 8
 
-#: Pairs, each with up to some hundred shingles, whose groups one task forms with ease.
-_PAIRS_A_TASK = 20_000
+#: Members of bands that one task groups with ease.
+_MEMBERS_A_TASK = 100_000
+
+#: Weights are sums of 32-bit numbers; similarities that follow from them may be off by less than this.
+_ROUNDING = 1e-3
 
 #: Document frequencies are counted by the shingles' hashes, modulo this.
 _SLOTS, _PARTS = 1 << 18, 16
@@ -122,23 +124,25 @@ def sample(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def band_keys(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """text_id and band keys of every document's text; no keys for texts without words."""
+    """text_id, band keys and total weight of every document's text; no keys for texts without words."""
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in chunks(_texts(batch.column(1))):
-                keys = [sample(s, _weigh(s, n, shared.value)).view(np.int64) if len(s) else None for s, n in _shingles(texts)]
+                weighed = [(s, _weigh(s, n, shared.value)) for s, n in _shingles(texts)]
+                keys = [sample(s, w).view(np.int64) if len(s) else None for s, w in weighed]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, len(texts)), pa.array(keys, pa.list_(pa.int64()))], names=["text_id", "bands"])
+                    [batch.column(0).slice(done, len(texts)), pa.array(keys, pa.list_(pa.int64())),
+                     pa.array([float(w.sum()) for _, w in weighed], pa.float64())], names=["text_id", "bands", "weight"])
                 done += len(texts)
 
-    return docs.select("text_id", "text").mapInArrow(draw, "text_id string, bands array<long>")
+    return docs.select("text_id", "text").mapInArrow(draw, "text_id string, bands array<long>, weight double")
 
 
 def compare(pairs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Weighted Jaccard similarity of each pair (a, b, text_a, text_b), and shingles of a that b lacks: a, b, similarity, own."""
+    """Weighted Jaccard similarity of each pair (a, b, text_a, text_b): a, b, similarity."""
     shared = pairs.sparkSession.sparkContext.broadcast(idf)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,69 +153,86 @@ def compare(pairs: DataFrame, idf: np.ndarray) -> DataFrame:
                 for name in ("text_a", "text_b"):
                     column = batch.column(batch.schema.names.index(name))
                     sets.append([x for texts in chunks(_texts(column)) for x in _shingles(texts)])
-                likeness, own = [], []
+                likeness = []
                 for (a, n), (b, m) in zip(*sets, strict=True):
                     wa, wb = _weigh(a, n, shared.value), _weigh(b, m, shared.value)
                     _, ia, ib = np.intersect1d(a, b, assume_unique=True, return_indices=True)
                     both = float(np.minimum(wa[ia], wb[ib]).sum())
                     likeness.append(both / max(float(wa.sum()) + float(wb.sum()) - both, 1e-9))
-                    own.append(np.delete(a, ia)[:_FEW if likeness[-1] < _FAR else None].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(batch.schema.names.index(c)) for c in "ab"), pa.array(likeness), pa.array(own, pa.list_(pa.int64()))],
-                    names=["a", "b", "similarity", "own"])
+                    [*(batch.column(batch.schema.names.index(c)) for c in "ab"), pa.array(likeness, pa.float64())],
+                    names=["a", "b", "similarity"])
 
-    return pairs.mapInArrow(judge, "a string, b string, similarity double, own array<long>")
+    return pairs.mapInArrow(judge, "a string, b string, similarity double")
 
 
-def _compared(members: DataFrame) -> DataFrame:
-    """Pairs (text_id, leader) of each key's members with the one of the highest rank, for keys with several.
+def _open_members(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``members`` (key, text_id, weight, rank) of keys whose texts aren't all connected yet, with component and others.
 
-    ``members``: key, text_id, rank.
+    others is the number of texts in the component.
     """
-    leaders = members.groupBy("key").agg(
-        F.max_by("text_id", F.struct("rank", "text_id")).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    return members.join(leaders, "key").where("text_id <> leader").select("text_id", "leader").distinct()
+    if groups is None:
+        placed = members.withColumn("component", F.col("text_id")).withColumn("others", F.lit(1).cast("long"))
+    else:
+        sizes = groups.groupBy("component").agg(F.count("*").alias("others"))
+        placed = (members.join(groups.join(sizes, "component").withColumnRenamed("node", "text_id"), "text_id", "left")
+                  .withColumn("component", F.coalesce("component", "text_id")).na.fill(1, ["others"]))
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(apart.select("key"), "key")
 
 
 def text_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of different texts that pairs with at least that similarity connect: node (a text_id), component.
 
-    ``docs`` has text_id and text. Texts with a band in common are candidates.
-    Each group of candidates is compared with its leader only, at first the
-    text that shares most bands with others. Two texts that are alike but unlike
-    the leader share shingles that it lacks, so these are the keys of the next
-    groups. There the text nearest to the last leader leads: among edited copies
-    of one text, that is the original. It ends when no new pair is left. Texts
-    already connected aren't compared again.
+    ``docs`` has text_id and text. Every two texts with a band in common are
+    compared, unless others connect them already or one weighs too little to be
+    alike. To need few comparisons, the texts of a band first meet a leader, the
+    one that shares most bands with others: among edited copies of one text,
+    that is the original. A leader has then met all others and leaves the band.
+    While texts of different groups are left in it, they get new leaders,
+    ``_MORE`` times as many each time, from the smallest groups first.
     """
     idf = shingle_weights(docs)
-    drawn = reliable_checkpoint(band_keys(docs, idf).groupBy("text_id").agg(F.any_value("bands").alias("bands")))
-    members = drawn.select("text_id", F.posexplode("bands").alias("band", "part")).select(
-        "text_id", F.xxhash64("band", "part").alias("key"))
+    drawn = reliable_checkpoint(band_keys(docs, idf).groupBy("text_id").agg(
+        F.any_value("bands").alias("bands"), F.any_value("weight").alias("weight")))
+    members = drawn.select("text_id", "weight", F.posexplode("bands").alias("band", "part")).select(
+        "text_id", "weight", F.xxhash64("band", "part").alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = reliable_checkpoint(members.join(sizes, "key"))
-    ranks = members.groupBy("text_id").agg(F.sum("size").cast("double").alias("rank"))
-    pairs = reliable_checkpoint(_compared(members.join(ranks, "text_id")))
+    ranks = members.groupBy("text_id").agg(F.sum("size").alias("rank"))
     texts = reliable_checkpoint(docs.select("text_id", "text").join(ranks, "text_id", "left_semi")
                                 .groupBy("text_id").agg(F.any_value("text").alias("text")))
-    judged, compared, groups = None, 0, pairs.limit(0).toDF("node", "component")
-    while not pairs.isEmpty():
+    members = members.drop("size").join(ranks, "text_id")
+    judged, groups, leaders_a_key = None, None, 1
+    while True:
+        members = reliable_checkpoint(_open_members(members, groups))
+        left = members.count()
+        if not left:
+            break
+        # As many tasks as the members need; what fits one task is grouped and joined there, without a shuffle.
+        members = members.coalesce(1 + left // _MEMBERS_A_TASK)
+        part = F.pmod(F.xxhash64("text_id", "key"), F.lit(leaders_a_key))
+        leaders = members.groupBy("key", part.alias("part")).agg(F.max_by(
+            F.struct("text_id", "component", "weight"), F.struct(-F.col("others"), "rank", "text_id")).alias("leader")).drop("part")
+        alike = F.least("weight", "leader.weight") >= (similarity - _ROUNDING) * F.greatest("weight", "leader.weight")
+        pairs = (members.join(leaders, "key").where((F.col("component") != F.col("leader.component")) & alike)
+                 .select("text_id", F.col("leader.text_id").alias("leader"))
+                 .groupBy(F.least("text_id", "leader").alias("low"), F.greatest("text_id", "leader").alias("high"))
+                 .agg(F.min(F.struct("text_id", "leader")).alias("pair")).select("pair.*"))
+        if judged is not None:
+            pairs = pairs.join(both_ways(judged.select("a", "b")).toDF("text_id", "leader"), ["text_id", "leader"], "left_anti")
+        pairs = reliable_checkpoint(pairs)
         with_texts = (pairs.join(texts.select("text_id", F.col("text").alias("text_a")), "text_id")
                       .join(texts.select(F.col("text_id").alias("leader"), F.col("text").alias("text_b")), "leader")
                       .select(F.col("text_id").alias("a"), F.col("leader").alias("b"), "text_a", "text_b"))
         more = reliable_checkpoint(compare(with_texts, idf))
-        judged, compared = more if judged is None else judged.unionByName(more), compared + more.count()
-        groups = components(judged.where(F.col("similarity") >= similarity).select("a", "b"))
-        # As many tasks as the pairs need; what fits one task is grouped and joined there, without a shuffle.
-        known = judged.coalesce(1 + compared // _PAIRS_A_TASK)
-        fresh = _compared(known.select(F.explode("own").alias("own"), "b", F.col("a").alias("text_id"), F.col("similarity").alias("rank"))
-                          .select(F.xxhash64("b", "own").alias("key"), "text_id", "rank"))
-        a, b = (groups.select(F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in ("text_id", "leader"))
-        apart = ~F.coalesce(F.col("of_text_id") == F.col("of_leader"), F.lit(False))
-        fresh = fresh.join(a, "text_id", "left").join(b, "leader", "left").where(apart).select("text_id", "leader")
-        done = both_ways(known.select("a", "b")).toDF("text_id", "leader")
-        pairs = reliable_checkpoint(fresh.join(done, ["text_id", "leader"], "left_anti"))
-    return groups
+        judged = more if judged is None else judged.unionByName(more)
+        if groups is None or not more.where(F.col("similarity") >= similarity).isEmpty():
+            groups = components(judged.where(F.col("similarity") >= similarity).select("a", "b"))
+        met = leaders.select("key", F.col("leader.text_id").alias("text_id"))
+        members = members.join(met, ["key", "text_id"], "left_anti").select("key", "text_id", "weight", "rank")
+        leaders_a_key *= _MORE
+    return groups if groups is not None else drawn.limit(0).select(F.col("text_id").alias("node"), F.col("text_id").alias("component"))
 
 
 def text_id(text: Column) -> Column:

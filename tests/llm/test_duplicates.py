@@ -93,6 +93,19 @@ def test_near_copies_of_a_form_are_found_without_other_links(spark):
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
 
 
+def test_near_copies_of_an_excerpt_meet_beside_longer_texts(spark):
+    rng = random.Random(12)
+    rows, expected = [], {}
+    for first in range(0, 1000, 20):
+        excerpt = prose(rng, 200)
+        longer = prose(rng, 30) + excerpt + prose(rng, 30)
+        texts = [edited(rng, longer, 1) for _ in range(10)] + [edited(rng, excerpt, 2) for _ in range(2)]
+        rows += [(first + i, t, "en", "a", 0) for i, t in enumerate(texts)]
+        expected |= {first + i: first + 10 * (i > 9) for i in range(12)}
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == expected
+
+
 def test_samples_agree_as_often_as_sets_are_alike():
     import numpy as np
     rng = np.random.default_rng(3)
