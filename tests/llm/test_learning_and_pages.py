@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -37,6 +38,18 @@ def test_toxicity_on_held_out_documents(labelled):
     assert np.mean([r.toxic == (r.doc_id % 5 == 0) for r in scored]) > 0.97
 
 
+def test_thresholds_do_not_depend_on_the_size_of_the_sample(spark, monkeypatch):
+    """Each made-up text is its own score: toxic ones from 0.4 to 1, nine times as many others from 0 to 0.6."""
+    rng = random.Random(4)
+    rows = [(i, str(rng.uniform(0.4, 1) if i % 10 == 0 else rng.uniform(0, 0.6)), "en", "a", 0) for i in range(6000)]
+    labels = spark.createDataFrame([(r[0], int(r[0] % 10 == 0)) for r in rows], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "train", lambda *_: SimpleNamespace(score=lambda texts: np.array(texts, float), thresholds={}))
+    for most in (6000, 600):
+        monkeypatch.setattr(toxicity, "CLEAN_SAMPLE", most)
+        model = toxicity.fit_toxicity(spark.createDataFrame(rows, DOCS), labels)
+        assert [model.default_threshold, model.thresholds["en"]] == pytest.approx([0.6, 0.6], abs=0.04)
+
+
 def test_toxicity_of_odd_rows_and_without_labels(spark, labelled):
     docs = spark.createDataFrame(odd_rows(), DOCS)
     for labels in (labelled[1], labelled[1].limit(0)):
