@@ -34,6 +34,9 @@ _ASIDE_NAMES = frozenset(
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+#: Elements that hold the paragraphs of a text.
+_CONTAINERS = frozenset("div section table td th".split())
+
 #: Lines in a window, and lines without text of their own that end a stretch of text.
 _WINDOW = 3
 
@@ -47,8 +50,8 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names) and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The page's text by line, how much of each line counts, and whether it stands in an article element.
+def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, list[int]]:
+    """The page's text by line, how much of each line counts, whether it stands in an article element, and its container.
 
     Text of menus, adverts, forms and the like is a line that counts 0, and so
     are lines that are links only outside articles.
@@ -56,6 +59,8 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     lines: list[str] = []
     counts: list[int] = []
     inside: list[bool] = []
+    containers: list[int] = []
+    around, opened = [("", 0)], dict.fromkeys(_CONTAINERS, 0)
     parts: list[str] = []
     linked = articles = depth = 0
     aside, link = "", False
@@ -68,6 +73,7 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             dead = bool(aside) or (not articles and linked >= len(text) * 0.7)
             counts.append(0 if dead else len(text))
             inside.append(articles > 0)
+            containers.append(around[-1][1])
         parts.clear()
         linked = 0
 
@@ -86,6 +92,15 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             end_line()
         elif tag == "br":
             parts.append(" ")
+        if tag in _CONTAINERS:
+            if not closing:
+                around.append((tag, at))
+                opened[tag] += 1
+            elif opened[tag]:
+                last = ""
+                while last != tag:
+                    last = around.pop()[0]
+                    opened[last] -= 1
         if tag == "a":
             link = not closing
         if tag in ("article", "main"):
@@ -105,7 +120,7 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             aside, depth = tag, 1
     parts.append(html.unescape(page[at:]))
     end_line()
-    return lines, np.array(counts, dtype=np.int64), np.array(inside, dtype=bool)
+    return lines, np.array(counts, dtype=np.int64), np.array(inside, dtype=bool), containers
 
 
 def main_text(page: str | None) -> str:
@@ -114,9 +129,11 @@ def main_text(page: str | None) -> str:
     Text lengths are summed over sliding windows of lines. Where the sum rises
     from nothing is a surge, where it is back at nothing a dive; between them
     lies a stretch. If the page has article elements, only their lines count,
-    and all stretches in them belong to the text; else the longest stretch does.
+    and all stretches in them belong to the text. Else the longest stretch does;
+    neighbours with lines in the same container, between which only asides
+    stand, are one.
     """
-    lines, counts, inside = page_lines(page or "")
+    lines, counts, inside, containers = page_lines(page or "")
     if not len(lines):
         return ""
     if (counts * inside).any():
@@ -127,8 +144,15 @@ def main_text(page: str | None) -> str:
     if not len(surges):
         return ""
     totals = [int(counts[s:d].sum()) for s, d in zip(surges, dives, strict=True)]
-    longest = int(np.argmax(totals))
-    chosen = range(len(surges)) if inside.any() else [longest]
+    chosen = list(range(len(surges)))
+    if not inside.any():
+        held = [{containers[i] for i in range(s, min(d, len(lines))) if counts[i]} for s, d in zip(surges, dives, strict=True)]
+        joined = [[0]]
+        for k in chosen[1:]:
+            if held[k - 1].isdisjoint(held[k]):
+                joined.append([])
+            joined[-1].append(k)
+        chosen = max(joined, key=lambda ks: sum(totals[k] for k in ks))
     return "\n\n".join(lines[i] for k in chosen for i in range(surges[k], min(dives[k], len(lines))) if counts[i])
 
 

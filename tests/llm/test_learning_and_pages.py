@@ -75,6 +75,12 @@ def test_main_text_of_pages(around):
     assert extraction.main_text(PAGE.format(around.format(ARTICLE))) == TEXT
 
 
+def test_a_box_of_several_lines_does_not_end_an_article():
+    box = '<div class="related"><ul><li><a href=x>One</a><li><a href=y>Two</a><li><a href=z>Three</a><li>Four</ul></div>'
+    page = f"<body><div><p>Other text</p></div>{box}<div><h1>Head</h1><p>The first half.</p>{box}<p>The other half.</p></div></body>"
+    assert extraction.main_text(page) == "Head\n\nThe first half.\n\nThe other half."
+
+
 def test_extraction_keeps_every_row(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (4, "u", "<p>a</p>" * 20_000), (5, "u", "<nav>only</nav>"), (5, "u", "<a <b '<p>x")]
     got = extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("text", F.lit(1))).collect()
