@@ -55,12 +55,11 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 12) -> DataFrame:
     """Personalised PageRank: each round a host passes ``damping`` of its score on along its links.
 
-    ``edges``: host, target, count; ``seeds``: host, score from 0 to 1. Scores
-    aren't normed by the number of hosts, so a threshold means the same for any
-    input. Lineage is cut each round. Returns host, score.
+    ``edges``: host, target, part (of the host's score that goes to the target);
+    ``seeds``: host, score from 0 to 1. Scores aren't normed by the number of
+    hosts, so a threshold means the same for any input. Lineage is cut each
+    round. Returns host, score.
     """
-    out = edges.groupBy("host").agg(F.sum("count").alias("links"))
-    edges = reliable_checkpoint(edges.join(out, "host").select("host", "target", (F.col("count") / F.col("links")).alias("part")))
     base = seeds.select("host", (F.col("score") * (1 - damping)).alias("score"))
     scores = base
     if edges.isEmpty():
@@ -77,7 +76,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], damping:
 
     The part of a host's pages that rules allow seeds trust, the part they
     block seeds distrust. Trust follows links forwards; distrust follows them
-    backwards, to those who link to blocked hosts. A host is blocked where
+    backwards, to those who link to blocked hosts: each takes it on by the part
+    of its own links that go there, however many others do so too. A host is blocked where
     distrust exceeds trust by ``threshold`` times what a wholly blocked host
     starts with. Returns page_id, host, path, rule, verdict, trust, distrust
     for each row of ``pages``. Null urls have an empty host and path and are
@@ -90,9 +90,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], damping:
         return F.avg(F.col("hit.verdict").eqNullSafe(verdict).cast("double"))
 
     seeds = reliable_checkpoint(judged.where("host <> ''").groupBy("host").agg(part("allow").alias("allow"), part("block").alias("block")))
-    edges = reliable_checkpoint(host_links(pages))
+    links = reliable_checkpoint(host_links(pages))
+    out = links.groupBy("host").agg(F.sum("count").alias("links"))
+    edges = reliable_checkpoint(links.join(out, "host").select("host", "target", (F.col("count") / F.col("links")).alias("part")))
     trust = spread(edges, seeds.select("host", F.col("allow").alias("score")).where("score > 0"), damping)
-    back = edges.select(F.col("target").alias("host"), F.col("host").alias("target"), "count")
+    back = edges.select(F.col("target").alias("host"), F.col("host").alias("target"), "part")
     distrust = spread(back, seeds.select("host", F.col("block").alias("score")).where("score > 0"), damping)
     standing = reliable_checkpoint(
         trust.withColumnRenamed("score", "trust").join(distrust.withColumnRenamed("score", "distrust"), "host", "full")

@@ -47,3 +47,9 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     got = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), RULES).collect()}
     assert {i for i, r in got.items() if r.verdict == "block"} == {1, 2}
     assert got[5].trust > 0 and 0 < got[6].distrust < got[2].distrust
+
+
+def test_every_host_of_a_link_farm_is_blocked(spark):
+    rows = [(0, "http://bad.net/", "")] + [(i, f"http://farm{i}.io/", '<a href="http://bad.net/">x</a>') for i in range(1, 30)]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), RULES).collect()
+    assert len(got) == 30 and {r.verdict for r in got} == {"block"}
