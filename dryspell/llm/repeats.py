@@ -1,15 +1,17 @@
-"""Removal of passages that repeat anywhere in the corpus, by relative Lempel-Ziv parsing.
+"""Removal of passages that repeat anywhere in the corpus, by matching blocks and windows of words.
 
-Every document is parsed against an index of the whole corpus, which is cut
+Every document is matched with an index of the whole corpus, which is cut
 into reference blocks where its content says so: among the windows of words,
 those that share their smallest short-phrase hash form one block. Equal
 passages are thus cut in the same places, whatever stands around them, and a
 block's phrase is the key under which the index holds it.
 
-The parse extends a factor over all neighbouring blocks that the index holds
-elsewhere with the same words. Where a factor ends, the block there agrees with
-others of its phrase only in part; its windows are checked one by one. Factors
-that are at least a window long are duplicate spans.
+Where all blocks of a phrase have the same words, they repeat as a whole. Where
+they agree only in part, their windows are checked one by one. This takes the
+place of a greedy Lempel-Ziv parse, whose factors would be extended word by word:
+a factor of at least a window's length is a run of repeated windows, so these
+cover all its words. They can be counted by key, while a parse needs the text
+of every other document at hand.
 """
 
 from __future__ import annotations
