@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,9 @@ SEQUENCE = 2048
 
 #: Marks that are tokens of their own when they follow a word.
 _MARKS = ".,;:!?*&%$#|"
+#: str.split() takes these for white space; the tokenizer doesn't.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_SPACE = re.compile(rf"[^\S{_SEPARATORS}]+")
 #: Words whose ids a Python worker remembers, at most; then it starts anew.
 _REMEMBERED = 600_000
 
@@ -72,6 +76,8 @@ class WordTokenizer:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         for text in texts:
             words = text.split()
+            if any(c in text for c in _SEPARATORS):
+                words = [w for w in _SPACE.split(text) if w]
             missing = {w for w in words if w not in self.words}
             if missing:
                 if len(self.words) + len(missing) > _REMEMBERED:

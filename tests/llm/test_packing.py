@@ -20,7 +20,8 @@ def vocabulary():
 def test_ids_equal_the_tokenizers_own(vocabulary):
     from tokenizers import Tokenizer
     plain, fast = Tokenizer.from_file(vocabulary), packing.WordTokenizer(vocabulary)
-    texts = [r[1] or "" for r in odd_rows()] + ["!!! a.b. ... ,x, É. œuvre Œ ſ ßẞ µ ª º ŉ", "it's 's' o'clock...'ll"]
+    texts = [r[1] or "" for r in odd_rows()] + ["!!! a.b. ... ,x, É. œuvre Œ ſ ßẞ µ ª º ŉ", "it's 's' o'clock...'ll",
+                                                "ab\x1ccd \x1d e\x1e, \x1f\x1ffg\x85h\u2003i\x1c"]
     for text, ids in zip(texts, fast.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
