@@ -18,6 +18,7 @@ from dryspell.llm import (
     repeats,
     toxicity,
     urls,
+    whitening,
 )
 
 #: Rules for page addresses: verdict, host with its subdomains, start of the path.
@@ -96,3 +97,12 @@ def toxicity_scores(spark: SparkSession, lake: str) -> DataFrame:
     scored = learnt_toxicity(spark, _table(spark, lake, "documents"), lake)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"), F.col("toxic").alias("toxic_in_language"))
+
+
+def whitened_embeddings(spark: SparkSession, lake: str) -> DataFrame:
+    """Every complete embedding along the 32 directions of largest variance, one row for each direction."""
+    white, model = whitening.whiten(_table(spark, lake, "embeddings").select("vec_id", "embedding"))
+    explained = F.array(*[F.lit(float(x)) for x in model.explained])
+    rows = white.select("vec_id", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
