@@ -16,6 +16,7 @@ from dryspell.llm import (
     packing,
     quality,
     repeats,
+    search,
     toxicity,
     urls,
     whitening,
@@ -106,3 +107,8 @@ def whitened_embeddings(spark: SparkSession, lake: str) -> DataFrame:
     rows = white.select("vec_id", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
     return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
                        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def benchmark_matches(spark: SparkSession, lake: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, lake, "documents"), _table(spark, lake, "benchmark"))
