@@ -14,6 +14,7 @@ from dryspell.llm import (
     mixing,
     near_duplicates,
     packing,
+    personal,
     quality,
     repeats,
     search,
@@ -112,3 +113,9 @@ def whitened_embeddings(spark: SparkSession, lake: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, lake: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search.rank_documents(_table(spark, lake, "documents"), _table(spark, lake, "benchmark"))
+
+
+def personal_data(spark: SparkSession, lake: str) -> DataFrame:
+    """Where each document holds e-mail addresses, IP addresses, card and phone numbers."""
+    docs = _table(spark, lake, "documents").select("doc_id", "text")
+    return personal.find_personal(docs, personal.learn_field(docs)).drop("text")
