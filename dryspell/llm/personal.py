@@ -292,7 +292,10 @@ _FOUND = "found array<struct<start: long, end: long, kind: long, text: string, g
 
 
 def learn_field(docs: DataFrame, most: int = 2000, longest: int = 20_000) -> Field:
-    """Fit a field to the mentions of at most ``most`` random documents of up to ``longest`` characters."""
+    """Fit a field to the mentions of at most ``most`` random documents of up to ``longest`` characters.
+
+    Equal texts count once. The documents are those with the lowest hashes, so each task passes on hashes only.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [mentions(x.as_py())[:200] for x in batch.column(0)]
@@ -301,8 +304,10 @@ def learn_field(docs: DataFrame, most: int = 2000, longest: int = 20_000) -> Fie
                 [("start", pa.int64()), ("end", pa.int64()), ("kind", pa.int64()), ("text", pa.string()), ("glued", pa.bool_()), ("plain", pa.bool_())])))], names=["found"])
 
     some = docs.where(F.length("text") <= longest).where(F.col("text").rlike(r"@|[0-9]{7}|[0-9]\.[0-9]+\.[0-9]|\+[0-9]"))
-    some = some.select("text").orderBy(F.xxhash64("text"), "text").limit(most)
-    found = some.mapInArrow(find, _FOUND).collect()
+    some = some.select("text", F.xxhash64("text").alias("hash"))
+    last = some.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    chosen = some.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).orderBy("hash").select("text")
+    found = chosen.mapInArrow(find, _FOUND).collect()
     return fit_field([[Mention(*m) for m in r.found] for r in found])
 
 
