@@ -177,20 +177,18 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, group_rows: int = 20_000, se
     are replaced. ``pieces`` are computed once, into a checkpoint. They are told apart by doc_id and start; of repeated rows
     each gets its own place. The result is the same whenever it runs again.
     """
-    pieces = reliable_checkpoint(pieces.drop("sequence_id", "offset"))
+    pieces = reliable_checkpoint(pieces.drop("sequence_id", "offset")).withColumn("_piece", F.monotonically_increasing_id())
     groups = max(1, round(pieces.count() / group_rows))
-    columns = pieces.columns
-    dealt = pieces.withColumn("_deal", F.xxhash64(F.lit(seed), "doc_id", "start", "length"))
+    # Only keys and lengths go through Python; the ids join their places afterwards.
+    dealt = pieces.select("_piece", "length", F.xxhash64(F.lit(seed), "doc_id", "start", "length").alias("_deal"))
     dealt = dealt.withColumn("_group", F.pmod("_deal", F.lit(groups)))
-    schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def place(group: pa.Table) -> pa.Table:
-        order = np.argsort(group.column("_deal").to_numpy(), kind="stable")
-        sizes = group.column("length").to_numpy()[order]
-        bins, offsets = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
-        bins[order], offsets[order] = first_fit_decreasing(sizes, length)
+        piece = group.column("_piece").to_numpy()
+        order = np.lexsort((piece, group.column("_deal").to_numpy()))
+        bins, offsets = first_fit_decreasing(group.column("length").to_numpy()[order], length)
         first = group.column("_group")[0].as_py() << 32
-        return group.select(columns).append_column("sequence_id", pa.array(bins + first)).append_column(
-            "offset", pa.array(offsets))
+        return pa.table({"_piece": piece[order], "sequence_id": bins + first, "offset": offsets})
 
-    return dealt.groupBy("_group").applyInArrow(place, schema)
+    places = dealt.groupBy("_group").applyInArrow(place, "_piece long, sequence_id long, offset long")
+    return pieces.join(places, "_piece").drop("_piece")
