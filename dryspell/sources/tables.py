@@ -25,6 +25,7 @@ LAKE_TABLES = (
     "cells",
     "zone_weights",
     "dashboard_points",
+    "station_zones",
 )
 
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "observations", "obs_updates", "obs_wide", "forecasts", "station_indices", "stations", "zones", "cells",
-    "zone_weights", "dashboard_points",
+    "zone_weights", "dashboard_points", "station_zones",
 )
 
 
