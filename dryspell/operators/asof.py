@@ -1,4 +1,4 @@
-"""Nearest-date (as-of) lookups.
+"""Nearest-date (as-of) lookups, for all maps at once or for each series by itself.
 
 A map asked for a date with no data falls back to the nearest date that has a
 finite value. The set of candidate dates is the set of distinct dates of the
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def _nearest(target: Column, candidates: Column) -> Column:
@@ -113,3 +114,26 @@ def month_targets(spark, start: str, end: str, col: str = "target_date") -> Data
 def month_sequence(start: str, end: str) -> Column:
     """Array column of the first day of every month from ``start`` to ``end``."""
     return F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"), F.expr("INTERVAL 1 MONTH"))
+
+
+def nearest_in_series(rows: DataFrame, series: DataFrame, by: str, date: str, columns: list[str]) -> DataFrame:
+    """Add to each of ``rows`` the row of its own series that is nearest in time, as struct ``nearest`` (null if it has none).
+
+    ``series`` has ``by``, a date column ``at`` and ``columns``, with one row per
+    date. Ties go to the earlier date. Both sides are sorted together by ``by``
+    and date, and the last series row met on the way is kept, once forwards and
+    once backwards. So nothing is gathered or joined, and a series may have any length.
+    """
+    point = F.struct("at", *columns)
+    empty = F.lit(None).cast(series.select(point.alias("p")).schema["p"].dataType)
+    held = rows.select(by, F.col(date).alias("_at"), F.struct(*rows.columns).alias("_row"), empty.alias("_point"))
+    both = held.unionByName(series.select(by, F.col("at").alias("_at"), F.lit(None).cast(held.schema["_row"].dataType).alias("_row"), point.alias("_point")))
+
+    def met(order: Column) -> Column:
+        so_far = Window.partitionBy(by).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last("_point", ignorenulls=True).over(so_far)
+
+    both = both.withColumn("_before", met(F.col("_at").asc())).withColumn("_after", met(F.col("_at").desc())).where("_row IS NOT NULL")
+    gap_before, gap_after = F.datediff("_at", F.col("_before.at")), F.datediff(F.col("_after.at"), F.col("_at"))
+    nearer = F.when(F.col("_after").isNull() | (gap_before <= gap_after), F.col("_before")).otherwise(F.col("_after"))
+    return both.select("_row.*", nearer.alias("nearest"))

@@ -50,19 +50,19 @@ def contained_pairs(parents: DataFrame, children: DataFrame, half: float, tol: f
     return j.where(inside).select("parent_id", "child_id").distinct()
 
 
-def nearest_within(points: DataFrame, candidates: DataFrame, box: float) -> DataFrame:
+def nearest_within(points: DataFrame, candidates: DataFrame, box: float, digits: int = 15) -> DataFrame:
     """Per point (``pid``, ``lon``, ``lat``): the candidate (``id``, ``cell_id``, ``lon``, ``lat``) nearest
     by Euclidean distance in degrees among those within ``box`` in both coordinates; ties to the smaller id.
-    Points without a candidate get NULLs.
+    Distances are compared to ``digits`` decimals. Points without a candidate get NULLs.
     """
+    size = box + 10.0**-digits
     p = with_neighbour_buckets(points.select("pid", F.col("lon").alias("plon"), F.col("lat").alias("plat")),
-                               "plon", "plat", box)
+                               "plon", "plat", size)
     c = with_bucket(candidates.select("id", "cell_id", F.col("lon").alias("clon"), F.col("lat").alias("clat")),
-                    "clon", "clat", box)
-    j = p.join(c, ["_bx", "_by"]).where(
-        (F.abs(F.col("clon") - F.col("plon")) <= box) & (F.abs(F.col("clat") - F.col("plat")) <= box)
-    )
-    d = F.sqrt((F.col("clon") - F.col("plon")) ** 2 + (F.col("clat") - F.col("plat")) ** 2)
+                    "clon", "clat", size)
+    dx, dy = F.round(F.abs(F.col("clon") - F.col("plon")), digits), F.round(F.abs(F.col("clat") - F.col("plat")), digits)
+    j = p.join(c, ["_bx", "_by"]).where((dx <= box) & (dy <= box))
+    d = F.round(F.sqrt((F.col("clon") - F.col("plon")) ** 2 + (F.col("clat") - F.col("plat")) ** 2), digits)
     best = j.groupBy("pid").agg(F.min(F.struct(d.alias("distance"), F.col("id"), F.col("cell_id"))).alias("_b"))
     return points.select("pid").join(best, "pid", "left").select(
         "pid", F.col("_b.cell_id").alias("cell_id"), F.col("_b.distance").alias("distance")

@@ -128,6 +128,32 @@ def grid_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
     return clusters(_points(spark, lake_dir))
 
 
+def zoom_levels(df: DataFrame, first: int = 8, last: int = 19) -> DataFrame:
+    """Points and value statistics of every map tile that holds a point, at all zoom levels.
+
+    Points are grouped once, by tile of the last level. Tiles nest, so each of
+    these groups then adds to one tile of every other level, and all levels
+    are summed up together. Points beyond 85 degrees of latitude or off the map
+    are left out.
+    """
+    v = finite("value")
+    on_map = F.col("latitude").between(-85, 85) & (F.col("longitude") >= -180) & (F.col("longitude") < 180)
+    tiles = df.where(on_map).groupBy(tile_x("longitude", last).alias("x"), tile_y("latitude", last).alias("y")).agg(
+        F.count("*").alias("points"), F.sum("latitude").alias("lat"), F.sum("longitude").alias("lon"),
+        F.count(v).alias("values"), F.sum(v).alias("total"), F.min(v).alias("min"), F.max(v).alias("max"))
+    levels = tiles.withColumn("zoom", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    levels = levels.withColumn("tile_x", F.expr(f"shiftright(x, {last} - zoom)")).withColumn("tile_y", F.expr(f"shiftright(y, {last} - zoom)"))
+    sums = levels.groupBy("zoom", "tile_x", "tile_y").agg(
+        *[F.sum(c).alias(c) for c in ("points", "lat", "lon", "values", "total")], F.min("min").alias("min"), F.max("max").alias("max"))
+    return sums.select("zoom", "tile_x", "tile_y", "points", (F.col("lat") / F.col("points")).alias("lat"), (F.col("lon") / F.col("points")).alias("lon"),
+                       "values", F.try_divide("total", "values").alias("mean"), "min", "max")
+
+
+def zoom_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Dashboard points clustered for every zoom level of the web map."""
+    return zoom_levels(_points(spark, lake_dir))
+
+
 def numeric_profile(df: DataFrame, cols=PROFILE_COLUMNS) -> DataFrame:
     """Per numeric column over finite values: mean, exact median, min, max, sample std, missing, total."""
     long = _long(df, cols)
@@ -351,3 +377,12 @@ m AS (SELECT *, row_number() OVER (PARTITION BY region_id, run ORDER BY value, p
         row_number() OVER (PARTITION BY region_id, run ORDER BY value DESC, pos) AS hi FROM r)
 SELECT region_id, pos, date, value FROM m WHERE lo = 1 OR hi = 1
 """
+
+ZOOM_CLUSTERS_SQL = f"""
+WITH p AS (SELECT *, radians(latitude) AS phi, {sq.fin('value')} AS v FROM dashboard_points
+           WHERE latitude BETWEEN -85 AND 85 AND longitude >= -180 AND longitude < 180)
+SELECT CAST(z AS INT) AS zoom, CAST(floor((longitude + 180) / 360 * 2 ** z) AS INT) AS tile_x,
+       CAST(floor((1 - ln(tan(phi) + 1 / cos(phi)) / pi()) / 2 * 2 ** z) AS INT) AS tile_y, count(*) AS points,
+       avg(latitude) AS lat, avg(longitude) AS lon, count(v) AS values, avg(v) AS mean, min(v) AS min, max(v) AS max
+FROM p, range(8, 20) r(z) GROUP BY ALL
+"""

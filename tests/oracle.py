@@ -57,12 +57,18 @@ def normalized(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
+def _close(a, b) -> bool:
+    """Whether two normalised rows differ only in the last digit of rounded numbers."""
+    return len(a) == len(b) and all(x == y or x[0] == y[0] == "n" and "nan" not in (x[1], y[1]) and abs(x[1] - y[1]) < 1.5e-6
+                                    for x, y in zip(a, b))
+
+
 def assert_same(df, sql: str, lake_dir: str):
     cols, expected = duck_rows(sql, lake_dir)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = normalized([tuple(r) for r in df.collect()])
     exp = normalized(expected)
-    if got != exp:
+    if got != exp and not (len(got) == len(exp) and all(map(_close, got, exp))):
         gs, es = set(got), set(exp)
         raise AssertionError(
             f"{len(got)} rows vs {len(exp)} expected; only in Spark: {sorted(gs - es, key=repr)[:3]}; "

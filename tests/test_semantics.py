@@ -174,14 +174,16 @@ def test_lttb_per_group_on_spark(spark):
     assert sorted(r.x for r in out if r.g == "b") == [0.0, 1.0]
 
 
-@pytest.mark.parametrize("n", [1, 2, 3, 10, 1001])
-def test_exact_median_matches_numpy(spark, n):
+@pytest.mark.parametrize("bins", [2, 4096])
+def test_exact_median_matches_numpy(spark, bins):
     from dryspell.operators.quantiles import exact_median
-    rng = np.random.default_rng(n)
-    vals = [float(x) for x in rng.integers(0, 7, size=n)] + [None]
-    df = spark.createDataFrame([("g", v) for v in vals], "g string, v double")
-    got = exact_median(df, "g", "v", accuracy=100).first()
-    assert got.n == n and got.median == pytest.approx(float(np.median([v for v in vals if v is not None])))
+    rng = np.random.default_rng(bins)
+    groups = {f"few{n}": rng.integers(0, 7, n).astype(float) for n in (1, 2, 3, 10, 1001)}
+    groups |= {"wide": np.array([-1e308, -1e-300, 0.0, 3e-9, 5.0, 1e308]), "zeros": np.append(np.zeros(60), 1e9), "far": 1e15 + rng.integers(0, 9, 50),
+               None: rng.normal(size=101), "even": np.array([1.0, 2.0, 1e6, 1e6 + 1])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs] + [("few3", None), ("none", None)], "g string, v double")
+    got = {r.g: (r.n, r["median"]) for r in exact_median(df, "g", "v", bins).collect()}
+    assert got == {g: (len(vs), float(np.median(vs))) for g, vs in groups.items()}
 
 
 def test_hull_boundary_keeps_edge_and_repeated_points():
