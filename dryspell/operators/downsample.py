@@ -93,47 +93,35 @@ def minmax_runs(df: DataFrame, by: str, order, value: str, buckets: int) -> Data
 # ---------------------------------------------------------------- LTTB
 
 
-def hull_boundary(x: np.ndarray, y: np.ndarray, rel_tol: float = 1e-9) -> np.ndarray:
-    """Indices of the points on (or within rounding of) the boundary of the convex hull.
-
-    The strict hull of the distinct points comes from Andrew's monotone
-    chain; then every point lying on a hull edge (repeated points included)
-    is kept, with a small relative tolerance so rounding never drops one.
-    For any direction, all points maximising a linear function over the set
-    are on that boundary; keeping a few extra points is harmless.
+def hull_corners(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Indices of the corners of the convex hull, each repeated point once (its first index).
+
+    A linear function is largest at a corner. If it is so along a whole edge,
+    the edge's first point in the order of x and y is a corner too. So points
+    inside an edge, as flat and evenly rising stretches have them in any
+    number, are never needed.
     """
-    n = len(x)
-    if n <= 3:
-        return np.arange(n)
-    pts = np.unique(np.column_stack([x, y]), axis=0)
-    if len(pts) <= 2:
-        hull = pts
-    else:
-        def chain(seq):
-            h = []
-            for p in seq:
-                while len(h) >= 2 and (h[-1][0] - h[-2][0]) * (p[1] - h[-2][1]) - (h[-1][1] - h[-2][1]) * (p[0] - h[-2][0]) <= 0:
-                    h.pop()
-                h.append(p)
-            return h
-
-        lower, upper = chain(pts), chain(pts[::-1])
-        hull = np.array(lower[:-1] + upper[:-1])
-    if len(hull) == 1:
-        return np.nonzero((x == hull[0][0]) & (y == hull[0][1]))[0]
-    span = max(np.ptp(x), np.ptp(y), 1e-300)
-    keep = np.zeros(n, dtype=bool)
-    for k in range(len(hull)):
-        ax, ay = hull[k]
-        bx, by = hull[(k + 1) % len(hull)]
-        cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
-        tol = rel_tol * span * max(abs(bx - ax), abs(by - ay), 1e-300)
-        within = (
-            (x >= min(ax, bx) - rel_tol * span) & (x <= max(ax, bx) + rel_tol * span)
-            & (y >= min(ay, by) - rel_tol * span) & (y <= max(ay, by) + rel_tol * span)
-        )
-        keep |= (np.abs(cross) <= tol) & within
-    return np.nonzero(keep)[0]
+    points, first = np.unique(np.column_stack([x, y]), axis=0, return_index=True)
+    if len(points) <= 2:
+        return np.sort(first)
+    # Points that lie straight between their neighbours go first, all at once.
+    step = np.diff(points, axis=0)
+    bend = step[1:, 0] * step[:-1, 1] != step[:-1, 0] * step[1:, 1]
+    kept = np.flatnonzero(np.concatenate(([True], bend, [True])))
+
+    def chain(order):
+        hull: list[int] = []
+        for i in order:
+            px, py = points[i]
+            while len(hull) >= 2:
+                (ax, ay), (bx, by) = points[hull[-2]], points[hull[-1]]
+                if (bx - ax) * (py - ay) - (by - ay) * (px - ax) > 0:
+                    break
+                hull.pop()
+            hull.append(i)
+        return hull
+
+    return np.unique(first[chain(kept) + chain(kept[::-1])])
 
 
 def _bucket_of(pos, n, threshold):
@@ -178,7 +166,7 @@ def _pick_candidates(threshold: int):
 
 
 def _bucket_hulls(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For every bucket in a block of rows: its hull-boundary points plus its first point."""
+    """For every bucket in a block of rows: the corners of its hull and its first point."""
     pdf = pdf.drop(columns=["_blk"], errors="ignore").sort_values(["_b", "pos"], kind="mergesort").reset_index(drop=True)
     b = pdf["_b"].to_numpy()
     xs = pdf["_x"].to_numpy(dtype=np.float64)
@@ -190,7 +178,7 @@ def _bucket_hulls(pdf: pd.DataFrame) -> pd.DataFrame:
         if hi - lo <= 3:
             keep.append(np.arange(lo, hi))
         else:
-            keep.append(lo + np.union1d(hull_boundary(xs[lo:hi], ys[lo:hi]), [0]))
+            keep.append(lo + np.union1d(hull_corners(xs[lo:hi], ys[lo:hi]), [0]))
     return pdf.iloc[np.concatenate(keep)] if keep else pdf
 
 
@@ -200,9 +188,9 @@ def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int, chunk: int = 20
     Series of at most ``threshold`` points pass through. No task holds a
     whole series: positions come from :func:`series_positions`;
     bucket means are aggregates; each bucket is reduced, in parallel and in
-    chunks, to the boundary of its convex hull (a triangle's area against
-    fixed neighbours is the absolute value of a linear function, maximised
-    on that boundary) plus its first point; only these candidates, a few per
+    chunks, to the corners of its convex hull (a triangle's area against
+    fixed neighbours is the absolute value of a linear function, largest at
+    a corner) plus its first point; only these candidates, a few per
     bucket, meet in the sequential pass that picks one point per bucket.
     Rows need a non-null ``x`` (number or timestamp, taken in epoch seconds)
     and a finite ``y``; ties in ``x`` are ordered by ``y``.
@@ -224,7 +212,7 @@ def lttb(df: DataFrame, by: str, x: str, y: str, threshold: int, chunk: int = 20
     means = inner.groupBy(by, "_b").agg(F.avg("_x").alias("_nx"), F.avg("_y").alias("_ny"))
     schema = inner.schema
     # Stage 1: blocks of about ``chunk`` consecutive points, every bucket (or
-    # bucket part) in a block reduced to its hull boundary. Stage 2: whole
+    # bucket part) in a block reduced to the corners of its hull. Stage 2: whole
     # buckets regrouped by block of bucket numbers and reduced again.
     stage1 = inner.withColumn("_blk", F.floor(F.col("pos") / chunk)).groupBy(by, "_blk").applyInPandas(
         _bucket_hulls, schema

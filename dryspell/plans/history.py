@@ -108,12 +108,16 @@ def grid_map(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def _zone_stats(obs, weights, product, var, scale, freq, source, restrict_to_weighted):
-    """Per (date, cell) statistics of the selected rows after the source preference (one scan)."""
+    """Per (date, cell) statistics of the selected rows after the source preference (one scan).
+
+    Cells without a weight also decide which source is used, and go afterwards.
+    """
     rows = select_series(obs, product, var, scale, freq)
-    if restrict_to_weighted:
-        rows = rows.join(broadcast_if_small(weights.select("cell_id").distinct()), "cell_id", "left_semi")
     rows = rows.select("cell_id", F.to_date("date").alias("date"), "source", finite("value").alias("v"))
-    return preferred_source_stats(rows, source, extra_min=())
+    stats = preferred_source_stats(rows, source, extra_min=())
+    if restrict_to_weighted:
+        stats = stats.join(broadcast_if_small(weights.select("cell_id").distinct()), "cell_id", "left_semi")
+    return stats
 
 
 def _cell_date_means(stats: DataFrame) -> DataFrame:
@@ -447,7 +451,7 @@ FROM z LEFT JOIN zones ON zones.id = z.zone_id
 
 ZONE_MAP_SQL = f"""
 WITH w AS {sq.CHIRPS_WEIGHTS},
-sel AS (SELECT * FROM {sq.prefer_raw(sq.spi3_rows('AND cell_id IN (SELECT cell_id FROM ' + sq.CHIRPS_WEIGHTS + ')'))}),
+sel AS (SELECT * FROM {sq.prefer_raw(sq.spi3_rows())} WHERE cell_id IN (SELECT cell_id FROM w)),
 anyd AS (SELECT DISTINCT d FROM sel),
 find AS (SELECT DISTINCT d FROM sel WHERE v IS NOT NULL),
 res AS (SELECT target_date, {sq.used_date('target_date', 'anyd', 'find')} AS used_date

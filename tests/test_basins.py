@@ -111,3 +111,12 @@ def test_bulletin(spark, areas):
         (5, 1): (day("2020-04-01"), -3.0, None, 6, 1, None, None), (5, 2): (day("2020-04-01"), *nothing),
         (6, 1): (day("2020-05-01"), *nothing), (6, 2): (day("2020-05-01"), *nothing),
     }
+
+
+def test_a_cell_outside_all_zones_also_decides_the_source(spark, areas):
+    """Only that cell has satellite values, so no other source is used and all zones stay empty."""
+    from dryspell.plans.history import zonal_index_map
+    rows = [row(A, "2020-01-01", -2.5, "SPI", scale=3, source="OTHER"), row("-70.000000_9.000000", "2020-01-01", 1.0, "SPI", scale=3)]
+    for n, values in ((2, {None}), (1, {None, -2.5})):
+        got = zonal_index_map(spark.createDataFrame(rows[:n], OBS), *areas, start="2020-01-01", end="2020-01-01").collect()
+        assert {r.value for r in got} == values and len(got) == 3

@@ -186,11 +186,35 @@ def test_exact_median_matches_numpy(spark, bins):
     assert got == {g: (len(vs), float(np.median(vs))) for g, vs in groups.items()}
 
 
-def test_hull_boundary_keeps_edge_and_repeated_points():
-    from dryspell.operators.downsample import hull_boundary
-    x = np.array([0.0, 1.0, 2.0, 1.0, 1.0, 1.0])
-    y = np.array([0.0, 0.0, 0.0, 1.0, 0.5, 0.0])
-    assert set(hull_boundary(x, y)) == {0, 1, 2, 3, 5}
+def test_hull_corners():
+    from dryspell.operators.downsample import hull_corners
+    x = np.array([0.0, 1.0, 2.0, 1.0, 1.0, 1.0, 2.0])
+    y = np.array([0.0, 0.0, 0.0, 1.0, 0.5, 0.0, 0.0])
+    assert hull_corners(x, y).tolist() == [0, 2, 3]
+    many = np.arange(1_000_000.0)
+    assert hull_corners(many, np.zeros(len(many))).tolist() == [0, 999_999]
+    assert len(hull_corners(many, np.where(many % 1000 < 990, 0.0, 7.5))) <= 5
+
+
+def test_flat_series_leave_few_candidates(spark, monkeypatch):
+    from dryspell.operators import downsample
+    seen = spark.sparkContext.accumulator(0)
+    pick = downsample._pick_candidates
+
+    def counted(threshold):
+        inner = pick(threshold)
+
+        def run(pdf):
+            seen.add(len(pdf))
+            return inner(pdf)
+        return run
+
+    monkeypatch.setattr(downsample, "_pick_candidates", counted)
+    ys = [0.0] * 9000 + [float(i % 5) for i in range(1000)] + [0.0] * 10_000
+    df = spark.createDataFrame([("dry", float(i), y) for i, y in enumerate(ys)], "g string, x double, y double")
+    got = sorted(r.x for r in downsample.lttb(df, "g", "x", "y", 50, chunk=3000).collect())
+    assert got == [float(i) for i in _lttb_brute([float(i) for i in range(len(ys))], ys, 50)]
+    assert seen.value <= 50 * 8
 
 
 @pytest.mark.parametrize("n,t,chunk", [(300, 20, 1000), (1000, 50, 37), (500, 7, 50)])
