@@ -45,11 +45,11 @@ def _with_distribution(rates: DataFrame) -> DataFrame:
     """Add the number of draws and the cumulative distribution that each draw inverts."""
     log_factorials = F.array(*[F.lit(math.lgamma(k + 1)) for k in range(_DRAW_MAX + 1)])
     draws = F.greatest(F.lit(1), F.ceil(F.col("repetition_rate") / _DRAW_MEAN).cast("int"))
-    mean = F.col("repetition_rate") / F.col("draws")
+    mean = F.col("repetition_rate") / draws
     pmf = F.when(mean > 0, F.transform(log_factorials, lambda lf, k: F.exp(k * F.log(mean) - mean - lf)))
     cdf = F.transform(F.sequence(F.lit(1), F.lit(_DRAW_MAX)),
                       lambda k: F.aggregate(F.slice("pmf", 1, k), F.lit(0.0), lambda a, p: a + p))
-    return rates.withColumn("draws", draws).withColumn("pmf", pmf).withColumn("cdf", cdf).drop("pmf")
+    return rates.withColumn("_draws", draws).withColumn("pmf", pmf).withColumn("_cdf", cdf).drop("pmf")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, temperature: float = 0.7,
@@ -67,11 +67,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     get identical numbers of copies. No rows give no rows.
     """
     docs = docs.drop("copy", "repetition_rate", "target_share")
-    rates = reliable_checkpoint(_with_distribution(source_rates(docs, weights, temperature, epochs)).drop("size"))
+    rates = reliable_checkpoint(_with_distribution(source_rates(docs, weights, temperature, epochs)).drop("size", "weight"))
     drawn = join_counted(docs.withColumn("_id", F.xxhash64(F.lit(seed), "doc_id", "text")), rates, "source")
     copies = F.aggregate(
-        F.sequence(F.lit(1), F.col("draws")), F.lit(0),
-        lambda n, j: n + F.size(F.filter("cdf", lambda c: c <= uniform(F.col("_id"), j))))
+        F.sequence(F.lit(1), F.col("_draws")), F.lit(0),
+        lambda n, j: n + F.size(F.filter("_cdf", lambda c: c <= uniform(F.col("_id"), j))))
     copies = F.when(F.col("repetition_rate") > 0, copies).otherwise(0)
     repeated = (drawn.withColumn("_n", copies).where("_n > 0")
                 .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))

@@ -91,12 +91,12 @@ def reference_blocks(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _boundary_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Every window of the blocks in ``partial``: _row, span, and two independent hashes of its words."""
+    """Every window of the blocks in ``_partial``: _row, span, and two independent hashes of its words."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.schema.names
             rows = batch.column(names.index("_row")).to_numpy()
-            spans, done = batch.column(names.index("partial")), 0
+            spans, done = batch.column(names.index("_partial")), 0
             for texts in chunks(_texts(batch.column(names.index("text")))):
                 words, first = word_hashes(texts)
                 sums, others = running(words), running(mix(words + np.uint64(1)))
@@ -148,11 +148,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     factors = reliable_checkpoint(
         blocks.select("_row", "span", "phrase").join(index, "phrase").select("_row", "span", "whole"))
 
-    edges = factors.where("not whole").groupBy("_row").agg(F.collect_set("span").alias("partial"))
-    windows = reliable_checkpoint(_boundary_windows(docs.join(edges, "_row"), window))
+    edges = factors.where("not whole").groupBy("_row").agg(F.collect_set("span").alias("_partial"))
+    # Not written out: texts are dealt by _row once, for these windows and for the cut below.
+    windows = _boundary_windows(docs.join(edges, "_row"), window)
     twice = windows.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
     spans = factors.where("whole").select("_row", "span").unionByName(windows.join(twice, ["a", "b"]).select("_row", "span"))
-    spans = spans.groupBy("_row").agg(F.collect_set("span").alias("spans"))
+    spans = spans.groupBy("_row").agg(F.collect_set("span").alias("_spans"))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -160,4 +161,4 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                             columns=["n_words", "n_removed", "kept_text"])
 
     columns = [c for c in docs.columns if c != "_row"]
-    return docs.join(spans, "_row", "left").withColumn("_cut", cut("text", "spans")).select(*columns, "_cut.*")
+    return docs.join(spans, "_row", "left").withColumn("_cut", cut("text", "_spans")).select(*columns, "_cut.*")

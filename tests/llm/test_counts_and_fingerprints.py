@@ -107,3 +107,11 @@ def test_mixing_odd_rows_and_no_rows(docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
     assert quality.judge_quality(docs.limit(0)).count() == 0
     assert fingerprints.compare_edited(docs.limit(0)).count() == 0
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    names = ["draws", "cdf", "pmf", "size", "weight"]
+    docs = spark.createDataFrame([(i, "a text", "abc"[i % 3], "x", 1) for i in range(30)], DOCS).withColumns({n: F.lit(n) for n in names})
+    got = mixing.mix_sources(docs, epochs=5.0)
+    assert got.columns == [*docs.columns, "copy", "repetition_rate", "target_share"]
+    assert {tuple(r) for r in got.select(*names).collect()} == {tuple(names)}

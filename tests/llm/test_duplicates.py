@@ -123,3 +123,14 @@ def test_components_of_chains_stars_and_pairs(spark):
     rng.shuffle(links)
     got = {r.node: r.component for r in graph.components(spark.createDataFrame(links, "a string, b string")).collect()}
     assert got == {f"c{i:03}": "c000" for i in range(41)} | {"s": "s"} | {f"t{i}": "s" for i in range(50)} | {"x": "x", "y": "x"}
+
+
+def test_repeat_removal_keeps_columns_of_any_name(spark):
+    names = ["spans", "partial", "row", "phrase", "span"]
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, f"a b {passage}"), (2, f"c {passage} d"), (3, None)], "doc_id long, text string")
+    docs = docs.withColumns({n: F.lit(n) for n in names})
+    got = repeats.remove_repeats(docs)
+    assert got.columns == [*docs.columns, "n_words", "n_removed", "kept_text"]
+    assert {(r.doc_id, r.kept_text, r.spans, r.partial) for r in got.collect()} == {
+        (1, "a b", "spans", "partial"), (2, "c d", "spans", "partial"), (3, "", "spans", "partial")}
