@@ -14,7 +14,7 @@ _BYTE = np.random.default_rng(20).integers(1 << 62, 1 << 63, 256).astype(np.uint
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 #: Texts are hashed together up to about this many bytes, so that arrays stay small.
-CHUNK = 1 << 20
+CHUNK = 1 << 17
 
 _powers = {}
 
