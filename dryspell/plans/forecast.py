@@ -184,17 +184,20 @@ def forecast_zone_series(spark: SparkSession, lake_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- climatology and anomalies
 
 
-def monthly_precip(obs: DataFrame, product="CHIRPS", source="SAT_RAW") -> DataFrame:
-    """Per cell and month (first day): mean of finite monthly precipitation values; empty months absent."""
+def monthly_precip(obs: DataFrame, product="CHIRPS", source="SAT_RAW", coords: tuple[str, ...] = ()) -> DataFrame:
+    """Per cell and month (first day): mean of finite monthly precipitation values; empty months absent.
+
+    ``coords`` names columns whose smallest value comes along.
+    """
     rows = obs.where(
         (F.col("ds") == F.lit(product)) & (F.col("source") == F.lit(source)) & var_is("var", "precip")
         & is_monthly("freq") & F.col("cell_id").isNotNull()
     )
     return (
-        rows.select("cell_id", month_start("date").alias("month"), finite("value").alias("v"))
+        rows.select("cell_id", month_start("date").alias("month"), finite("value").alias("v"), *coords)
         .where(F.col("v").isNotNull())
         .groupBy("cell_id", "month")
-        .agg(F.avg("v").alias("value"))
+        .agg(F.avg("v").alias("value"), *[F.min(c).alias(c) for c in coords])
     )
 
 
@@ -208,12 +211,12 @@ def rolling_precip_total(spark: SparkSession, lake_dir: str) -> DataFrame:
     return rolling_precip(read_table(spark, lake_dir, "observations"))
 
 
-def _clim_stats(totals: DataFrame, by) -> DataFrame:
+def _clim_stats(totals: DataFrame, by, coords: tuple[str, ...] = ()) -> DataFrame:
     n = F.count("total")
     return totals.groupBy(*by).agg(
         F.avg("total").alias("mean"),
         F.when(n == 1, F.lit(0.0)).otherwise(F.stddev_samp("total")).alias("std"),
-        n.alias("years"),
+        n.alias("years"), *[F.min(c).alias(c) for c in coords],
     )
 
 
@@ -231,16 +234,6 @@ def precip_climatology(spark: SparkSession, lake_dir: str) -> DataFrame:
     return climatology(read_table(spark, lake_dir, "observations"))
 
 
-def _cell_coords(obs: DataFrame, product: str) -> DataFrame:
-    return (
-        obs.where((F.col("ds") == F.lit(product)) & F.col("cell_id").isNotNull())
-        .groupBy("cell_id")
-        .agg(F.min("lat").alias("lat"), F.min("lon").alias("lon"))
-        .select("cell_id", F.coalesce("lat", lat_of_id("cell_id")).alias("lat"),
-                F.coalesce("lon", lon_of_id("cell_id")).alias("lon"))
-    )
-
-
 def forecast_anomalies(fc: DataFrame, obs: DataFrame, var="SPI", scale=3, horizon=3, months=3,
                        years=CLIMATOLOGY_YEARS, product="CHIRPS", source="SAT_RAW") -> DataFrame:
     """Rainfall anomaly in mm = aligned forecast SPI x climatology spread of the target month.
@@ -262,20 +255,21 @@ def forecast_anomalies(fc: DataFrame, obs: DataFrame, var="SPI", scale=3, horizo
     needs = broadcast_if_small(
         issues.select(F.month(tm).alias("m"), (F.year(tm) - F.year("issued_at")).alias("shift")).distinct()
     )
-    totals = rolling_precip(obs, months, product, source).withColumn("m", F.month("month"))
+    # The cells' coordinates come along with their rainfall, so the archive is read once.
+    rain = monthly_precip(obs, product, source, ("lat", "lon"))
+    totals = rolling_total(rain, months).withColumn("m", F.month("month"))
     t = totals.join(needs, "m").where(
         F.year("month").between(F.lit(years[0]) + F.col("shift"), F.lit(years[1]) + F.col("shift"))
     )
     # Small (cells x calendar months x shifts) and read twice below: checkpointed once.
-    clim = reliable_checkpoint(_clim_stats(t, ["cell_id", "m", "shift"]))
-    coords = _cell_coords(obs, product)
+    clim = reliable_checkpoint(_clim_stats(t, ["cell_id", "m", "shift"], ("lat", "lon")))
+    lat, lon = F.coalesce("lat", lat_of_id("cell_id")), F.coalesce("lon", lon_of_id("cell_id"))
     by_coord = (
-        clim.join(coords, "cell_id")
-        .groupBy(F.round("lat", 4).alias("rlat"), F.round("lon", 4).alias("rlon"), "m", "shift")
+        clim.groupBy(F.round(lat, 4).alias("rlat"), F.round(lon, 4).alias("rlon"), "m", "shift")
         .agg(F.avg("mean").alias("c_mean"), F.avg("std").alias("c_std"), F.max("years").alias("c_years"))
     )
     out = (
-        a.join(clim, ["cell_id", "m", "shift"], "left")
+        a.join(clim.drop("lat", "lon"), ["cell_id", "m", "shift"], "left")
         .withColumn("rlat", F.round("lat", 4))
         .withColumn("rlon", F.round("lon", 4))
         .join(by_coord, ["rlat", "rlon", "m", "shift"], "left")
