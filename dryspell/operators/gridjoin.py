@@ -67,3 +67,21 @@ def nearest_within(points: DataFrame, candidates: DataFrame, box: float, digits:
     return points.select("pid").join(best, "pid", "left").select(
         "pid", F.col("_b.cell_id").alias("cell_id"), F.col("_b.distance").alias("distance")
     )
+
+
+def pairs_within(places: DataFrame, km: float, earth_km: float = 6371.0) -> DataFrame:
+    """Every two places (``id``, ``lat``, ``lon``) at most ``km`` apart on the globe: id, other, km, both ways round.
+
+    Places are put in cubes of space with sides of ``km``. Neighbours lie in
+    the same cube or next to it, also across the date line and the poles.
+    """
+    y, x = F.radians("lat"), F.radians("lon")
+    sides = [F.cos(y) * F.cos(x), F.cos(y) * F.sin(x), F.sin(y)]
+    cubes = places.select("id", y.alias("y"), x.alias("x"), *[F.floor(s * earth_km / km).alias(f"_c{i}") for i, s in enumerate(sides)])
+    step = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    around = cubes.select(F.col("id").alias("other"), F.col("y").alias("oy"), F.col("x").alias("ox"), "_c0", "_c1", "_c2")
+    for i in range(3):
+        around = around.withColumn("_s", F.explode(step)).withColumn(f"_c{i}", F.col(f"_c{i}") + F.col("_s")).drop("_s")
+    half = F.sin((F.col("y") - F.col("oy")) / 2) ** 2 + F.cos("y") * F.cos("oy") * F.sin((F.col("x") - F.col("ox")) / 2) ** 2
+    found = cubes.join(around, ["_c0", "_c1", "_c2"]).where("id <> other")
+    return found.select("id", "other", (2 * earth_km * F.asin(F.least(F.sqrt(half), F.lit(1.0)))).alias("km")).where(F.col("km") <= km)
