@@ -50,14 +50,14 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names) and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, list[int]]:
-    """The page's text by line, how much of each line counts, whether it stands in an article element, and its container.
+def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """By line: the page's text, its length, how much of it is links, whether it stands in an article element, and its container.
 
-    Text of menus, adverts, forms and the like is a line that counts 0, and so
-    are lines that are links only outside articles.
+    Text of menus, adverts, forms and the like is a line of length 0.
     """
     lines: list[str] = []
     counts: list[int] = []
+    links: list[int] = []
     inside: list[bool] = []
     containers: list[int] = []
     around, opened = [("", 0)], dict.fromkeys(_CONTAINERS, 0)
@@ -70,8 +70,8 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, list[int]]
         text = " ".join("".join(parts).split())
         if text:
             lines.append(text)
-            dead = bool(aside) or (not articles and linked >= len(text) * 0.7)
-            counts.append(0 if dead else len(text))
+            counts.append(0 if aside else len(text))
+            links.append(0 if aside else min(linked, len(text)))
             inside.append(articles > 0)
             containers.append(around[-1][1])
         parts.clear()
@@ -120,7 +120,22 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray, np.ndarray, list[int]]
             aside, depth = tag, 1
     parts.append(html.unescape(page[at:]))
     end_line()
-    return lines, np.array(counts, dtype=np.int64), np.array(inside, dtype=bool), containers
+    return lines, np.array(counts, np.int64), np.array(links, np.int64), np.array(inside, bool), np.array(containers, np.int64)
+
+
+def _without_menus(counts: np.ndarray, links: np.ndarray, containers: np.ndarray) -> np.ndarray:
+    """``counts``, but 0 for lines of links with more links than text around them.
+
+    Around a line are the lines of its window in the same container. So a
+    linked paragraph stays with the text beside it, and a list of links goes.
+    """
+    excess = counts - 2 * links
+    around = excess.copy()
+    for step in range(1, _WINDOW // 2 + 1):
+        same = containers[step:] == containers[:-step]
+        around[step:] += excess[:-step] * same
+        around[:-step] += excess[step:] * same
+    return np.where((links >= 0.7 * counts) & (around <= 0), 0, counts)
 
 
 def main_text(page: str | None) -> str:
@@ -131,13 +146,16 @@ def main_text(page: str | None) -> str:
     lies a stretch. If the page has article elements, only their lines count,
     and all stretches in them belong to the text. Else the longest stretch does;
     neighbours with lines in the same container, between which only asides
-    stand, are one.
+    stand, are one. Outside articles, the windows also tell menus from linked
+    paragraphs.
     """
-    lines, counts, inside, containers = page_lines(page or "")
+    lines, counts, links, inside, containers = page_lines(page or "")
     if not len(lines):
         return ""
     if (counts * inside).any():
         counts = counts * inside
+    else:
+        counts = _without_menus(counts, links, containers)
     sums = np.convolve(counts, np.ones(_WINDOW, np.int64))
     full = np.concatenate(([0], (sums > 0).astype(np.int8), [0]))
     surges, dives = np.flatnonzero(np.diff(full) == 1), np.flatnonzero(np.diff(full) == -1)

@@ -81,6 +81,16 @@ def test_a_box_of_several_lines_does_not_end_an_article():
     assert extraction.main_text(page) == "Head\n\nThe first half.\n\nThe other half."
 
 
+def test_links_are_judged_by_the_lines_around_them(monkeypatch):
+    menu = "<div><a href=1>Home page</a></div><div><p><a href=2>All the news</a></p><p><a href=3>Weather</a></p></div>"
+    text = "<div><p>The river rose again on Monday.</p><p><a href=4>The full report is here.</a></p><p>No one was hurt.</p><p><a href=5>See a map.</a></p></div>"
+    want = "The river rose again on Monday.\n\nThe full report is here.\n\nNo one was hurt.\n\nSee a map."
+    assert extraction.main_text(f"<body>{menu}{text}{menu}</body>") == want
+    # Line by line, without windows, the linked paragraphs look like menus.
+    monkeypatch.setattr(extraction, "_WINDOW", 1)
+    assert "report" not in extraction.main_text(f"<body>{menu}{text}{menu}</body>")
+
+
 def test_extraction_keeps_every_row(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (4, "u", "<p>a</p>" * 20_000), (5, "u", "<nav>only</nav>"), (5, "u", "<a <b '<p>x")]
     got = extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("text", F.lit(1))).collect()
