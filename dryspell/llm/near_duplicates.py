@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.llm.graph import both_ways, components
 from dryspell.llm.hashing import chunks, mix, run_hash, running, word_hashes
+from dryspell.operators.components import both_ways, components
 from dryspell.sources.storage import reliable_checkpoint
 
 SHINGLE = 5

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from llm.samples import DOCS, odd_rows, prose
-from dryspell.llm import graph, near_duplicates, repeats
+from dryspell.llm import near_duplicates, repeats
+from dryspell.operators.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -121,7 +122,7 @@ def test_components_of_chains_stars_and_pairs(spark):
     rng = random.Random(6)
     links = [(f"c{i:03}", f"c{i + 1:03}") for i in range(40)] + [("s", f"t{i}") for i in range(50)] + [("x", "y"), ("y", "x"), ("q", "q")]
     rng.shuffle(links)
-    got = {r.node: r.component for r in graph.components(spark.createDataFrame(links, "a string, b string")).collect()}
+    got = {r.node: r.component for r in components(spark.createDataFrame(links, "a string, b string")).collect()}
     assert got == {f"c{i:03}": "c000" for i in range(41)} | {"s": "s"} | {f"t{i}": "s" for i in range(50)} | {"x": "x", "y": "x"}
 
 
