@@ -13,7 +13,6 @@ from dryspell.functions.names import is_monthly, month_start, var_is
 from dryspell.functions.sources import default_source_col
 from dryspell.functions.values import finite
 from dryspell.operators.gridjoin import pairs_within
-from dryspell.operators.sizing import broadcast_if_small
 from dryspell.plans import sqltext as sq
 from dryspell.plans.forecast import CLIMATOLOGY_YEARS, monthly_precip
 from dryspell.sources.tables import read_table
@@ -136,7 +135,7 @@ def complete_rainfall(obs: DataFrame, product="CHIRPS", source="SAT_RAW", radius
 
     near = pairs_within(cells.select(F.col("cell_id").alias("id"), "lat", "lon"), radius_km).toDF("cell_id", "other", "km")
     near = near.withColumn("km", F.greatest("km", F.lit(1.0)))
-    gaps = whole.where("value IS NULL").select("cell_id", "month").join(broadcast_if_small(near), "cell_id")
+    gaps = whole.where("value IS NULL").select("cell_id", "month").join(near, "cell_id")
     known = cells.select(F.col("cell_id").alias("other"), F.explode("known").alias("month", "value"))
     weight = 1 / (F.col("km") * F.col("km"))
     filled = gaps.join(known, ["other", "month"]).groupBy("cell_id", "month").agg(

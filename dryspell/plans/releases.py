@@ -13,7 +13,7 @@ from dryspell.plans import sqltext as sq
 from dryspell.plans.maps import AREAS_SQL, zone_areas
 from dryspell.plans.upkeep import write_dataset
 from dryspell.sources.contracts import OBSERVATION_COLUMNS, SchemaError, check_contract
-from dryspell.sources.storage import job_dir, latest_version, next_version_path
+from dryspell.sources.storage import job_dir, latest_version, next_version_path, reliable_checkpoint
 from dryspell.sources.tables import read_tables
 
 
@@ -59,7 +59,7 @@ def releases(spark: SparkSession, obs: DataFrame, updates: DataFrame, areas: Dat
     numbers = sorted(r.delivery for r in spark.read.parquet(f"{root}/deliveries").select("delivery").distinct().collect())
     reports = []
     for number in numbers:
-        delivered = cell_values(spark.read.parquet(f"{root}/deliveries/delivery={number}"))
+        delivered = reliable_checkpoint(cell_values(spark.read.parquet(f"{root}/deliveries/delivery={number}")))
         changes = release(spark, f"{root}/archive", delivered, areas)
         reports.append(f"{root}/reports/{number}")
         write_dataset(changes.select(F.lit(number).cast("int").alias("delivery"), "*"), reports[-1])
@@ -69,8 +69,9 @@ def releases(spark: SparkSession, obs: DataFrame, updates: DataFrame, areas: Dat
 def release_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every basin drought value that a delivery adds, changes or removes."""
     obs, updates, cells, weights = read_tables(spark, lake_dir, "observations", "obs_updates", "cells", "zone_weights")
-    areas = zone_areas(cells, weights).where("ds = 'CHIRPS'").drop("ds")
-    return releases(spark, obs, updates, areas, job_dir(spark, "releases"))
+    # Every release reads the areas twice.
+    areas = reliable_checkpoint(zone_areas(cells, weights).where("ds = 'CHIRPS'").drop("ds"))
+    return releases(spark, obs, updates.drop("received_at"), areas, job_dir(spark, "releases"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dryspell.plans import catalog, dashboard, forecast, grid, history, stations
+from dryspell.plans import catalog, dashboard, episodes, forecast, grid, history, rainfall, stations
 from oracle import normalized
 
 
@@ -36,8 +36,14 @@ def test_no_python_in_the_plan(spark, sf001, query):
         assert op not in p
 
 
+def test_quality_report_reads_and_shuffles_the_table_once(spark, sf001):
+    p = plan_text(catalog.observation_quality_report(spark, sf001)).split("Initial Plan", 1)[-1]
+    assert p.count("Scan parquet") == p.count("REPARTITION_BY_COL") > 0
+
+
 def test_no_cartesian_products(spark, sf001):
-    for q in (history.zone_map, history.grid_map, forecast.forecast_zone_map, grid.zone_coverage, grid.child_cells):
+    for q in (history.zone_map, history.grid_map, forecast.forecast_zone_map, grid.zone_coverage, grid.child_cells,
+              rainfall.fill_rainfall_gaps, rainfall.rainfall_outlook, episodes.drought_episodes):
         p = plan_text(q(spark, sf001))
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
