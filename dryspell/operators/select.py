@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dryspell.functions.names import INDEX_VARS, freq_is, normalize_freq, normalize_var, var_is
@@ -60,16 +60,13 @@ def prefer_source(df: DataFrame, source: str, by=None) -> DataFrame:
 
 
 def select_period(df: DataFrame, col: str = "date", start=None, end=None) -> DataFrame:
-    """One date (``start == end``) or a closed range; ``start > end`` is an error."""
+    """One date (``start == end``) or a closed range of whole days, also of timestamps; ``start > end`` is an error."""
     if start is not None and end is not None and str(start) > str(end):
         raise ValueError(f"start {start} is after end {end}")
-    c = F.col(col)
     if start is not None:
-        c_start = c >= F.lit(start).cast("date") if not isinstance(start, Column) else c >= start
-        df = df.where(c_start)
+        df = df.where(F.col(col) >= F.lit(start).cast("date"))
     if end is not None:
-        c_end = c <= F.lit(end).cast("date") if not isinstance(end, Column) else c <= end
-        df = df.where(c_end)
+        df = df.where(F.col(col) < F.date_add(F.lit(end).cast("date"), 1))
     return df
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dryspell.functions.classes import EDDI_SCALE, PDSI_SCALE, SPI_SCALE, quintile_severity
 from dryspell.functions.colors import diverging_color, ramp_color
+from dryspell.operators import select
 from dryspell.operators.asof import used_dates
 from dryspell.operators.downsample import lttb, lttb_indices
 from dryspell.operators.windows import rolling_total
@@ -355,3 +356,20 @@ def test_anomaly_is_spi_times_climatology_std(spark):
     assert a.clim_mean == pytest.approx(20.0) and a.clim_std == pytest.approx(10.0) and a.anomaly_mm == pytest.approx(-15.0)
     b = got["b"]
     assert b.clim_years == 1 and b.clim_std == 0.0 and b.anomaly_mm == 0.0
+
+
+def test_periods_boxes_and_events(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (1, TIMESTAMP '2024-01-31 18:00:00', DATE '2024-02-10', 4.0, 0.0, 1.0),
+        (2, TIMESTAMP '2024-02-01 00:00:00', DATE '2024-02-01', 5.0, 1.0, double('NaN')), (3, NULL, NULL, NULL, NULL, NULL) AS t(id, date, end_date, lat, lon, v)""")
+
+    def ids(df):
+        return [r.id for r in df.orderBy("id").collect()]
+
+    assert ids(select.select_period(rows, start="2024-01-31", end="2024-01-31")) == [1]
+    assert ids(select.select_period(rows, start="2024-02-01")) == [2]
+    assert ids(select.select_period(rows)) == [1, 2, 3]
+    with pytest.raises(ValueError):
+        select.select_period(rows, start="2024-02-01", end="2024-01-31")
+    assert ids(select.select_bbox(rows, min_lat=4.0, max_lon=0.0)) == [1]
+    assert ids(select.select_events(rows, "2024-02-05", "2024-03-01")) == [1]
+    assert [r.v for r in select.clean_values(rows, ["v"]).orderBy("id").collect()] == [1.0, None, None]
