@@ -26,7 +26,8 @@ def matched_rainfall(days: DataFrame, steps: int = 10) -> DataFrame:
     until as many days are dry as in the trusted record, and the rest follow a
     curve through ``steps`` + 1 quantiles of both. Beyond the curve its end's
     difference is kept. ``corrected_mm`` is null without such days, or if all of
-    them have no raw rain. ``pairs`` is their number.
+    them have no raw rain. ``pairs`` is their number; use results of few pairs
+    with care, as one nearly dry raw value then scales all others up.
     """
     both = F.col("trusted").isNotNull()
     # One row per cell and calendar month, whose days the calendar bounds.
