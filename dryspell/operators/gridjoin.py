@@ -17,7 +17,9 @@ NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
 def bucket(c, size: float) -> Column:
-    return F.floor(F.col(c) / F.lit(size)).cast("bigint") if isinstance(c, str) else F.floor(c / F.lit(size)).cast("bigint")
+    """Bucket of a coordinate, as a whole double: its neighbours have a number too, however far off it is."""
+    at = (F.col(c) if isinstance(c, str) else c) / F.lit(size)
+    return F.when(F.abs(at) < 2.0**53, F.floor(at).cast("double")).otherwise(at)
 
 
 def with_neighbour_buckets(df: DataFrame, lon: str, lat: str, size: float) -> DataFrame:
