@@ -17,3 +17,7 @@ def cells(spark):
 
 def test_far_cells_pair_with_the_fine_cells_inside_them(cells):
     assert {tuple(r) for r in grid.children_of(cells).collect()} == {(1, 5), (1, 8), (3, 6)}
+
+
+def test_far_fine_cells_find_their_parent_or_none(cells):
+    assert {tuple(r) for r in grid.parents_of(cells).collect()} == {(5, 1), (6, 3), (7, None), (8, 1)}
