@@ -104,8 +104,10 @@ def mesh_gaps(cells: DataFrame) -> DataFrame:
 
     The mesh of each product is generated from its extent and step
     (``sequence`` + ``explode``, sized by the extent the data spans) and left
-    joined to the catalogue's cells on integer node indices.
+    joined to the catalogue's cells on integer node indices. Cells whose centre
+    is not on the globe have no node and don't stretch the mesh.
     """
+    cells = cells.where(F.col("lon").between(-360, 360) & F.col("lat").between(-90, 90))
     res = product_resolution("source").cast("double")
     ext = cells.groupBy("source").agg(
         F.min("lon").alias("x0"), F.max("lon").alias("x1"), F.min("lat").alias("y0"), F.max("lat").alias("y1")
@@ -217,14 +219,15 @@ FROM (SELECT source, count(*) AS cells FROM cells GROUP BY source) n
 """
 
 GRID_MESH_GAPS_SQL = """
-WITH e AS (SELECT source, min(lon) AS x0, max(lon) AS x1, min(lat) AS y0, max(lat) AS y1,
+WITH k AS (SELECT * FROM cells WHERE lon BETWEEN -360 AND 360 AND lat BETWEEN -90 AND 90),
+e AS (SELECT source, min(lon) AS x0, max(lon) AS x1, min(lat) AS y0, max(lat) AS y1,
              CASE source WHEN 'CHIRPS' THEN 0.05 WHEN 'IMERG' THEN 0.1 WHEN 'ERA5_LAND' THEN 0.1 WHEN 'ERA5' THEN 0.25 END AS res
-           FROM cells GROUP BY source),
+           FROM k GROUP BY source),
 n AS (SELECT source, x0, y0, res, unnest(range(0, CAST(round((x1 - x0) / res) AS INTEGER) + 1)) AS ix,
         CAST(round((y1 - y0) / res) AS INTEGER) AS my FROM e WHERE res IS NOT NULL),
 nn AS (SELECT source, x0, y0, res, ix, unnest(range(0, my + 1)) AS iy FROM n),
 p AS (SELECT c.source, CAST(round((c.lon - e.x0) / e.res) AS INTEGER) AS ix, CAST(round((c.lat - e.y0) / e.res) AS INTEGER) AS iy,
-        min(c.id) AS cell_ref FROM cells c JOIN e USING (source) WHERE e.res IS NOT NULL GROUP BY ALL)
+        min(c.id) AS cell_ref FROM k c JOIN e USING (source) WHERE e.res IS NOT NULL GROUP BY ALL)
 SELECT nn.source, CAST(nn.ix AS INTEGER) AS ix, CAST(nn.iy AS BIGINT) AS iy,
   printf('%.6f_%.6f', nn.x0 + nn.ix * nn.res, nn.y0 + nn.iy * nn.res) AS cell_id,
   nn.x0 + nn.ix * nn.res AS lon, nn.y0 + nn.iy * nn.res AS lat, p.cell_ref, p.cell_ref IS NOT NULL AS present

@@ -21,3 +21,8 @@ def test_far_cells_pair_with_the_fine_cells_inside_them(cells):
 
 def test_far_fine_cells_find_their_parent_or_none(cells):
     assert {tuple(r) for r in grid.parents_of(cells).collect()} == {(5, 1), (6, 3), (7, None), (8, 1)}
+
+
+def test_a_mesh_spans_only_the_cells_on_the_globe(cells):
+    nodes = grid.mesh_gaps(cells.where("source = 'ERA5'")).collect()
+    assert {(r.ix, r.iy, r.cell_ref) for r in nodes} == {(0, 0, 1), (1, 0, None), (2, 0, 2)}
