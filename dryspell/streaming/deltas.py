@@ -76,11 +76,21 @@ def stream_deltas(spark: SparkSession, inbox: str, tier_root: str, checkpoint: s
 
 
 def in_months(col: str, months) -> F.Column:
-    """``col`` (a timestamp) falls in one of ``months`` (first days): an OR of date ranges that reaches the scan."""
-    cond = F.lit(False)
-    for m in months:
-        cond = cond | ((F.col(col) >= F.lit(m).cast("timestamp")) & (F.col(col) < F.add_months(F.lit(m), 1).cast("timestamp")))
-    return cond
+    """``col`` (a timestamp) falls in one of ``months`` (first days).
+
+    Months are looked up in one set. Beside it stand the date ranges that hold
+    them, for the scan; months up to a year apart share one, so they stay few.
+    """
+    spans = []
+    for m in sorted(months):
+        if spans and (m - spans[-1][1]).days <= 366:
+            spans[-1][1] = m
+        else:
+            spans.append([m, m])
+    near = F.lit(False)
+    for first, last in spans:
+        near = near | ((F.col(col) >= F.lit(first).cast("timestamp")) & (F.col(col) < F.add_months(F.lit(last), 1).cast("timestamp")))
+    return near & month_start(col).isin(*months)
 
 
 def zone_month_means(current: DataFrame, weights: DataFrame, product="CHIRPS", source="SAT_RAW",

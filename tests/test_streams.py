@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from calendar import monthrange
+from datetime import date, datetime
 
 import pytest
 
@@ -93,3 +94,11 @@ def test_default_sources(spark):
     cases = {("chirps", "pet"): "PET_HARGREAVES", ("CHIRPS", "precip"): "SAT_RAW", ("IMERG", "tmax"): "SAT_RAW", ("ERA5", "PDSI"): "OBS_IDW"}
     got = spark.createDataFrame(list(cases), "p string, v string").select(default_source_col("p", "v")).collect()
     assert [r[0] for r in got] == list(cases.values())
+
+
+def test_hundreds_of_months_are_found_in_one_filter(spark):
+    days = spark.range(20_000).selectExpr("cast(date_add(date'1971-01-01', int(id)) as timestamp) day")
+    months = [date(y, m, 1) for y in range(1975, 2021) for m in range(1, 13) if (y * 12 + m) % 5 and y != 1990]
+    got = {r.day.date() for r in days.where(deltas.in_months("day", months)).collect()}
+    assert {d.replace(day=1) for d in got} == set(months)
+    assert len(got) == sum(monthrange(m.year, m.month)[1] for m in months)
