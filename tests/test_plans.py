@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from dryspell.operators.sizing import partitions_for
 from dryspell.plans import catalog, dashboard, episodes, forecast, grid, history, rainfall, stations
+from dryspell.streaming.deltas import UPDATE_SCHEMA
 from oracle import normalized
 
 
@@ -38,7 +41,7 @@ def test_no_python_in_the_plan(spark, sf001, query):
 
 def test_quality_report_reads_and_shuffles_the_table_once(spark, sf001):
     p = plan_text(catalog.observation_quality_report(spark, sf001)).split("Initial Plan", 1)[-1]
-    assert p.count("Scan parquet") == p.count("REPARTITION_BY_COL") > 0
+    assert p.count("Scan parquet") == p.count("REPARTITION_BY_NUM") > 0
 
 
 def test_no_cartesian_products(spark, sf001):
@@ -92,3 +95,20 @@ def test_series_positions_for_a_hot_group_match_row_number(spark):
 def test_series_aggregate_partially_before_the_shuffle(spark, sf001, query):
     p = plan_text(query(spark, sf001))
     assert "partial_" in p
+
+
+@pytest.fixture(scope="module")
+def five_million_rows(spark):
+    """Observations that are only planned; their values don't matter."""
+    kept = [f for f in UPDATE_SCHEMA.fields if f.name not in ("delivery", "received_at")]
+    return spark.range(5_000_000).select(*[(F.col("id") % 3).cast(f.dataType).alias(f.name) for f in kept])
+
+
+def test_tasks_of_the_quality_report_get_a_bounded_number_of_rows(five_million_rows):
+    assert f", {rows_dealt(five_million_rows)}), REPARTITION_BY_NUM" in plan_text(catalog.quality_report(five_million_rows))
+
+
+def rows_dealt(table):
+    n = partitions_for(table)
+    assert table.count() / n <= 250_000
+    return n
