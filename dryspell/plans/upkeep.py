@@ -17,7 +17,7 @@ from dryspell.functions.grid import cell_id_of, lat_of_id, lon_of_id
 from dryspell.functions.names import INDEX_VARS, PRECIP_ALIASES, normalize_freq
 from dryspell.functions.values import finite, finite_rank
 from dryspell.operators.keys import latest_per_key, null_safe_join
-from dryspell.operators.sizing import broadcast_if_small
+from dryspell.operators.sizing import broadcast_if_small, partitions_for
 from dryspell.plans import sqltext as sq
 from dryspell.plans.forecast import merge_forecast_keys
 from dryspell.plans.stations import STATION_COLUMNS, dedup_station_rows, normalize_station_rows
@@ -90,7 +90,7 @@ def write_clean_observations(clean: DataFrame, path: str) -> str:
     the rows, so a product's longest series is written by many tasks.
     """
     order = ["ds", "var", "cell_id", "date"]
-    ordered = clean.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = clean.repartitionByRange(partitions_for(clean), *order).sortWithinPartitions(*order)
     return write_dataset(ordered, path, partition_by=["ds", "var"])
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dryspell.operators.sizing import partitions_for
-from dryspell.plans import catalog, dashboard, episodes, forecast, grid, history, rainfall, stations
+from dryspell.plans import catalog, dashboard, episodes, forecast, grid, history, rainfall, stations, upkeep
 from dryspell.streaming.deltas import UPDATE_SCHEMA
 from oracle import normalized
 
@@ -108,6 +108,12 @@ def test_tasks_of_the_quality_report_get_a_bounded_number_of_rows(five_million_r
     assert f", {rows_dealt(five_million_rows)}), REPARTITION_BY_NUM" in plan_text(catalog.quality_report(five_million_rows))
 
 
+def test_tasks_that_write_clean_observations_get_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upkeep, "partitions_for", lambda table: table.count() // 1000)
+    clean = spark.range(40_000).selectExpr("'CHIRPS' ds", "'precip' var", "concat('c', id % 1000) cell_id", "date_add(date'2000-01-01', int(id / 1000)) date")
+    assert len(spark.read.parquet(upkeep.write_clean_observations(clean, f"{tmp_path}/clean")).inputFiles()) > 30
+
+
 def rows_dealt(table):
     n = partitions_for(table)
     assert table.count() / n <= 250_000
