@@ -22,7 +22,7 @@ from dryspell.functions.sources import default_source_col
 from dryspell.functions.values import finite
 from dryspell.operators.asof import month_sequence, used_month_dates
 from dryspell.operators.select import preferred_source_stats, select_series
-from dryspell.operators.sizing import broadcast_if_small
+from dryspell.operators.sizing import broadcast_if_small, partitions_for
 from dryspell.operators.zonal import cell_weights, zonal_mean
 from dryspell.plans import sqltext as sq
 from dryspell.sources.storage import reliable_checkpoint
@@ -625,7 +625,8 @@ def default_source_series(obs: DataFrame) -> DataFrame:
     that only has daily rows is rolled up to monthly means (after taking the
     largest finite value of each day). Per date the largest finite value
     across the kept rows counts. The source and frequency choices are small
-    per-pair aggregates joined back.
+    per-pair aggregates joined back. Rows are dealt out by series before they are
+    aggregated, so that no task holds all days of a large file.
     """
     rows = obs.where(F.col("cell_id").isNotNull()).select(
         "ds", normalize_var("var").alias("var"), "scale", "cell_id", "date", "source",
@@ -643,7 +644,7 @@ def default_source_series(obs: DataFrame) -> DataFrame:
     )
     kept = rows.join(broadcast_if_small(pairs), ["ds", "var"]).where(
         (~F.col("_has_default") | (F.col("source") == F.col("_default"))) & (F.col("freq") == F.col("freq_used"))
-    )
+    ).repartition(partitions_for(obs), "ds", "var", "scale", "cell_id")
     per_day = kept.groupBy("ds", "var", "scale", "cell_id", "freq_used", F.to_date("date").alias("day")).agg(
         F.max("v").alias("v"), F.first("_has_default").alias("_has_default"), F.first("_default").alias("_default")
     )

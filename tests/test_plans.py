@@ -116,6 +116,10 @@ def test_tasks_of_the_key_dedup_get_a_bounded_number_of_rows(five_million_rows):
     assert len(re.findall(r"\bExchange\b", plan)) == 1
 
 
+def test_tasks_of_the_variable_series_get_a_bounded_number_of_rows(five_million_rows):
+    assert f", {rows_dealt(five_million_rows)}), REPARTITION_BY_NUM" in plan_text(history.default_source_series(five_million_rows))
+
+
 def test_tasks_that_write_clean_observations_get_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upkeep, "partitions_for", lambda table: table.count() // 1000)
     clean = spark.range(40_000).selectExpr("'CHIRPS' ds", "'precip' var", "concat('c', id % 1000) cell_id", "date_add(date'2000-01-01', int(id / 1000)) date")
