@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dryspell.llm.hashing import chunks, mix, run_hash, running, word_hashes
@@ -25,10 +25,10 @@ COMMON = 1 / 3
 #: Each time the texts of a band get new leaders, they get so many times as many.
 _MORE = 8
 
-#: Members of bands that one task groups with ease.
-_MEMBERS_A_TASK = 100_000
+#: Members of bands that one task groups with ease, and pairs whose texts it compares.
+_MEMBERS_A_TASK, _PAIRS_A_TASK = 100_000, 2_000
 
-#: Weights are sums of 32-bit numbers; similarities that follow from them may be off by less than this.
+#: Weights are sums of rounded numbers; bounds that follow from them are eased by this part of a weight.
 _ROUNDING = 1e-3
 
 #: Document frequencies are counted by the shingles' hashes, modulo this.
@@ -58,6 +58,10 @@ def _texts(column: pa.Array) -> Iterator[bytes]:
     return (x.as_py() or b"" for x in column.cast(pa.binary()))
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(46)).astype(np.int64)
+
+
 def shingle_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency of every slot of shingle hashes, over all documents.
 
@@ -69,7 +73,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for texts in chunks(_texts(batch.column(0))):
                 found = [s for s, _ in _shingles(texts)]
-                total[:-1] += np.bincount((np.concatenate(found) >> np.uint64(46)).astype(np.int64), minlength=_SLOTS)
+                total[:-1] += np.bincount(_slots(np.concatenate(found)), minlength=_SLOTS)
             total[-1] += batch.num_rows
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(_PARTS)), pa.array([total[-1], *[0] * (_PARTS - 1)]),
@@ -96,7 +100,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
 
 
 def _weigh(shingles: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    return counts.astype(np.float32) * idf[(shingles >> np.uint64(46)).astype(np.int64)]
+    return counts.astype(np.float32) * idf[_slots(shingles)]
 
 
 def sample(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -124,26 +128,39 @@ def sample(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def band_keys(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """text_id, band keys and total weight of every document's text; no keys for texts without words."""
+    """text_id and band keys of every document's text; no keys for texts without words."""
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in chunks(_texts(batch.column(1))):
-                weighed = [(s, _weigh(s, n, shared.value)) for s, n in _shingles(texts)]
-                keys = [sample(s, w).view(np.int64) if len(s) else None for s, w in weighed]
+                keys = [sample(s, _weigh(s, n, shared.value)).view(np.int64) if len(s) else None for s, n in _shingles(texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, len(texts)), pa.array(keys, pa.list_(pa.int64())),
-                     pa.array([float(w.sum()) for _, w in weighed], pa.float64())], names=["text_id", "bands", "weight"])
+                    [batch.column(0).slice(done, len(texts)), pa.array(keys, pa.list_(pa.int64()))], names=["text_id", "bands"])
                 done += len(texts)
 
-    return docs.select("text_id", "text").mapInArrow(draw, "text_id string, bands array<long>, weight double")
+    return docs.select("text_id", "text").mapInArrow(draw, "text_id string, bands array<long>")
+
+
+def _differences(a: np.ndarray, weights_a: np.ndarray, b: np.ndarray, weights_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By which shingles the weighted set ``a`` differs from ``b``, and by how much; what it lacks has inverted hashes."""
+    shingles, at = np.unique(np.concatenate((a, b)), return_inverse=True)
+    more = np.bincount(at, np.concatenate((weights_a, -weights_b)), len(shingles))
+    apart = more != 0
+    return np.where(more < 0, ~shingles, shingles)[apart].view(np.int64), np.abs(more[apart])
 
 
-def compare(pairs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Weighted Jaccard similarity of each pair (a, b, text_a, text_b): a, b, similarity."""
+def compare(pairs: DataFrame, idf: np.ndarray, differences: bool = False) -> DataFrame:
+    """Weighted Jaccard similarity of each pair (a, b, text_a, text_b): a, b, similarity.
+
+    With ``differences``, also the total weight of a, and by which shingles and
+    how much it differs from b: weight, shingles, amounts.
+    """
     shared = pairs.sparkSession.sparkContext.broadcast(idf)
+    schema = "a string, b string, similarity double"
+    if differences:
+        schema += ", weight double, shingles array<long>, amounts array<float>"
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -152,31 +169,55 @@ def compare(pairs: DataFrame, idf: np.ndarray) -> DataFrame:
                 sets = []
                 for name in ("text_a", "text_b"):
                     column = batch.column(batch.schema.names.index(name))
-                    sets.append([x for texts in chunks(_texts(column)) for x in _shingles(texts)])
-                likeness = []
-                for (a, n), (b, m) in zip(*sets, strict=True):
-                    wa, wb = _weigh(a, n, shared.value), _weigh(b, m, shared.value)
-                    _, ia, ib = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-                    both = float(np.minimum(wa[ia], wb[ib]).sum())
-                    likeness.append(both / max(float(wa.sum()) + float(wb.sum()) - both, 1e-9))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(batch.schema.names.index(c)) for c in "ab"), pa.array(likeness, pa.float64())],
-                    names=["a", "b", "similarity"])
-
-    return pairs.mapInArrow(judge, "a string, b string, similarity double")
-
-
-def _open_members(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """``members`` (key, text_id, weight, rank) of keys whose texts aren't all connected yet, with component and others.
+                    sets.append([(s, _weigh(s, n, shared.value)) for texts in chunks(_texts(column)) for s, n in _shingles(texts)])
+                found = [_differences(*a, *b) for a, b in zip(*sets, strict=True)]
+                apart = np.array([x.sum() for _, x in found])
+                own, other = (np.array([w.sum(dtype=float) for _, w in side]) for side in sets)
+                out = {c: batch.column(batch.schema.names.index(c)) for c in "ab"}
+                out["similarity"] = pa.array((own + other - apart) / np.maximum(own + other + apart, 1e-9))
+                if differences:
+                    out |= {"weight": pa.array(own), "shingles": pa.array([x for x, _ in found], pa.list_(pa.int64())),
+                            "amounts": pa.array([x.astype(np.float32) for _, x in found], pa.list_(pa.float32()))}
+                yield pa.RecordBatch.from_pydict(out)
+
+    return pairs.mapInArrow(judge, schema)
+
+
+def _shared_differences(met: DataFrame, similarity: float) -> DataFrame:
+    """Keys that two texts share if they are alike but not both like a leader that both have met.
+
+    ``met`` is a comparison with leaders b, with differences. Two such texts
+    differ from their leader in the same way, by a least amount that follows
+    from how far they are from it. Taken from rare to common differences, the
+    first that they share has at least that much left from there on. So only
+    the start of each text's differences makes keys (key, text_id, rest, spare):
+    for two alike texts, twice the smaller rest is at least minus the sum of
+    their spares. Differences that the same texts have make one key.
+    """
+    # Alike texts differ by at most this part of both weights together, and so by at most `alone` of either's weight.
+    together, alone = (1 - similarity) / (1 + similarity) + _ROUNDING, 1 / similarity - 1 + _ROUNDING
+    apart = F.aggregate("amounts", F.lit(0.0), lambda total, x: total + x)
+    pair = F.xxhash64("a", "b")
+    texts = met.select(pair.alias("pair"), F.col("a").alias("text_id"), (together * F.col("weight") - apart).alias("spare"), F.greatest(
+        apart - alone * F.col("weight"),
+        F.when(F.col("similarity") >= similarity, apart * similarity / (1 + similarity) - _ROUNDING * F.col("weight"))).alias("least"))
+    each = met.select(pair.alias("pair"), "b", F.explode(F.arrays_zip("shingles", "amounts")).alias("at")).select(
+        "pair", F.xxhash64("b", "at.shingles").alias("difference"), F.col("at.amounts").alias("amount"))
+    owners = each.groupBy("difference").agg(F.count("*").alias("n"), F.bit_xor("pair").alias("who")).where("n > 1")
+    amounts = each.join(owners, "difference").groupBy("pair", "n", "who").agg(F.sum("amount").alias("amount"))
+    rest = F.sum("amount").over(Window.partitionBy("pair").orderBy(F.desc("n"), "who"))
+    return amounts.withColumn("rest", rest).join(texts, "pair").where("rest >= least").select(
+        F.xxhash64("n", "who").alias("key"), "text_id", "rest", "spare")
+
+
+def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` (key, text_id, rest, spare) of keys whose texts aren't all connected yet, with component and others.
 
     others is the number of texts in the component.
     """
-    if groups is None:
-        placed = members.withColumn("component", F.col("text_id")).withColumn("others", F.lit(1).cast("long"))
-    else:
-        sizes = groups.groupBy("component").agg(F.count("*").alias("others"))
-        placed = (members.join(groups.join(sizes, "component").withColumnRenamed("node", "text_id"), "text_id", "left")
-                  .withColumn("component", F.coalesce("component", "text_id")).na.fill(1, ["others"]))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("others"))
+    placed = (members.join(groups.join(sizes, "component").withColumnRenamed("node", "text_id"), "text_id", "left")
+              .withColumn("component", F.coalesce("component", "text_id")).na.fill(1, ["others"]))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     return placed.join(apart.select("key"), "key")
 
@@ -184,55 +225,62 @@ def _open_members(members: DataFrame, groups: DataFrame | None) -> DataFrame:
 def text_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of different texts that pairs with at least that similarity connect: node (a text_id), component.
 
-    ``docs`` has text_id and text. Every two texts with a band in common are
-    compared, unless others connect them already or one weighs too little to be
-    alike. To need few comparisons, the texts of a band first meet a leader, the
-    one that shares most bands with others: among edited copies of one text,
-    that is the original. A leader has then met all others and leaves the band.
-    While texts of different groups are left in it, they get new leaders,
-    ``_MORE`` times as many each time, from the smallest groups first.
+    ``docs`` has text_id and text. No two texts with a band in common are
+    missed, yet few are compared. All texts of a band first meet its leader,
+    the one that shares most bands with others: among edited copies of one
+    text, that is the original. Two texts that are alike, but not both like
+    their leader, must differ from it in the same way. So only texts with a
+    rare difference in common are left to compare, unless others connect them
+    already. They meet leaders, too, ``_MORE`` times as many each time, from
+    the smallest groups first, until no texts of different groups are left.
     """
     idf = shingle_weights(docs)
-    drawn = reliable_checkpoint(band_keys(docs, idf).groupBy("text_id").agg(
-        F.any_value("bands").alias("bands"), F.any_value("weight").alias("weight")))
-    members = drawn.select("text_id", "weight", F.posexplode("bands").alias("band", "part")).select(
-        "text_id", "weight", F.xxhash64("band", "part").alias("key"))
+    drawn = reliable_checkpoint(band_keys(docs, idf).groupBy("text_id").agg(F.any_value("bands").alias("bands")))
+    members = drawn.select("text_id", F.posexplode("bands").alias("band", "part")).select(
+        "text_id", F.xxhash64("band", "part").alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = reliable_checkpoint(members.join(sizes, "key"))
     ranks = members.groupBy("text_id").agg(F.sum("size").alias("rank"))
     texts = reliable_checkpoint(docs.select("text_id", "text").join(ranks, "text_id", "left_semi")
                                 .groupBy("text_id").agg(F.any_value("text").alias("text")))
-    members = members.drop("size").join(ranks, "text_id")
-    judged, groups, leaders_a_key = None, None, 1
+
+    def judge(pairs: DataFrame, differences: bool = False) -> DataFrame:
+        """Compare pairs (text_id, leader); a leader may have many, so they are dealt out by the other text."""
+        pairs = reliable_checkpoint(pairs)
+        with_texts = (pairs.join(texts.select(F.col("text_id").alias("leader"), F.col("text").alias("text_b")), "leader")
+                      .repartition(1 + pairs.count() // _PAIRS_A_TASK, "text_id")
+                      .join(texts.select("text_id", F.col("text").alias("text_a")), "text_id")
+                      .select(F.col("text_id").alias("a"), F.col("leader").alias("b"), "text_a", "text_b"))
+        return reliable_checkpoint(compare(with_texts, idf, differences))
+
+    leaders = members.join(ranks, "text_id").groupBy("key").agg(F.max_by("text_id", F.struct("rank", "text_id")).alias("leader"))
+    met = judge(members.join(leaders, "key").where("text_id <> leader").select("text_id", "leader").distinct(), True)
+    judged = met.select("a", "b", "similarity")
+    groups = reliable_checkpoint(components(judged.where(F.col("similarity") >= similarity).select("a", "b")))
+    members = _shared_differences(met, similarity)
+    leaders_a_key = 1
     while True:
         members = reliable_checkpoint(_open_members(members, groups))
         left = members.count()
         if not left:
-            break
+            return groups
         # As many tasks as the members need; what fits one task is grouped and joined there, without a shuffle.
         members = members.coalesce(1 + left // _MEMBERS_A_TASK)
         part = F.pmod(F.xxhash64("text_id", "key"), F.lit(leaders_a_key))
         leaders = members.groupBy("key", part.alias("part")).agg(F.max_by(
-            F.struct("text_id", "component", "weight"), F.struct(-F.col("others"), "rank", "text_id")).alias("leader")).drop("part")
-        alike = F.least("weight", "leader.weight") >= (similarity - _ROUNDING) * F.greatest("weight", "leader.weight")
+            F.struct("text_id", "component", "rest", "spare"), F.struct(-F.col("others"), "text_id")).alias("leader")).drop("part")
+        alike = 2 * F.least("rest", "leader.rest") + F.col("spare") + F.col("leader.spare") >= 0
         pairs = (members.join(leaders, "key").where((F.col("component") != F.col("leader.component")) & alike)
                  .select("text_id", F.col("leader.text_id").alias("leader"))
                  .groupBy(F.least("text_id", "leader").alias("low"), F.greatest("text_id", "leader").alias("high"))
                  .agg(F.min(F.struct("text_id", "leader")).alias("pair")).select("pair.*"))
-        if judged is not None:
-            pairs = pairs.join(both_ways(judged.select("a", "b")).toDF("text_id", "leader"), ["text_id", "leader"], "left_anti")
-        pairs = reliable_checkpoint(pairs)
-        with_texts = (pairs.join(texts.select("text_id", F.col("text").alias("text_a")), "text_id")
-                      .join(texts.select(F.col("text_id").alias("leader"), F.col("text").alias("text_b")), "leader")
-                      .select(F.col("text_id").alias("a"), F.col("leader").alias("b"), "text_a", "text_b"))
-        more = reliable_checkpoint(compare(with_texts, idf))
-        judged = more if judged is None else judged.unionByName(more)
-        if groups is None or not more.where(F.col("similarity") >= similarity).isEmpty():
-            groups = components(judged.where(F.col("similarity") >= similarity).select("a", "b"))
-        met = leaders.select("key", F.col("leader.text_id").alias("text_id"))
-        members = members.join(met, ["key", "text_id"], "left_anti").select("key", "text_id", "weight", "rank")
+        more = judge(pairs.join(both_ways(judged.select("a", "b")).toDF("text_id", "leader"), ["text_id", "leader"], "left_anti"))
+        judged = judged.unionByName(more)
+        if not more.where(F.col("similarity") >= similarity).isEmpty():
+            groups = reliable_checkpoint(components(judged.where(F.col("similarity") >= similarity).select("a", "b")))
+        gone = leaders.select("key", F.col("leader.text_id").alias("text_id"))
+        members = members.join(gone, ["key", "text_id"], "left_anti").select("key", "text_id", "rest", "spare")
         leaders_a_key *= _MORE
-    return groups if groups is not None else drawn.limit(0).select(F.col("text_id").alias("node"), F.col("text_id").alias("component"))
 
 
 def text_id(text: Column) -> Column:

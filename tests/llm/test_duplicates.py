@@ -94,6 +94,24 @@ def test_near_copies_of_a_form_are_found_without_other_links(spark):
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
 
 
+def test_few_versions_of_a_lost_original_are_compared(spark, monkeypatch):
+    """Of 240 versions, most are about 0.7 alike; only those with a version of their own are closer."""
+    rng = random.Random(17)
+    original = prose(rng, 150)
+    texts = [edited(rng, original, 3) for _ in range(200)]
+    texts += [edited(rng, text, 1) for text in texts[:40]]
+    counted, compare = [], near_duplicates.compare
+    monkeypatch.setattr(near_duplicates, "compare", lambda pairs, *more: counted.append(pairs.count()) or compare(pairs, *more))
+    others = [prose(rng, 20) for _ in range(500)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts + others)], DOCS).repartition(5)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(WORD.findall, texts)]
+    alike = [(i, j) for j in range(240) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert len(alike) >= 40 and all(got[i] == got[j] for i, j in alike)
+    assert len(set(got.values())) >= len(got) - len(alike)
+    assert sum(counted) < 5 * len(got)
+
+
 def test_near_copies_of_an_excerpt_meet_beside_longer_texts(spark):
     rng = random.Random(12)
     rows, expected = [], {}
