@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dryspell.llm.common import BROADCAST_ROWS
 from dryspell.llm.hashing import chunks, mix, run_hash, running, word_hashes
 from dryspell.operators.components import both_ways, components
 from dryspell.sources.storage import reliable_checkpoint
@@ -210,6 +211,11 @@ def _shared_differences(met: DataFrame, similarity: float) -> DataFrame:
         F.xxhash64("n", "who").alias("key"), "text_id", "rest", "spare")
 
 
+def _compact(table: DataFrame) -> DataFrame:
+    """A materialised table, read by as few tasks as its rows need: each would write files in every later shuffle."""
+    return table.coalesce(1 + table.count() // _MEMBERS_A_TASK)
+
+
 def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` (key, text_id, rest, spare) of keys whose texts aren't all connected yet, with component and others.
 
@@ -246,17 +252,21 @@ def text_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     def judge(pairs: DataFrame, differences: bool = False) -> DataFrame:
         """Compare pairs (text_id, leader); a leader may have many, so they are dealt out by the other text."""
-        pairs = reliable_checkpoint(pairs)
-        with_texts = (pairs.join(texts.select(F.col("text_id").alias("leader"), F.col("text").alias("text_b")), "leader")
-                      .repartition(1 + pairs.count() // _PAIRS_A_TASK, "text_id")
-                      .join(texts.select("text_id", F.col("text").alias("text_a")), "text_id")
+        pairs = _compact(reliable_checkpoint(pairs))
+        n = pairs.count()
+        # Few pairs go to the texts, so that only the texts they need are shuffled.
+        few = F.broadcast if n <= BROADCAST_ROWS else lambda table: table
+        own = texts.join(few(pairs.select("text_id").distinct()), "text_id", "left_semi")
+        with_texts = (texts.select(F.col("text_id").alias("leader"), F.col("text").alias("text_b")).join(few(pairs), "leader")
+                      .repartition(1 + n // _PAIRS_A_TASK, "text_id")
+                      .join(own.select("text_id", F.col("text").alias("text_a")), "text_id")
                       .select(F.col("text_id").alias("a"), F.col("leader").alias("b"), "text_a", "text_b"))
         return reliable_checkpoint(compare(with_texts, idf, differences))
 
     leaders = members.join(ranks, "text_id").groupBy("key").agg(F.max_by("text_id", F.struct("rank", "text_id")).alias("leader"))
     met = judge(members.join(leaders, "key").where("text_id <> leader").select("text_id", "leader").distinct(), True)
-    judged = met.select("a", "b", "similarity")
-    groups = reliable_checkpoint(components(judged.where(F.col("similarity") >= similarity).select("a", "b")))
+    judged = _compact(met.select("a", "b", "similarity"))
+    groups = _compact(reliable_checkpoint(components(judged.where(F.col("similarity") >= similarity).select("a", "b"))))
     members = _shared_differences(met, similarity)
     leaders_a_key = 1
     while True:
@@ -274,10 +284,10 @@ def text_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                  .select("text_id", F.col("leader.text_id").alias("leader"))
                  .groupBy(F.least("text_id", "leader").alias("low"), F.greatest("text_id", "leader").alias("high"))
                  .agg(F.min(F.struct("text_id", "leader")).alias("pair")).select("pair.*"))
-        more = judge(pairs.join(both_ways(judged.select("a", "b")).toDF("text_id", "leader"), ["text_id", "leader"], "left_anti"))
+        more = _compact(judge(pairs.join(both_ways(judged.select("a", "b")).toDF("text_id", "leader"), ["text_id", "leader"], "left_anti")))
         judged = judged.unionByName(more)
         if not more.where(F.col("similarity") >= similarity).isEmpty():
-            groups = reliable_checkpoint(components(judged.where(F.col("similarity") >= similarity).select("a", "b")))
+            groups = _compact(reliable_checkpoint(components(judged.where(F.col("similarity") >= similarity).select("a", "b"))))
         gone = leaders.select("key", F.col("leader.text_id").alias("text_id"))
         members = members.join(gone, ["key", "text_id"], "left_anti").select("key", "text_id", "rest", "spare")
         leaders_a_key *= _MORE
