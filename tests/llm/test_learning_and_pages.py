@@ -43,13 +43,38 @@ def test_thresholds_do_not_depend_on_the_size_of_the_sample(spark, monkeypatch):
     rng = random.Random(4)
     rows = [(i, str(rng.uniform(0.4, 1) if i % 10 == 0 else rng.uniform(0, 0.6)), "en", "a", 0) for i in range(6000)]
     labels = spark.createDataFrame([(r[0], int(r[0] % 10 == 0)) for r in rows], "doc_id long, toxic int")
-    monkeypatch.setattr(toxicity, "train", lambda *_: SimpleNamespace(score=lambda texts: np.array(texts, float), thresholds={}))
+    monkeypatch.setattr(toxicity, "train", lambda *_: SimpleNamespace(thresholds={}))
+    monkeypatch.setattr(toxicity, "_scores", lambda _, texts: np.array(texts, float))
     for most in (6000, 600):
-        monkeypatch.setattr(toxicity, "CLEAN_SAMPLE", most)
+        monkeypatch.setattr(toxicity, "TEXTS_A_COPY", most)
         model = toxicity.fit_toxicity(spark.createDataFrame(rows, DOCS), labels)
         assert [model.default_threshold, model.thresholds["en"]] == pytest.approx([0.6, 0.6], abs=0.04)
 
 
+def test_toxicity_is_learnt_from_every_labelled_document(spark, monkeypatch):
+    """Copies of the model are trained on made-up texts; all that aren't held back reach them."""
+    rows = [(i, f"word{i}", "en", "a", 0) for i in range(9000)]
+    labels = spark.createDataFrame([(r[0], r[0] % 2) for r in rows], "doc_id long, toxic int")
+    learnt = []
+
+    def train(texts):
+        learnt.append(texts.select("text").distinct().count())
+        return SimpleNamespace(thresholds={})
+
+    monkeypatch.setattr(toxicity, "train", train)
+    monkeypatch.setattr(toxicity, "_scores", lambda _, texts: np.zeros(len(texts)))
+    toxicity.fit_toxicity(spark.createDataFrame(rows, DOCS), labels)
+    assert 7000 < learnt[0] < 7400
+
+
+def test_toxicity_learnt_by_several_tasks(labelled, monkeypatch):
+    docs, labels = labelled
+    held = queries.is_held_out(F.col("doc_id"))
+    monkeypatch.setattr(toxicity, "TEXTS_A_COPY", 300)
+    scored = toxicity.score_toxicity(docs.where(held), toxicity.fit_toxicity(docs, labels.where(~held))).collect()
+    assert np.mean([(r.score >= 0.3) == (r.doc_id % 5 == 0) for r in scored]) > 0.97
+
+
 def test_toxicity_of_odd_rows_and_without_labels(spark, labelled):
     docs = spark.createDataFrame(odd_rows(), DOCS)
     for labels in (labelled[1], labelled[1].limit(0)):
