@@ -212,20 +212,38 @@ def _shared_differences(met: DataFrame, similarity: float) -> DataFrame:
 
 
 def _compact(table: DataFrame) -> DataFrame:
-    """A materialised table, read by as few tasks as its rows need: each would write files in every later shuffle."""
-    return table.coalesce(1 + table.count() // _MEMBERS_A_TASK)
+    """A materialised table, read by as few tasks as its rows need: each would write files in every later shuffle.
 
+    A short one is sent to all tasks wherever it is joined, so that the other table needs no shuffle either.
+    """
+    n = table.count()
+    table = table.coalesce(1 + n // _MEMBERS_A_TASK)
+    return F.broadcast(table) if n <= BROADCAST_ROWS else table
 
-def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` (key, text_id, rest, spare) of keys whose texts aren't all connected yet, with component and others.
 
-    others is the number of texts in the component.
-    """
-    sizes = groups.groupBy("component").agg(F.count("*").alias("others"))
-    placed = (members.join(groups.join(sizes, "component").withColumnRenamed("node", "text_id"), "text_id", "left")
+def _sized(groups: DataFrame) -> DataFrame:
+    """``groups`` (node, component) with others, the number of texts in the component."""
+    groups = _compact(reliable_checkpoint(groups))
+    return _compact(reliable_checkpoint(groups.join(groups.groupBy("component").agg(F.count("*").alias("others")), "component")))
+
+
+def _connect(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after further ``links`` (a, b); only the components that these connect are gone through."""
+    for side in "ab":
+        place = groups.select(F.col("node").alias(side), F.col("component").alias("place"))
+        links = links.join(place, side, "left").withColumn(side, F.coalesce("place", side)).drop("place")
+    joined = _compact(reliable_checkpoint(components(links)))
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return groups.join(moved, "component", "left").select("node", F.coalesce("into", "component").alias("component")).union(
+        joined.select("node", "component")).distinct()
+
+
+def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` (key, text_id, rest, spare) of keys whose texts aren't all connected yet, with component and others."""
+    placed = (members.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
               .withColumn("component", F.coalesce("component", "text_id")).na.fill(1, ["others"]))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return placed.join(apart.select("key"), "key")
+    return placed.join(_compact(reliable_checkpoint(apart.select("key"))), "key")
 
 
 def text_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -266,28 +284,29 @@ def text_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     leaders = members.join(ranks, "text_id").groupBy("key").agg(F.max_by("text_id", F.struct("rank", "text_id")).alias("leader"))
     met = judge(members.join(leaders, "key").where("text_id <> leader").select("text_id", "leader").distinct(), True)
     judged = _compact(met.select("a", "b", "similarity"))
-    groups = _compact(reliable_checkpoint(components(judged.where(F.col("similarity") >= similarity).select("a", "b"))))
-    members = _shared_differences(met, similarity)
+    groups = _sized(components(judged.where(F.col("similarity") >= similarity).select("a", "b")))
+    members = _compact(reliable_checkpoint(_shared_differences(met, similarity)))
     leaders_a_key = 1
     while True:
         members = reliable_checkpoint(_open_members(members, groups))
         left = members.count()
         if not left:
-            return groups
+            return groups.select("node", "component")
         # As many tasks as the members need; what fits one task is grouped and joined there, without a shuffle.
         members = members.coalesce(1 + left // _MEMBERS_A_TASK)
         part = F.pmod(F.xxhash64("text_id", "key"), F.lit(leaders_a_key))
-        leaders = members.groupBy("key", part.alias("part")).agg(F.max_by(
-            F.struct("text_id", "component", "rest", "spare"), F.struct(-F.col("others"), "text_id")).alias("leader")).drop("part")
+        leaders = _compact(reliable_checkpoint(members.groupBy("key", part.alias("part")).agg(F.max_by(
+            F.struct("text_id", "component", "rest", "spare"), F.struct(-F.col("others"), "text_id")).alias("leader")).drop("part")))
         alike = 2 * F.least("rest", "leader.rest") + F.col("spare") + F.col("leader.spare") >= 0
         pairs = (members.join(leaders, "key").where((F.col("component") != F.col("leader.component")) & alike)
                  .select("text_id", F.col("leader.text_id").alias("leader"))
                  .groupBy(F.least("text_id", "leader").alias("low"), F.greatest("text_id", "leader").alias("high"))
                  .agg(F.min(F.struct("text_id", "leader")).alias("pair")).select("pair.*"))
         more = _compact(judge(pairs.join(both_ways(judged.select("a", "b")).toDF("text_id", "leader"), ["text_id", "leader"], "left_anti")))
-        judged = judged.unionByName(more)
-        if not more.where(F.col("similarity") >= similarity).isEmpty():
-            groups = _compact(reliable_checkpoint(components(judged.where(F.col("similarity") >= similarity).select("a", "b"))))
+        judged = _compact(judged.unionByName(more))
+        links = more.where(F.col("similarity") >= similarity).select("a", "b")
+        if not links.isEmpty():
+            groups = _sized(_connect(groups, links))
         gone = leaders.select("key", F.col("leader.text_id").alias("text_id"))
         members = members.join(gone, ["key", "text_id"], "left_anti").select("key", "text_id", "rest", "spare")
         leaders_a_key *= _MORE

@@ -10,6 +10,10 @@ from dryspell.sources.storage import reliable_checkpoint
 #: Links that one task handles with ease.
 _LINKS_A_TASK = 100_000
 
+#: Up to so many links, the smallest neighbours are sent to all tasks: Spark would shuffle even tables of one partition to join them.
+_FEW_LINKS = 50_000
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (a, b) is connected with: node, component.
 
@@ -24,11 +28,12 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         # As many tasks as the links need. What fits one task is grouped and joined there, without a shuffle.
         links = links.coalesce(1 + size // _LINKS_A_TASK)
+        few = F.broadcast if size <= _FEW_LINKS else lambda table: table
         both = both_ways(links)
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = both.join(few(low), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        links = reliable_checkpoint(_each(large.join(low, "a"), ("a", "low"), ("b", "low")).where("a <> b").distinct())
+        links = reliable_checkpoint(_each(large.join(few(low), "a"), ("a", "low"), ("b", "low")).where("a <> b").distinct())
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             break

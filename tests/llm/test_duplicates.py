@@ -144,6 +144,26 @@ def test_components_of_chains_stars_and_pairs(spark):
     assert got == {f"c{i:03}": "c000" for i in range(41)} | {"s": "s"} | {f"t{i}": "s" for i in range(50)} | {"x": "x", "y": "x"}
 
 
+def test_later_links_connect_groups_as_if_all_had_been_there_at_once(spark):
+    rng = random.Random(8)
+    links = [(f"n{rng.randrange(60):02}", f"n{rng.randrange(60):02}") for _ in range(45)]
+    first, later, both = (spark.createDataFrame(x, "a string, b string") for x in (links[:25], links[25:], links))
+    got = near_duplicates._connect(components(first), later.where("a <> b")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, components(both).collect()))
+
+
+def test_few_links_are_connected_without_a_shuffle(spark, monkeypatch):
+    plans, keep = [], components.__globals__["reliable_checkpoint"]
+
+    def kept(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return keep(table)
+
+    monkeypatch.setitem(components.__globals__, "reliable_checkpoint", kept)
+    components(spark.createDataFrame([(f"c{i}", f"c{i + 1}") for i in range(9)], "a string, b string"))
+    assert len(plans) > 2 and not any("hashpartitioning" in p for p in plans)
+
+
 def test_repeat_removal_keeps_columns_of_any_name(spark):
     names = ["spans", "partial", "row", "phrase", "span"]
     passage = " ".join(f"w{i}" for i in range(40))
