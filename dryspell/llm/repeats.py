@@ -156,9 +156,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     spans = spans.groupBy("_row").agg(F.collect_set("span").alias("_spans"))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
-    def cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut_text(t, s, window) for t, s in zip(text, spans, strict=True)],
-                            columns=["n_words", "n_removed", "kept_text"])
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        # Handed on a few at a time, so that a task doesn't hold what is left of all texts of a batch.
+        for text, spans in batches:
+            for at in range(0, len(text), 500):
+                yield pd.DataFrame([cut_text(t, s, window) for t, s in zip(text[at:at + 500], spans[at:at + 500], strict=True)],
+                                   columns=["n_words", "n_removed", "kept_text"])
 
     columns = [c for c in docs.columns if c != "_row"]
     return docs.join(spans, "_row", "left").withColumn("_cut", cut("text", "_spans")).select(*columns, "_cut.*")
