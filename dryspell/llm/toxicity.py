@@ -19,6 +19,9 @@ from dryspell.sources.storage import reliable_checkpoint
 #: Each task trains a copy of the model on about so many texts, or on more if there would be too many copies to average.
 TEXTS_A_COPY, MOST_COPIES = 8000, 64
 
+#: Labelled documents are marked in so many bits (8 MB), however many there are.
+_MARKS = 1 << 26
+
 #: Numbers of all tasks are added up in so many parts.
 _PARTS = 16
 
@@ -238,6 +241,20 @@ def _judge(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]
     return judge
 
 
+def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id is not in ``ids``, found without a shuffle of their texts.
+
+    Each id marks one bit of a table of a fixed size. A document stays if its
+    bit is marked, by its own id or by another one.
+    """
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(_MARKS))
+    marks = ids.select(bit.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_marks"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(marks), (F.bitmap_bucket_number(bit) == F.col("_bucket")) & (F.getbit(byte, (place % 8).cast("int")) == 1), "left_semi")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from all labelled documents.
 
@@ -253,9 +270,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         total = _FILTERS * len(_WIDTHS)
         return ToxicityModel(empty, [np.zeros((w, _SIZE, _FILTERS), np.float32) for w in _WIDTHS], np.zeros(total, np.float32), np.zeros(total, np.float32), np.full(1, -40, np.float32))
     tasks = min(MOST_COPIES, 1 + sum(counts.values()) // TEXTS_A_COPY)
+    # Only texts with a label are shuffled, and only once: the join leaves them dealt out at random, a partition for each copy.
+    texts = _likely_among(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")), known)
     rows = reliable_checkpoint(
-        docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(known, "doc_id")
-        .repartition(tasks).sortWithinPartitions(F.xxhash64(F.lit("order"), "doc_id"), "doc_id")
+        texts.repartition(tasks, "doc_id").join(known.repartition(tasks, "doc_id"), "doc_id")
+        .coalesce(tasks).sortWithinPartitions(F.xxhash64(F.lit("order"), "doc_id"), "doc_id")
         .withColumn("held", F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(5)) == 0))
     model = train(rows.where("not held"))
     judge = _judge(docs.sparkSession, model)

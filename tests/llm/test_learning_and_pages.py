@@ -67,6 +67,22 @@ def test_toxicity_is_learnt_from_every_labelled_document(spark, monkeypatch):
     assert 7000 < learnt[0] < 7400
 
 
+def test_texts_are_shuffled_once_and_only_with_a_label(spark, monkeypatch):
+    """Made-up texts, one in ten of them with a label; few others may go with these."""
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"), F.lit("en").alias("lang"))
+    labels = docs.where("doc_id % 10 = 0").select("doc_id", (F.col("doc_id") % 20 == 0).cast("int").alias("toxic"))
+    near = toxicity._likely_among(docs, labels)
+    assert near.join(labels, "doc_id").count() == 300 and near.count() < 310
+
+    plans, keep = [], toxicity.reliable_checkpoint
+    monkeypatch.setattr(toxicity, "reliable_checkpoint", lambda table: plans.append(table._jdf.queryExecution().optimizedPlan().toString()) or keep(table))
+    monkeypatch.setattr(toxicity, "train", lambda *_: SimpleNamespace(thresholds={}))
+    monkeypatch.setattr(toxicity, "_scores", lambda _, texts: np.zeros(len(texts)))
+    toxicity.fit_toxicity(docs, labels)
+    above, below = plans[0].split("Join Inner")
+    assert "Repartition" not in above.replace("Repartition 1, false", "") and "LeftSemi" in below
+
+
 def test_toxicity_learnt_by_several_tasks(labelled, monkeypatch):
     docs, labels = labelled
     held = queries.is_held_out(F.col("doc_id"))
