@@ -164,6 +164,21 @@ def test_few_links_are_connected_without_a_shuffle(spark, monkeypatch):
     assert len(plans) > 2 and not any("hashpartitioning" in p for p in plans)
 
 
+def test_a_long_chain_in_one_task_takes_one_round(spark, monkeypatch):
+    """Spark's driver plans and follows every round, so there must not be more of them for longer chains."""
+    tables, keep = [], components.__globals__["reliable_checkpoint"]
+    monkeypatch.setitem(components.__globals__, "reliable_checkpoint", lambda table: tables.append(keep(table)) or tables[-1])
+    links = [(i, i + 1) for i in range(500)]
+    random.Random(3).shuffle(links)
+    for most in (100_000, 50):
+        monkeypatch.setitem(components.__globals__, "_LINKS_A_TASK", most)
+        monkeypatch.setitem(components.__globals__, "_FEW_LINKS", most)
+        tables.clear()
+        got = components(spark.createDataFrame(links, "a long, b long").coalesce(1)).collect()
+        assert sorted(map(tuple, got)) == [(i, 0) for i in range(501)]
+        assert len(tables) == 2 or most == 50
+
+
 def test_repeat_removal_keeps_columns_of_any_name(spark):
     names = ["spans", "partial", "row", "phrase", "span"]
     passage = " ".join(f"w{i}" for i in range(40))
